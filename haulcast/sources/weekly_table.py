@@ -1,0 +1,95 @@
+"""A Parquet table that is updated a few weeks at a time."""
+
+import uuid
+from collections.abc import Callable, Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from haulcast.frames import empty_frame
+from haulcast.functions.wall_time import week_start
+from haulcast.sources.files import FileSystem
+from haulcast.sources.journal import Journal
+
+
+class WeeklyTable:
+    """Rows divided by the week of ``date_column``, which is never null.
+
+    Spark cannot safely overwrite files that it is reading. An update therefore writes the weeks it
+    touches to a new folder, and then adds a journal entry that names every week's current folder.
+    A job that stops earlier leaves the table as it was. One job may write at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str):
+        self.schema = schema
+        self._spark = spark
+        self._path = path
+        self._week = week_start(F.col(date_column)).alias("week")
+        self._versions = Journal(spark, f"{path}/versions")
+
+    def weeks(self) -> list[date]:
+        """The Mondays of the weeks that have rows."""
+        return [date.fromisoformat(week) for week in self._current()["folders"]]
+
+    def weeks_of(self, rows: DataFrame) -> list[date]:
+        """The Mondays of the weeks that ``rows`` belong to."""
+        return [row.week for row in rows.select(self._week).distinct().collect()]
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch is in the table already."""
+        return batch_id <= self._current()["batch_id"]
+
+    def read(self, weeks: Collection[date] | None = None) -> DataFrame:
+        """The rows of some or all weeks as they are now, unaffected by later updates."""
+        paths = [
+            f"{self._path}/{folder}"
+            for week, folder in self._current()["folders"].items()
+            if weeks is None or date.fromisoformat(week) in weeks
+        ]
+        if not paths:
+            return empty_frame(self._spark, self.schema)
+        return self._spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(
+        self, rows: DataFrame, weeks: Collection[date] | None = None, batch_id: int | None = None
+    ) -> None:
+        """Put ``rows`` in place of some or all weeks."""
+        current = self._current()
+        data = f"data/{uuid.uuid4().hex}"
+        by_week = rows.select(*self.schema.names, self._week).hint("rebalance", "week")
+        by_week.write.partitionBy("week").parquet(f"{self._path}/{data}")
+        folders = {
+            week: folder
+            for week, folder in current["folders"].items()
+            if weeks is not None and date.fromisoformat(week) not in weeks
+        }
+        for name in FileSystem(self._spark).names_in(f"{self._path}/{data}"):
+            week = name.removeprefix("week=")
+            if week in folders:
+                raise ValueError(f"Rows of the week of {week} lie outside the weeks to replace")
+            folders[week] = f"{data}/{name}"
+        version = current["version"] + 1
+        last_batch = current["batch_id"] if batch_id is None else batch_id
+        entry = {"version": version, "batch_id": last_batch, "folders": folders}
+        self._versions.put(f"{version:012d}", entry)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Replace the weeks that ``changes`` touch by ``combine`` of their old and new rows.
+
+        A ``batch_id`` that was merged before is skipped, which makes it safe to add up counts.
+        """
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        if weeks := self.weeks_of(changes):
+            together = self.read(weeks).unionByName(changes.select(*self.schema.names))
+            self.replace(combine(together), weeks, batch_id)
+
+    def _current(self) -> dict:
+        return self._versions.latest() or {"version": 0, "batch_id": -1, "folders": {}}
