@@ -4,14 +4,12 @@ Spark's own conversions forgive stray quotes, padding, ``nan`` and dates such as
 Each function here checks the spelling first and gives null for anything else.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from haulcast.functions.numbers import finite_or_null
-from haulcast.schemas import DATE, DOUBLE, INT, LONG, TEXT, WALL_TIME, schema_of
+from haulcast.schemas import DATE, DOUBLE, INT, LONG, TEXT, WALL_TIME
 
 # An RFC 4180 field. The quantifiers are possessive so that long fields need no backtracking stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
@@ -44,11 +42,17 @@ def strict_cast(text: Column, kind: DataType) -> Column:
     return F.when(is_spelled_as(text, kind), finite_or_null(value) if kind == DOUBLE else value)
 
 
-def record_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of a record's fields as text, empty ones null.
+def record_fields(line: Column, count: int) -> Column:
+    """An array of a record's fields, empty ones null.
 
-    The struct is null if the quoting is broken or the number of fields is wrong.
+    The array is null if the quoting is broken or there aren't exactly ``count`` fields.
     """
-    well_formed = matches(line, f"{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}")
-    as_text = schema_of(**dict.fromkeys(names, TEXT))
-    return F.when(well_formed, F.from_csv(line, as_text.simpleString(), {"escape": '"'}))
+    well_formed = matches(line, f"{_FIELD}(?:,{_FIELD}){{{count - 1}}}")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.when(well_formed, F.transform(fields, _field_value))
+
+
+def _field_value(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)

@@ -12,7 +12,7 @@ from haulcast.frames import scalar, with_costly_columns
 from haulcast.functions.csv_text import strict_cast
 from haulcast.functions.weather_api import SERVICE_MEASURES, parse_weather_json
 from haulcast.operators.facts import fill_missing_weather
-from haulcast.operators.hot_keys import latest_per_key
+from haulcast.operators.hot_keys import join_splittable, latest_per_key
 from haulcast.schemas import CITY_DAY, DATE, MEASURES, RESPONSES
 
 HTTP_OK = 200
@@ -87,6 +87,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return aligned.withColumn("outcome", outcome).drop("daily")
 
 
+def failed_responses(parsed: DataFrame) -> DataFrame:
+    """The parsed responses without readings. ``city_skipped`` if no other one makes up for them."""
+    served = parsed.where(is_usable()).select("city", F.lit(True).alias("is_served")).distinct()
+    return join_splittable(parsed.where(~is_usable()), served, ["city"], "left").select(
+        *RESPONSES.names, "outcome", F.isnull("is_served").alias("city_skipped")
+    )
+
+
 def explode_daily_weather(parsed: DataFrame) -> DataFrame:
     """One reading per date of each usable response.
 

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from haulcast.schemas import TEXT, schema_of
 from haulcast.sources.bronze import CsvLayout
+from haulcast.sources.files import FileSystem
 
 _CRLF = "\r\n"
 _RECORD_SEPARATOR = "\x1e"
@@ -33,9 +33,10 @@ class DropZone:
         plain = lines.where(F.col("line_text").contains(_CRLF)).isEmpty()
         return cls(path, layout, _CRLF if plain else _RECORD_SEPARATOR + _CRLF, in_parts=True)
 
-    def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def lines(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         """``file_name`` and ``line_text`` of every line that is not empty, headers included."""
-        if self.in_parts:
+        reader = spark.readStream if streaming else spark.read
+        if self.in_parts and FileSystem(spark).names_in(self.path):
             reader = reader.schema(schema_of(value=TEXT, file_name=TEXT))
             name = F.coalesce("file_name", F.lit(""))
         else:

@@ -8,15 +8,14 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
-
-from haulcast.schemas import TEXT
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_ROUND_TRIP = 10_000
+_ROWS_PER_REQUEST = 10_000
 _LOAD_ATTEMPTS = 3
-# Text becomes a large object in some databases, and those can be neither compared nor indexed.
-_KEY_TEXT_TYPE = "VARCHAR(4000)"
+_ROW_KEY = "row_key"
+_ROW_KEY_LENGTH = 32
 
 
 @dataclass(frozen=True)
@@ -35,12 +34,13 @@ class Warehouse:
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """Every row of a table, read in parallel ranges of the timestamp column ``split_on``."""
         ranges = self._time_ranges(table, split_on) if split_on else None
-        options = {"preferTimestampNTZ": "true", "fetchsize": str(_ROWS_PER_ROUND_TRIP)}
+        options = {"preferTimestampNTZ": "true", "fetchsize": str(_ROWS_PER_REQUEST)}
         if self._is_derby:
+            # Spark stores text there as large objects, which Derby cannot compare.
             options["pushDownPredicate"] = "false"
         return self.spark.read.jdbc(
             self.url, table, predicates=ranges, properties={**options, **self.properties}
-        )
+        ).drop(_ROW_KEY)
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Give a table these rows and their schema; return how many there are."""
@@ -50,23 +50,26 @@ class Warehouse:
         return row_count
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of those with equal ``keys``, which are unique and not null."""
-        text_keys = [key for key in keys if rows.schema[key].dataType == TEXT]
-        with self._staged(table, rows, text_keys) as (staging, _):
-            if not self.has_table(table):
-                index = f"{_unqualified(staging)}_key"
+        """Insert ``rows``, whose ``keys`` are unique, in place of stored rows with equal keys.
+
+        Databases may ignore case or trailing spaces when comparing text, and cannot index long
+        text. Rows are therefore matched by a digest of their keys, kept in the column ``row_key``.
+        """
+        key_text = F.to_json(F.array(*[F.col(key).cast("string") for key in keys]))
+        keyed = rows.withColumn(_ROW_KEY, F.substring(F.sha2(key_text, 256), 1, _ROW_KEY_LENGTH))
+        key_type = f"{_ROW_KEY} CHAR({_ROW_KEY_LENGTH})"
+        key, columns = _quoted([_ROW_KEY]), _quoted(keyed.columns)
+        with self._staged(table, keyed, createTableColumnTypes=key_type) as (staging, _):
+            if self.has_table(table):
+                self._run_transaction(
+                    f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
+                    f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+                )
+            else:
                 self._run_transaction(
-                    f"CREATE UNIQUE INDEX {index} ON {staging} ({_quoted(keys)})",
+                    f"CREATE UNIQUE INDEX {_unqualified(staging)}_key ON {staging} ({key})",
                     self._rename(staging, table),
                 )
-                return
-            same_key = " AND ".join(f's."{key}" = {table}."{key}"' for key in keys)
-            columns = _quoted(rows.columns)
-            self._run_transaction(
-                f"CREATE UNIQUE INDEX {_unqualified(staging)}_key ON {staging} ({_quoted(keys)})",
-                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-            )
 
     def has_table(self, table: str) -> bool:
         schema, _, name = table.rpartition(".")
@@ -77,19 +80,14 @@ class Warehouse:
             return found.next()
 
     @contextmanager
-    def _staged(
-        self, table: str, rows: DataFrame, text_keys: Sequence[str] = ()
-    ) -> Iterator[tuple[str, int]]:
+    def _staged(self, table: str, rows: DataFrame, **options: str) -> Iterator[tuple[str, int]]:
         """Fill a staging table with exactly ``rows``; drop it afterwards unless it was renamed.
 
         A task whose executor is lost between committing and reporting runs again and inserts its
         rows twice. The count reveals that, and the load starts over.
         """
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        options = {"numPartitions": str(self.connections), "batchsize": str(_ROWS_PER_ROUND_TRIP)}
-        if text_keys:
-            types = (f"{key} {_KEY_TEXT_TYPE}" for key in text_keys)
-            options["createTableColumnTypes"] = ", ".join(types)
+        options |= {"numPartitions": str(self.connections), "batchsize": str(_ROWS_PER_REQUEST)}
         expected = rows.count()
         try:
             for _ in range(_LOAD_ATTEMPTS):
