@@ -28,7 +28,9 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 def jobs() -> dict[str, Job]:
     """Every job that takes ``(spark, data_dir)``."""
     modules = [
-        import_module(f"{package}.{name}") for package, names in _JOB_MODULES.items() for name in names
+        import_module(f"{package}.{name}")
+        for package, names in _JOB_MODULES.items()
+        for name in names
     ]
     return {name: getattr(module, name) for module in modules for name in module.__all__}
 
@@ -36,21 +38,21 @@ def jobs() -> dict[str, Job]:
 def sql_definitions() -> dict[str, str]:
     """By job name, one DuckDB query over the input tables that returns the job's rows.
 
-    The queries are written for plainness, not speed, and the tests hold each job to its query. A
-    file's ``-- uses:`` line names the shared relations from ``plans/sql/shared`` that it reads.
+    The queries are written for plainness, not speed, and the tests hold each job to its query.
     """
     return {
-        file.name.removesuffix(".sql"): _with_shared_relations(file.read_text(encoding="utf-8"))
+        file.name.removesuffix(".sql"): with_shared_relations(file.read_text(encoding="utf-8"))
         for package in _JOB_MODULES
         for file in sorted((resources.files(package) / "sql").iterdir(), key=str)
         if file.name.endswith(".sql")
     }
 
 
-def _with_shared_relations(query: str) -> str:
+def with_shared_relations(query: str) -> str:
+    """Complete a query with the files in ``plans/sql/shared`` that its ``-- uses:`` line names."""
     shared = resources.files("haulcast.plans") / "sql" / "shared"
     relations = [
-        f"{name} AS (\n{_with_shared_relations((shared / f'{name}.sql').read_text('utf-8'))})"
+        f"{name} AS (\n{with_shared_relations((shared / f'{name}.sql').read_text('utf-8'))})"
         for line in _USES.findall(query)
         for name in line.split(", ")
     ]

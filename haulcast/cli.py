@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulcast.catalog import jobs
 from haulcast.functions.scoring import ScoreWeights
 from haulcast.operators.readings import latest_run_date
+from haulcast.operators.validation import validation_report
 from haulcast.plans.ingestion import land_responses
-from haulcast.plans.publishing import publish_layers, republish, validate_gold
+from haulcast.plans.publishing import publish_layers, republish
 from haulcast.plans.refresh import STEPS, refresh_layers
 from haulcast.schemas import CITIES, RESPONSES, ROUTES
 from haulcast.session import SETTINGS_PREFIX, build_session, setting
@@ -66,7 +67,8 @@ def refresh(arguments: argparse.Namespace) -> None:
     else:
         service = WeatherService.from_session(spark)
         run_date = arguments.run_date or service.today()
-        cities = scan_parquet(spark, arguments.cities, CITIES) if arguments.cities else city_dim(spark)
+        path = arguments.cities
+        cities = scan_parquet(spark, path, CITIES) if path else city_dim(spark)
         responses = land_responses(lake, cities, service, run_date)
     counts = refresh_layers(
         lake,
@@ -89,12 +91,13 @@ def publish(arguments: argparse.Namespace) -> None:
 
 def reweight(arguments: argparse.Namespace) -> None:
     """Rescore silver and gold with other weights, keeping the old score beside the new."""
-    republish(_lake(arguments), ScoreWeights(arguments.weather, arguments.route), arguments.change)
+    weights = ScoreWeights(arguments.weather, arguments.route)
+    republish(_lake(arguments), weights, arguments.change).show(truncate=False)
 
 
 def validate(arguments: argparse.Namespace) -> None:
     """Report how well the score in gold tracks delay."""
-    _deliver(validate_gold(_lake(arguments)), arguments.output)
+    _deliver(validation_report(_lake(arguments).read_gold()), arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -32,7 +32,7 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
 
     After ``withColumns``, a later filter is pushed down with a copy of the whole expression for
     every mention of the column, which parses a JSON body a dozen times. Filters stop at a
-    generator, so the values are produced by one that yields a single row.
+    generator, so the values pass through one that yields a single row.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn("_values", values).select(*rows.columns, F.inline(F.array("_values")))

@@ -42,17 +42,20 @@ def strict_cast(text: Column, kind: DataType) -> Column:
     return F.when(is_spelled_as(text, kind), finite_or_null(value) if kind == DOUBLE else value)
 
 
-def record_fields(line: Column, count: int) -> Column:
-    """An array of a record's fields, empty ones null.
+def raw_fields(line: Column, count: int) -> Column:
+    """An array of a record's fields, still in their quotes.
 
     The array is null if the quoting is broken or there aren't exactly ``count`` fields.
     """
+    is_plain = ~(line.contains('"') | line.contains("\n") | line.contains("\r"))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     well_formed = matches(line, f"{_FIELD}(?:,{_FIELD}){{{count - 1}}}")
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-    return F.when(well_formed, F.transform(fields, _field_value))
+    return F.when(is_plain & (commas == count - 1), F.split(line, ",")).when(
+        well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    )
 
 
-def _field_value(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+def field_text(raw: Column) -> Column:
+    """A raw field without its quoting; null if it is empty."""
+    inside = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), inside).otherwise(raw)

@@ -53,23 +53,24 @@ def profile_mean() -> Column:
 def profile_correlation(feature: Column, window: WindowSpec | None = None) -> Column:
     """Aggregate over delay profiles: Pearson's r of the delay and a feature.
 
-    The feature must have one value, not null, for all rows of a profile. With ``window``, the
-    result covers that frame in place of the group.
+    The feature must have one value for all rows of a profile; profiles where it is null are left
+    out. With ``window``, the result covers that frame in place of the group.
     """
+    x, count = feature.cast("double"), F.col("delay_count")
+    has_pairs = x.isNotNull() & (count > 0)
 
-    def merged(aggregate: Callable[[Column | str], Column], value: Column | str) -> Column:
-        return aggregate(value) if window is None else aggregate(value).over(window)
+    def merged(aggregate: Callable[[Column], Column], value: Column) -> Column:
+        total = aggregate(F.when(has_pairs, value))
+        return total if window is None else total.over(window)
 
-    count = F.col("delay_count")
-    x = F.when(count > 0, feature.cast("double"))
     feature_varies = merged(F.min, x) < merged(F.max, x)
-    delay_varies = merged(F.min, "min_delay") < merged(F.max, "max_delay")
+    delay_varies = merged(F.min, F.col("min_delay")) < merged(F.max, F.col("max_delay"))
     correlation = pearson_from_sums(
         n=merged(F.sum, count),
         x=merged(F.sum, count * x),
-        y=merged(F.sum, "delay_sum"),
+        y=merged(F.sum, F.col("delay_sum")),
         xx=merged(F.sum, count * x * x),
-        yy=merged(F.sum, "delay_squares"),
+        yy=merged(F.sum, F.col("delay_squares")),
         xy=merged(F.sum, x * F.col("delay_sum")),
     )
     return F.when(feature_varies & delay_varies, correlation)

@@ -28,7 +28,7 @@ def climate_zones(weather: DataFrame, zones: int = 5, seed: int = 42) -> DataFra
     Cities that lack one of the means are left out. With fewer distinct climates than ``zones``,
     each is a zone of its own.
     """
-    means = [F.avg(finite_or_null(F.col(name))).alias(mean) for name, mean in zip(MEASURES, CLIMATE)]
+    means = [F.avg(finite_or_null(F.col(day))).alias(mean) for day, mean in zip(MEASURES, CLIMATE)]
     climates = materialize(weather.groupBy("city").agg(*means).dropna())
     axes = _standardised(climates)
     points, weights = _weighted_sample(climates, axes, seed)

@@ -1,8 +1,8 @@
 """What each route and each truck adds to a delay, trusting few shipments less than many."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.frames import scalar
@@ -15,75 +15,116 @@ from haulcast.workspace import LoopState, materialize
 # An estimate is pulled towards its starting belief as if by this many further shipments.
 PRIOR_ROWS = 20
 
+_TERM_KEYS = {"route": ROUTE, "truck": ("truck_id",)}
+# An id and a double take 16 bytes, so a broadcast table of effects stays within tens of MB.
+_MOST_TERMS_TO_BROADCAST = 1_000_000
+_NEGLIGIBLE_MINUTES = 1e-9
+
 
 def route_truck_effects(
-    shipments: DataFrame, penalty: float = PRIOR_ROWS, tolerance_minutes: float = 1e-4
+    shipments: DataFrame, penalty: float = PRIOR_ROWS, tolerance: float = 1e-3
 ) -> DataFrame:
     """Each route's and each truck's mean delay with the influence of the other removed.
 
     This is ridge regression with one term per route and per truck, far too many for one machine.
     Given the trucks' effects those of the routes follow directly, which leaves a linear system over
     the trucks. Its diagonal outweighs the rest of each row by at least ``penalty``, so no effect is
-    further from the optimum than the largest residual over ``penalty``.
+    further from the optimum than the largest residual over ``penalty``. The search ends when that
+    is within a share ``tolerance`` of every adjusted delay.
     """
-    truck = ("truck_id",)
-    rows, surplus = F.col("shipment_rows"), F.col("surplus")
-    cells = materialize(
-        shipments.dropna(subset=[*ROUTE, *truck, "delay_minutes"])
-        .groupBy(*ROUTE, *truck)
-        .agg(F.count("*").alias("delay_count"), F.sum("delay_minutes").alias("delay_sum"))
+    design = _Design(shipments, penalty)
+    adjusted = (design.mean_delay + F.col("effect")).alias("adjusted_delay_mins")
+    least_adjusted = abs(design.mean_delay) / 4
+    for trucks, residual in _conjugate_gradients(design.truck_system(), "truck", design.coupling):
+        error = residual / penalty - _NEGLIGIBLE_MINUTES
+        if error <= tolerance * least_adjusted:
+            effects = materialize(design.all_effects(trucks))
+            least_adjusted = scalar(effects, F.min(F.abs(adjusted))) or 0.0
+            if error <= tolerance * least_adjusted:
+                break
+    return design.terms.join(effects, "term").select(
+        "kind", *ROUTE, "truck_id", F.col("delay_count").alias("shipment_rows"), adjusted
     )
-    mean = F.lit(scalar(cells, profile_mean())).cast("double")
-    count, effect = F.col("delay_count"), F.col("effect")
-    observed = F.col("delay_sum") - count * mean
-
-    def left_over(keys: tuple, effects: DataFrame, of: tuple, delays=observed) -> DataFrame:
-        """Per key, the part of ``delays`` that the other side's effects don't account for."""
-        return (
-            join_splittable(cells, effects.select(*of, "effect"), of, "left")
-            .groupBy(*keys)
-            .agg(F.sum(count).alias("shipment_rows"), F.sum(delays - count * effect).alias("surplus"))
-            .withColumn("effect", surplus / (rows + penalty))
-        )
 
-    def through_routes(trucks: DataFrame, delays=observed) -> DataFrame:
-        return left_over(truck, left_over(ROUTE, trucks, truck, delays), ROUTE, delays)
 
-    def off_diagonal(direction: DataFrame) -> DataFrame:
-        response = through_routes(direction.withColumn("effect", F.col("direction")), F.lit(0))
-        return response.select(*truck, (-surplus).alias("coupling"))
+class _Design:
+    """Shipments summed per route and truck, both numbered so that the many joins are on longs."""
 
-    no_effects = cells.select(*truck).distinct().withColumn("effect", F.lit(0.0))
-    system = through_routes(no_effects).select(
-        *truck, rows, (rows + penalty).alias("diagonal"), surplus.alias("residual")
-    )
-    trucks = _conjugate_gradients(system, "truck_id", off_diagonal, tolerance_minutes * penalty)
-    routes = left_over(ROUTE, trucks, truck)
-    return (
-        routes.withColumn("kind", F.lit("route"))
-        .unionByName(trucks.withColumn("kind", F.lit("truck")), allowMissingColumns=True)
-        .select("kind", *ROUTE, *truck, rows, (mean + effect).alias("adjusted_delay_mins"))
-    )
+    def __init__(self, shipments: DataFrame, penalty: float) -> None:
+        keys, totals = (*ROUTE, "truck_id"), ("delay_count", "delay_sum")
+        named = materialize(
+            shipments.dropna(subset=[*keys, "delay_minutes"])
+            .groupBy(*keys)
+            .agg(F.count("*").alias("delay_count"), F.sum("delay_minutes").alias("delay_sum"))
+        )
+        self.terms = materialize(
+            named.groupingSets(list(_TERM_KEYS.values()), *keys)
+            .agg(*[F.sum(name).alias(name) for name in totals])
+            .withColumn("kind", F.when(F.isnull("truck_id"), "route").otherwise("truck"))
+            .withColumn("term", F.monotonically_increasing_id())
+        )
+        kinds = self.terms.groupBy("kind").agg(F.count("*"), profile_mean()).collect()
+        self.mean_delay = kinds[0][2] if kinds else 0.0
+        self._broadcast = {kind for kind, size, _ in kinds if size <= _MOST_TERMS_TO_BROADCAST}
+        self._penalty = penalty
+
+        for kind, own_keys in _TERM_KEYS.items():
+            ids = self.terms.select(*own_keys, F.col("term").alias(kind))
+            named = join_splittable(named, ids, own_keys, "left")
+        surplus = F.col("delay_sum") - F.col("delay_count") * self.mean_delay
+        cells = named.select(*_TERM_KEYS, "delay_count", surplus.alias("surplus"))
+        self._cells = materialize(cells)
+
+    def truck_system(self) -> DataFrame:
+        """The diagonal and the right-hand side of the system over the trucks."""
+        surplus = F.col("surplus")
+        return self._fit("truck", surplus, self._fit("route", surplus)).drop("effect")
+
+    def coupling(self, trucks: DataFrame) -> DataFrame:
+        """How a change of the trucks' effects along ``direction`` acts on them through routes."""
+        routes = self._fit("route", F.lit(0), trucks.withColumn("effect", F.col("direction")))
+        response = self._fit("truck", F.lit(0), routes)
+        return response.select("truck", (-F.col("residual")).alias("coupling"))
+
+    def all_effects(self, trucks: DataFrame) -> DataFrame:
+        """The ``effect`` of every ``term``, given those of the trucks."""
+        routes = self._fit("route", F.col("surplus"), trucks)
+        return routes["route", "effect"].union(trucks["truck", "effect"]).toDF("term", "effect")
+
+    def _fit(self, kind: str, minutes: Column, others: DataFrame | None = None) -> DataFrame:
+        """One kind's best effects for the cells' ``minutes`` less the ``others``' effects."""
+        cells = self._cells
+        if others is not None:
+            (other,) = set(_TERM_KEYS) - {kind}
+            lookup = others.select(other, "effect")
+            lookup = F.broadcast(lookup) if other in self._broadcast else lookup
+            cells = join_splittable(cells, lookup, [other], "left")
+            minutes = minutes - F.col("delay_count") * F.col("effect")
+        residual, diagonal = F.sum(minutes), F.sum("delay_count") + self._penalty
+        return cells.groupBy(kind).agg(
+            residual.alias("residual"),
+            diagonal.alias("diagonal"),
+            (residual / diagonal).alias("effect"),
+        )
 
 
 def _conjugate_gradients(
-    system: DataFrame, key: str, off_diagonal: Callable[[DataFrame], DataFrame], tolerance: float
-) -> DataFrame:
-    """Solve a positive definite system for ``effect``, until no residual exceeds ``tolerance``.
+    system: DataFrame, key: str, coupling: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[DataFrame, float]]:
+    """Ever better solutions ``effect`` of a positive definite system, with their worst residuals.
 
-    ``system`` has the ``diagonal`` and, as ``residual``, the right-hand side. ``off_diagonal`` gives
-    the ``coupling`` that the rest of the matrix makes of a ``direction``. Unlike fitting each side
-    in turn, this doesn't crawl when one truck drives most of one route.
+    ``system`` has the ``diagonal`` and, as ``residual``, the right-hand side. ``coupling`` applies
+    the rest of the matrix to a ``direction``. Unlike fitting each side in turn, this doesn't crawl
+    when one truck drives most of one route.
     """
     diagonal, residual = F.col("diagonal"), F.col("residual")
     direction, image = F.col("direction"), F.col("image")
     state = LoopState(system.sparkSession)
-    unknowns, seen = state.save(
-        system.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}),
-        worst=F.max(F.abs(residual)),
+    unknowns = materialize(
+        system.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     )
-    while (seen["worst"] or 0) > tolerance:
-        multiplied = unknowns.join(off_diagonal(unknowns), key).withColumn(
+    while True:
+        multiplied = unknowns.join(coupling(unknowns), key).withColumn(
             "image", diagonal * direction + F.col("coupling")
         )
         unknowns, seen = state.save(
@@ -94,8 +135,7 @@ def _conjugate_gradients(
             overlap=F.sum(residual * image / diagonal),
             reach=F.sum(image * image / diagonal),
         )
-        if not seen["curvature"]:
-            break
+        yield unknowns, seen["worst"] or 0.0
         stride = seen["misfit"] / seen["curvature"]
         # The next misfit follows from these sums, which saves a second pass in every step.
         kept = 1 + stride * (stride * seen["reach"] - 2 * seen["overlap"]) / seen["misfit"]
@@ -106,7 +146,6 @@ def _conjugate_gradients(
                 "direction": (residual - stride * image) / diagonal + kept * direction,
             }
         )
-    return unknowns
 
 
 def regrade_routes(

@@ -103,7 +103,8 @@ def huber_line(facts: DataFrame, limit: float = SIGNIFICANT_DELAY_MINUTES) -> Da
         else:
             break
     intercept, slope = line
-    return frame_of(facts.sparkSession, [(count, slope, intercept, here.loss / count)], _ROBUST_LINE)
+    fit = (count, slope, intercept, here.loss / count)
+    return frame_of(facts.sparkSession, [fit], _ROBUST_LINE)
 
 
 def _huber_sums(points: DataFrame, line: np.ndarray, limit: float) -> Row:

@@ -29,7 +29,7 @@ def correlation_matrix(
     """Pearson's r for every ordered pair of columns, over the facts where both are finite.
 
     Each pair uses different facts. Summing once per pattern of missing columns, and letting a pair
-    add up the patterns that have both, takes a quarter of the aggregates that summing per pair does.
+    add up the patterns that have both, takes far fewer aggregates than summing per pair.
     """
     values = [F.col(name) for name in columns]
     places = range(len(columns))

@@ -56,9 +56,9 @@ def cheapest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The least node of its ``component`` for every linked ``node`` that isn't the least itself.
 
-    ``edges`` has ``graph``, ``node`` and ``target``; several graphs are solved side by side. This is
-    the alternating large-star, small-star method (Kiveris et al., SoCC 2014). It halves long chains
-    in every step and never has more edges than it started with.
+    ``edges`` has ``graph``, ``node`` and ``target``; several graphs are solved side by side. This
+    is the alternating large-star, small-star method (Kiveris et al., SoCC 2014). It halves long
+    chains in every step and never has more edges than it started with.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
 

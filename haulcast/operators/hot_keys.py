@@ -14,16 +14,20 @@ _MOST_HOT_GROUPS = 1_000
 def join_splittable(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split among tasks.
+    """An inner or left equi-join whose hot keys adaptive execution can always split among tasks.
 
     Spark splits a skewed join only if it owns its shuffles: not if one side was just grouped by the
-    join keys, nor if the result is grouped by them next. Joining on a hash of the keys as well
-    gives the join a partitioning that neither neighbour shares. There is no broadcast hint; Spark
-    broadcasts a side when its size is under the session's threshold.
+    join keys, nor if the result is grouped by them next. Partitioning by a hash of the keys gives
+    the join shuffles that neither neighbour shares, and one long sorts faster than names do. The
+    keys themselves are compared by ``between``, which Spark checks without partitioning by it.
+
+    There is no broadcast hint. Spark broadcasts a side if its size is under the session's limit.
     """
-    digest = F.xxhash64(*keys)
-    hashed_left, hashed_right = (side.withColumn("_digest", digest) for side in (left, right))
-    return hashed_left.join(hashed_right, ["_digest", *keys], how).drop("_digest")
+    theirs = {key: f"_right_{key}" for key in keys}
+    same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())
+    same_keys = [F.col(key).between(F.col(other), F.col(other)) for key, other in theirs.items()]
+    joined = left.join(right.withColumnsRenamed(theirs), [same_hash, *same_keys], how)
+    return joined.drop(*theirs.values())
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repeatable samples and bootstrap intervals. Neither depends on the order or layout of the rows."""
+"""Repeatable samples and bootstrap intervals. Neither depends on the order or layout of rows."""
 
 from collections.abc import Iterator
 
@@ -31,18 +31,22 @@ def stratified_sample(facts: DataFrame, per_bucket: int = 1000, seed: int = 42)
         .agg(F.count("*").alias("copies"))
         .withColumn("risk_bucket", risk_bucket(F.col("delay_risk_score")))
     )
-    copies, copy_no = F.col("copies"), F.col("copy_no")
-    chance = uniform_draw(F.struct(*_POINT, copy_no), "sample", seed)
-    gap = -F.log1p(-chance) / (copies - copy_no + 1)
-    earliest_first = Window.partitionBy("risk_bucket").orderBy("waiting_time", *_POINT)
-    drawn = (
-        points.withColumn(
-            "copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(per_bucket))))
-        )
-        .withColumn("waiting_time", running_total(gap, _POINT, ["copy_no"]))
-        .withColumn("place", F.row_number().over(earliest_first))
-        .where(F.col("place") <= per_bucket)
+    copies = F.col("copies")
+
+    def gap_before(copy_no: Column) -> Column:
+        chance = uniform_draw(F.struct(*_POINT, copy_no), "sample", seed)
+        return -F.log1p(-chance) / (copies - copy_no + 1)
+
+    def earliest(rows: DataFrame, waiting_time: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("risk_bucket").orderBy("time", *_POINT))
+        timed = rows.withColumn("time", waiting_time).withColumn("place", place)
+        return timed.where(F.col("place") <= per_bucket)
+
+    # A point whose first copy isn't among the earliest has no copy that is.
+    candidates = earliest(points, gap_before(F.lit(1))).withColumn(
+        "copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(per_bucket)).cast("int")))
     )
+    drawn = earliest(candidates, running_total(gap_before(F.col("copy_no")), _POINT, ["copy_no"]))
     weight = F.sum(copies) / F.least(F.sum(copies), F.lit(per_bucket))
     three_weights = points.groupBy("risk_bucket").agg(weight.alias("sample_weight"))
     return drawn.join(F.broadcast(three_weights), "risk_bucket").select(

@@ -9,34 +9,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcast.frames import frame_of
 from haulcast.functions.numbers import round_report
 from haulcast.functions.scoring import CURRENT_WEIGHTS, is_delayed
 from haulcast.functions.statistics import delay_profile, profile_correlation
 from haulcast.functions.wall_time import week_start
 from haulcast.operators.hot_keys import running_total
 from haulcast.operators.validation import rank_features, score_profiles
+from haulcast.schemas import INT, schema_of
 
 
 def compare_weights(
     facts: DataFrame, weather_percents: Sequence[int] = range(0, 101, 10)
 ) -> DataFrame:
     """Rank weightings of weather against route difficulty by their correlation with delay."""
-    candidates = [
-        F.struct(
-            F.lit(percent).alias("weather_percent"),
-            F.lit(100 - percent).alias("route_percent"),
-            round_report(profile_correlation(_blend(F.lit(percent))), 3).alias("correlation"),
-        )
-        for percent in weather_percents
-    ]
-    correlations = _grade_profiles(facts).agg(F.array(*candidates).alias("candidates"))
-    return rank_features(correlations.select(F.inline("candidates")), "weather_percent")
+    percent = F.col("weather_percent")
+    found = (
+        _grade_profiles(facts)
+        .withColumn("weather_percent", F.explode(F.lit(list(weather_percents))))
+        .groupBy(percent)
+        .agg(round_report(profile_correlation(_blend(percent)), 3).alias("correlation"))
+    )
+    candidates = frame_of(
+        facts.sparkSession,
+        [(weather, 100 - weather) for weather in weather_percents],
+        schema_of(weather_percent=INT, route_percent=INT),
+    )
+    return rank_features(candidates.join(found, "weather_percent", "left"), "weather_percent")
 
 
 def backtest_weights(
     facts: DataFrame, weather_percents: Sequence[int] = range(0, 101, 5)
 ) -> DataFrame:
-    """For each week, choose the weighting on all earlier weeks and judge it within that week.
+    """For each week, choose the weighting on all earlier weeks and test it within that week.
 
     ``default_correlation`` is what the weighting in use, always a candidate, reaches that week.
     """
@@ -106,7 +111,7 @@ def search_bucket_cuts(facts: DataFrame) -> DataFrame:
     mean = _total(F.col("delay_sum")) / _total(count)
     delay_varies = F.min("min_delay").over(everything) < F.max("max_delay").over(everything)
     excess = F.col("excess")
-    # A cut at a score is described by the facts below it: their number and their delay over the mean.
+    # A cut is described by the facts below it: their number, and their delay above the mean.
     cut = F.struct(
         "score",
         (running_total(count, [], ["score"]) - count).alias("count"),

@@ -1,5 +1,8 @@
 """Streaks of significantly delayed reports on a route, followed from one batch to the next."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from haulcast.operators.hot_keys import (
     sliced_running_total,
 )
 from haulcast.schemas import INT, LONG, ROUTE, TEXT, WALL_TIME, schema_of
-from haulcast.workspace import materialize
+from haulcast.workspace import cached
 
 ALERT_STREAK = 5
 ALERTS = schema_of(
@@ -31,16 +34,23 @@ ROUTE_STATE = schema_of(
 _REPORT_ORDER = ("landed_at", "event_timestamp", "shipment_id", "delay_minutes")
 
 
+@contextmanager
 def advance_streaks(
     reports: DataFrame, state: DataFrame, length: int = ALERT_STREAK
-) -> tuple[DataFrame, DataFrame]:
-    """The alerts that newly landed ``reports`` raise, and the routes' state after them.
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield the alerts that newly landed ``reports`` raise, and the routes' state after them.
 
     An alert is raised once per streak, at its report number ``length``. All ``reports`` must have
-    landed after those that ``state`` reflects.
+    landed after those that ``state`` reflects. What both results share is cached for the block.
     """
     reports = reports.dropna(subset=[*ROUTE, "delay_minutes"]).select(*ROUTE, *_REPORT_ORDER)
     hot = in_hot_group(reports, ROUTE)
+    with cached(_continued(_streak_starts(reports, hot, length), state, length)) as streaks:
+        yield _alerts(streaks, hot), _next_state(streaks, state)
+
+
+def _continued(starts: DataFrame, state: DataFrame, length: int) -> DataFrame:
+    """Each streak counted up to ``length``, with the ``trigger`` report if it just got there."""
 
     def carried(name: str) -> Column:
         return F.coalesce(F.when(F.col("streak") == 0, F.col(name)), F.lit(0))
@@ -48,26 +58,29 @@ def advance_streaks(
     missing = length - carried("open_reports")
     counted = F.slice("first_reports", 1, missing)
     added_delay = F.aggregate(counted["delay_minutes"], F.lit(0).cast("long"), lambda a, b: a + b)
-    streaks = materialize(
-        join_splittable(_streak_starts(reports, hot, length), state, ROUTE, "left").select(
-            *ROUTE,
-            "streak",
-            F.coalesce("alerts", F.lit(0)).alias("earlier_alerts"),
-            (carried("open_reports") + F.size(counted)).alias("open_reports"),
-            (carried("open_delay") + added_delay).alias("open_delay"),
-            F.get("first_reports", missing - 1).alias("trigger"),
-        )
+    return join_splittable(starts, state, ROUTE, "left").select(
+        *ROUTE,
+        "streak",
+        F.coalesce("alerts", F.lit(0)).alias("earlier_alerts"),
+        (carried("open_reports") + F.size(counted)).alias("open_reports"),
+        (carried("open_delay") + added_delay).alias("open_delay"),
+        F.get("first_reports", missing - 1).alias("trigger"),
     )
 
+
+def _alerts(streaks: DataFrame, hot: Column) -> DataFrame:
     raised = streaks.dropna(subset="trigger").select("*", "trigger.*")
-    alerts = _running_count(raised, "new_alerts", F.lit(True), hot, ["streak"]).select(
+    return _running_count(raised, "new_alerts", F.lit(True), hot, ["streak"]).select(
         *ROUTE,
         (F.col("earlier_alerts") + F.col("new_alerts")).cast("int").alias("alert_no"),
         F.col("landed_at").alias("raised_at"),
         "shipment_id",
         F.col("open_delay").alias("delay_sum"),
     )
-    next_state = (
+
+
+def _next_state(streaks: DataFrame, state: DataFrame) -> DataFrame:
+    return (
         streaks.withColumn("alerts", F.col("trigger").isNotNull().cast("long"))
         .unionByName(state.withColumn("streak", F.lit(-1)), allowMissingColumns=True)
         .groupBy(*ROUTE)
@@ -77,7 +90,6 @@ def advance_streaks(
             F.max_by("open_delay", "streak").alias("open_delay"),
         )
     )
-    return alerts, next_state
 
 
 def _streak_starts(reports: DataFrame, hot: Column, length: int) -> DataFrame:
@@ -106,7 +118,7 @@ def _streak_starts(reports: DataFrame, hot: Column, length: int) -> DataFrame:
 
 
 def _running_count(
-    rows: DataFrame, name: str, counts: Column, hot: Column, order: tuple[str, ...] | list[str]
+    rows: DataFrame, name: str, counts: Column, hot: Column, order: Sequence[str]
 ) -> DataFrame:
     """Number each route's rows for which ``counts`` holds; hot routes are split by time."""
     one = counts.cast("int")

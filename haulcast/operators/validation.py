@@ -3,15 +3,22 @@
 Every function takes facts from any source: freshly scored, from silver or from gold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.numbers import round_report
-from haulcast.functions.statistics import delay_profile, pearson, varies
-from haulcast.operators.facts import with_risk_labels
+from haulcast.functions.scoring import is_delayed, risk_bucket
+from haulcast.functions.statistics import (
+    delay_profile,
+    pearson,
+    profile_correlation,
+    profile_mean,
+    varies,
+)
+from haulcast.workspace import materialize
 
 SCORE_FEATURES = ("delay_risk_score", "weather_severity_score", "route_difficulty_index")
 
@@ -21,10 +28,10 @@ def with_score_and_delay(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("delay_risk_score").isNotNull() & F.col("delay_minutes").isNotNull())
 
 
-def score_profiles(facts: DataFrame) -> DataFrame:
-    """One delay profile per distinct ``score``: 21 rows for grades from 1 to 5."""
+def score_profiles(facts: DataFrame, *keys: str) -> DataFrame:
+    """One delay profile per group and distinct ``score``, of which grades from 1 to 5 give 21."""
     score = F.col("delay_risk_score").alias("score")
-    return with_score_and_delay(facts).groupBy(score).agg(*delay_profile())
+    return with_score_and_delay(facts).groupBy(*keys, score).agg(*delay_profile())
 
 
 def record_count(facts: DataFrame) -> DataFrame:
@@ -34,28 +41,22 @@ def record_count(facts: DataFrame) -> DataFrame:
 
 def risk_bucket_stats(facts: DataFrame) -> DataFrame:
     """Per risk bucket, from low to high: shipments with an id, mean delay and delayed share."""
-    return (
-        with_risk_labels(facts)
-        .groupBy("risk_bucket")
-        .agg(
-            F.count("shipment_id").alias("shipment_count"),
-            round_report(F.avg("delay_minutes"), 2).alias("avg_delay_mins"),
-            round_report(F.avg(F.col("is_delayed").cast("int")) * 100, 2).alias(
-                "delayed_percentage"
-            ),
-        )
-        .orderBy("risk_bucket")
-    )
+    return _bucket_stats(_tallies(facts, "delay_risk_score")).orderBy("risk_bucket")
+
+
+def bucket_moves(facts: DataFrame, old_score: str) -> DataFrame:
+    """The facts and their mean delay by their bucket under an older score and the current one."""
+    return facts.groupBy(
+        risk_bucket(F.col(old_score)).alias("old_bucket"),
+        risk_bucket(F.col("delay_risk_score")).alias("new_bucket"),
+    ).agg(F.count("*").alias("fact_count"), F.avg("delay_minutes").alias("avg_delay_mins"))
 
 
 def feature_correlations(
     facts: DataFrame, features: Sequence[str] = SCORE_FEATURES, target: str = "delay_minutes"
 ) -> DataFrame:
     """Each feature's Pearson correlation with the target, to three places; null if undefined."""
-    correlations = [
-        round_report(pearson(F.col(name), F.col(target)), 3).alias(name) for name in features
-    ]
-    return facts.agg(*correlations).unpivot([], list(features), "feature", "correlation")
+    return _correlation_rows(facts, features, lambda feature: pearson(feature, F.col(target)))
 
 
 def rank_features(correlations: DataFrame, tie_break: str = "feature") -> DataFrame:
@@ -64,26 +65,19 @@ def rank_features(correlations: DataFrame, tie_break: str = "feature") -> DataFr
     return correlations.withColumn("rank_no", F.row_number().over(best_first)).orderBy("rank_no")
 
 
-def delay_regression(facts: DataFrame, by: str | None = None) -> DataFrame:
-    """The least-squares line of delay on score for all facts, and for each value of ``by``.
+def delay_regression(facts: DataFrame) -> DataFrame:
+    """The least-squares line of delay on score, as one row."""
+    return score_profiles(facts).agg(*_fitted_line())
+
+
+def delay_regression_by(facts: DataFrame, key: str) -> DataFrame:
+    """The line for each value of ``key``, which is never null, and with a null one for all facts.
 
-    The row for all facts has a null ``by``, and is there even without facts.
+    Unlike a rollup, this has its overall row even without facts. Both parts share one shuffle.
     """
-    used = with_score_and_delay(facts)
-    score, delay = F.col("delay_risk_score"), F.col("delay_minutes")
-    correlation = pearson(score, delay)
-    line = [
-        F.count(score).alias("fact_count"),
-        F.when(varies(score), F.regr_slope(delay, score)).alias("slope"),
-        F.when(varies(score), F.regr_intercept(delay, score)).alias("intercept"),
-        (correlation * correlation).alias("r_squared"),
-    ]
-    if by is None:
-        return used.agg(*line)
-    # A rollup of no rows has no total row. A row of nulls, which no aggregate counts, keeps it.
-    in_both = used.select(F.explode(F.array_distinct(F.array(by, F.lit(None)))).alias(by), score, delay)
-    blank = facts.sparkSession.range(0, 1, 1, 1).select()
-    return in_both.unionByName(blank, allowMissingColumns=True).groupBy(by).agg(*line)
+    profiles = score_profiles(facts, key)
+    each, overall = profiles.groupBy(key).agg(*_fitted_line()), profiles.agg(*_fitted_line())
+    return each.unionByName(overall, allowMissingColumns=True)
 
 
 def regression_band(facts: DataFrame, level: float = 0.95, points: int = 100) -> DataFrame:
@@ -152,17 +146,62 @@ def scatter_density(facts: DataFrame) -> DataFrame:
 
 
 def validation_report(facts: DataFrame) -> DataFrame:
-    """The count, the line, the buckets and the correlations, as one row per item and metric."""
+    """The count, the line, the buckets and the correlations, as one row per item and metric.
+
+    The facts are read once, as all of these follow from their tallies per pair of grades.
+    """
 
     def metrics(table: DataFrame, item: Column, *names: str) -> DataFrame:
-        values = [F.col(name).cast("double") for name in names]
-        wide = table.select(item.alias("item"), *values)
+        wide = table.select(item.alias("item"), *[F.col(name).cast("double") for name in names])
         return wide.unpivot("item", list(names), "metric", "metric_value")
 
-    bucket_metrics = ("shipment_count", "avg_delay_mins", "delayed_percentage")
+    tallies = materialize(_tallies(facts, *SCORE_FEATURES))
+    count = tallies.agg(F.coalesce(F.sum("facts"), F.lit(0)).alias("record_count"))
+    scored = tallies.withColumnRenamed("delay_risk_score", "score").dropna(subset="score")
+    correlations = _correlation_rows(tallies, SCORE_FEATURES, profile_correlation)
+    buckets = _bucket_stats(tallies)
     return (
-        metrics(record_count(facts), F.lit("all"), "record_count")
-        .union(metrics(delay_regression(facts), F.lit("all"), "slope", "intercept"))
-        .union(metrics(risk_bucket_stats(facts), F.col("risk_bucket"), *bucket_metrics))
-        .union(metrics(feature_correlations(facts), F.col("feature"), "correlation"))
+        metrics(count, F.lit("all"), "record_count")
+        .union(metrics(scored.agg(*_fitted_line()), F.lit("all"), "slope", "intercept"))
+        .union(metrics(buckets, F.col("risk_bucket"), *buckets.columns[1:]))
+        .union(metrics(correlations, F.col("feature"), "correlation"))
+    )
+
+
+def _tallies(facts: DataFrame, *keys: str) -> DataFrame:
+    return facts.groupBy(*keys).agg(
+        F.count("*").alias("facts"),
+        F.count("shipment_id").alias("facts_with_id"),
+        F.count_if(is_delayed(F.col("delay_minutes"))).alias("delayed_facts"),
+        *delay_profile(),
     )
+
+
+def _bucket_stats(tallies: DataFrame) -> DataFrame:
+    delayed_share = F.sum("delayed_facts") / F.sum("facts")
+    return tallies.groupBy(risk_bucket(F.col("delay_risk_score")).alias("risk_bucket")).agg(
+        F.sum("facts_with_id").alias("shipment_count"),
+        round_report(profile_mean(), 2).alias("avg_delay_mins"),
+        round_report(delayed_share * 100, 2).alias("delayed_percentage"),
+    )
+
+
+def _correlation_rows(
+    rows: DataFrame, features: Sequence[str], correlate: Callable[[Column], Column]
+) -> DataFrame:
+    correlations = [round_report(correlate(F.col(name)), 3).alias(name) for name in features]
+    return rows.agg(*correlations).unpivot([], list(features), "feature", "correlation")
+
+
+def _fitted_line() -> list[Column]:
+    """Aggregates over score profiles that describe their least-squares line."""
+    score, count = F.col("score"), F.col("delay_count")
+    n, x, y = F.sum(count), F.sum(count * score), F.sum("delay_sum")
+    xx, xy = F.sum(count * score * score), F.sum(score * F.col("delay_sum"))
+    slope = F.when(varies(score), F.try_divide(n * xy - x * y, n * xx - x * x))
+    return [
+        F.coalesce(n, F.lit(0)).alias("fact_count"),
+        slope.alias("slope"),
+        ((y - slope * x) / n).alias("intercept"),
+        F.pow(profile_correlation(score), 2).alias("r_squared"),
+    ]

@@ -34,7 +34,7 @@ from haulcast.schemas import (
     schema_of,
 )
 from haulcast.sources.lake import Lake
-from haulcast.sources.parquet import scan_parquet, write_parquet
+from haulcast.sources.parquet import replace_partitions, scan_parquet, write_parquet
 from haulcast.sources.tables import Tables
 from haulcast.sources.weekly_table import WeeklyTable
 from haulcast.workspace import cached, materialize
@@ -92,14 +92,10 @@ class DailySilver:
     def _write(self, shipments: DataFrame, weather: DataFrame, span: dict) -> None:
         landed = F.col("landed_at")
         in_span = (landed >= wall_time(span["since"])) & (landed < wall_time(span["until"]))
-        (
-            score_shipments(shipments.where(in_span), weather)
-            .select(*DATED_FACT.names, F.lit(span["load"]).alias("load"))
-            .hint("rebalance", "event_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, partitionBy=["event_date", "load"])
+        facts = score_shipments(shipments.where(in_span), weather).select(
+            *DATED_FACT.names, F.lit(span["load"]).alias("load")
         )
+        replace_partitions(facts.hint("rebalance", "event_date"), self.path, ["event_date", "load"])
         self._finished.put(f"{span['load']:09d}", span)
 
 
@@ -145,10 +141,9 @@ def weather_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if not history.weeks():
         stored = latest_per_key(tables.weather.dropna(subset=CITY_DAY), CITY_DAY, MEASURES)
         history.replace(history.read().unionByName(stored, allowMissingColumns=True))
+    fetched = materialize(readings.weather_readings(tables.responses), partition_by="run_date")
     for run_date in readings.run_dates(tables.responses):
-        run = readings.responses_of_run(tables.responses, run_date)
-        with cached(readings.weather_readings(run)) as fetched:
-            history.merge(fetched, readings.latest_readings)
+        history.merge(fetched.where(F.col("run_date") == run_date), readings.latest_readings)
     return history.read().drop("fetched_at")
 
 
@@ -156,7 +151,8 @@ def shipments_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 3
     """Merge late, repeated and corrected reports, batch by batch, into one row per trip."""
     lake, shipments = Lake.from_session(spark), Tables(spark, data_dir).shipments
     write_parquet(shipments.where(~is_identified()), lake.path("quarantine/unidentified_shipments"))
-    current = WeeklyTable(spark, lake.path("silver/current_shipments"), SHIPMENTS, "event_timestamp")
+    path = lake.path("silver/current_shipments")
+    current = WeeklyTable(spark, path, SHIPMENTS, "event_timestamp")
     for batch in split_in_order(shipments.where(is_identified()), F.col("landed_at"), batches):
         current.merge(batch, latest_reports)
     return current.read()
@@ -194,6 +190,6 @@ def silver_rescore_revised_weather(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def weather_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of each city-day's weather with the span in which it was the known one."""
+    """Store every version of each city-day's weather with the span in which it held."""
     versions = revision_history(Tables(spark, data_dir).responses)
     return write_parquet(versions, Lake.from_session(spark).path("silver/weather_versions"))

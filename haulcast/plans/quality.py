@@ -65,7 +65,7 @@ def shipment_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = write_screened(
         shipment_quality.with_broken_rules(tables.shipments, tables.cities),
         Lake.from_session(spark).path("screened/shipments"),
-        is_faulty=F.size("broken_rules") > 0,
+        is_faulty=F.col("broken_rules") != "",
     )
     return shipment_quality.rule_failures(screened.all_rows)
 

@@ -28,8 +28,8 @@ WITH columns_of_files AS (
 SELECT
     file_name, column_no, coalesce(value_count, 0) AS value_count, inferred_type,
     coalesce(
-        inferred_type
-            <> ['string', 'timestamp', 'date', 'string', 'string', 'string', 'int', 'int'][column_no],
+        ['string', 'timestamp', 'date', 'string', 'string', 'string', 'int', 'int'][column_no]
+            <> inferred_type,
         false
     ) AS differs
 FROM columns_of_files

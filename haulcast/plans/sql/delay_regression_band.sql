@@ -3,7 +3,8 @@
 WITH line AS (
     SELECT
         count(*) AS n, avg(score) AS mean, regr_sxx(delay_minutes, score) AS sxx,
-        regr_slope(delay_minutes, score) AS slope, regr_intercept(delay_minutes, score) AS intercept,
+        regr_slope(delay_minutes, score) AS slope,
+        regr_intercept(delay_minutes, score) AS intercept,
         min(score) AS low, max(score) AS high
     FROM scored_delays
     HAVING low < high

@@ -1,9 +1,14 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(weather_date), max(weather_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(weather_date), max(weather_date), INTERVAL 1 DAY))::DATE
+        AS day
     FROM weather_daily
 ), missing AS (
     SELECT *, day - row_number() OVER (PARTITION BY city ORDER BY day)::INT AS run
-    FROM (SELECT city, day FROM cities, calendar EXCEPT SELECT city, weather_date FROM weather_daily)
+    FROM (
+        SELECT city, day FROM cities, calendar
+        EXCEPT
+        SELECT city, weather_date FROM weather_daily
+    )
 )
 SELECT
     city, min(day) AS gap_start, max(day) AS gap_end,

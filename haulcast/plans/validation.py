@@ -1,9 +1,15 @@
 """How well the risk score tracks recorded delay, and whether another design would do better."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from haulcast.frames import scalar
 from haulcast.operators import correlations, resampling, score_review, validation
+from haulcast.operators.facts import build_fact
 from haulcast.plans.scoring import read_facts
+from haulcast.sources.generator import generate_shipments
 from haulcast.sources.tables import Tables
 
 __all__ = [
@@ -20,6 +26,7 @@ __all__ = [
     "score_threshold_curve",
     "score_weight_backtest",
     "score_weight_comparison",
+    "synthetic_score_check",
     "weather_lag_correlations",
     "weekly_score_drift",
 ]
@@ -53,7 +60,7 @@ def weather_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_regression_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of delay on score for each origin and, with null origin, overall."""
-    return validation.delay_regression(read_facts(spark, data_dir), by="origin")
+    return validation.delay_regression_by(read_facts(spark, data_dir), "origin")
 
 
 def delay_regression_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +106,16 @@ def bucket_cut_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, whether the score's distribution shifts and whether it still tracks delay."""
     return score_review.weekly_drift(read_facts(spark, data_dir))
+
+
+def synthetic_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation report for synthetic shipments in the last month of real weather.
+
+    Their delays owe nothing to the weather, so this is the control to hold the real report against.
+    There are as many of them as real shipments, on the catalog's routes.
+    """
+    tables = Tables(spark, data_dir)
+    last_day = scalar(tables.weather, F.max("weather_date")) or date.today()
+    as_of = datetime.combine(last_day, time.min)
+    synthetic = generate_shipments(tables.routes, as_of, tables.shipments.count())
+    return validation.validation_report(build_fact(synthetic, tables.weather))

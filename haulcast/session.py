@@ -11,7 +11,13 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Iterative and streaming jobs repeat their stages; these let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,19 +14,19 @@ class FileSystem:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's visible entries; none if there is no such folder."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -34,7 +35,7 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         draft = self._path_class(location.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft)
         try:
@@ -44,11 +45,7 @@ class FileSystem:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"Another job has created {path}")
 
-    def remove(self, path: str) -> None:
-        """Remove a scratch folder that the running job has made."""
-        system, location = self._locate(path)
-        system.delete(location, True)
-
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's own objects for a path's file system and for the path."""
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location

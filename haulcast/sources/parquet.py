@@ -1,5 +1,6 @@
-"""Parquet tables that are replaced as a whole."""
+"""Plain Parquet tables."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,12 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return scan_parquet(rows.sparkSession, path, rows.schema)
 
 
+def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Replace the partitions that ``rows`` fall into, and leave all others as they are."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)
+
+
 class Screened(NamedTuple):
     """Stored rows after a check. Each is in exactly one of ``accepted`` and ``quarantined``."""
 

@@ -15,7 +15,6 @@ log = logging.getLogger(__name__)
 _ROWS_PER_REQUEST = 10_000
 _LOAD_ATTEMPTS = 3
 _ROW_KEY = "row_key"
-_ROW_KEY_LENGTH = 32
 
 
 @dataclass(frozen=True)
@@ -54,30 +53,34 @@ class Warehouse:
 
         Databases may ignore case or trailing spaces when comparing text, and cannot index long
         text. Rows are therefore matched by a digest of their keys, kept in the column ``row_key``.
+        It starts like the first key, so with a time in front new rows land together in the index.
         """
-        key_text = F.to_json(F.array(*[F.col(key).cast("string") for key in keys]))
-        keyed = rows.withColumn(_ROW_KEY, F.substring(F.sha2(key_text, 256), 1, _ROW_KEY_LENGTH))
-        key_type = f"{_ROW_KEY} CHAR({_ROW_KEY_LENGTH})"
+        texts = [F.col(key).cast("string") for key in keys]
+        digest = F.sha2(F.to_json(F.array(*texts)), 256)
+        row_key = F.concat(texts[0].substr(1, 16), digest.substr(1, 32))
+        keyed = rows.withColumn(_ROW_KEY, row_key).sortWithinPartitions(_ROW_KEY)
+        key_type = f"{_ROW_KEY} VARCHAR(64)"
         key, columns = _quoted([_ROW_KEY]), _quoted(keyed.columns)
         with self._staged(table, keyed, createTableColumnTypes=key_type) as (staging, _):
+            # With both tables indexed, no join order makes the delete compare all pairs of rows.
+            index = f"{_unqualified(staging)}_key"
+            self._run_transaction(f"CREATE UNIQUE INDEX {index} ON {staging} ({key})")
             if self.has_table(table):
+                replacement = f"SELECT 1 FROM {staging} s WHERE s.{key} = {table}.{key}"
                 self._run_transaction(
-                    f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
+                    f"DELETE FROM {table} WHERE EXISTS ({replacement})",
                     f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
                 )
             else:
-                self._run_transaction(
-                    f"CREATE UNIQUE INDEX {_unqualified(staging)}_key ON {staging} ({key})",
-                    self._rename(staging, table),
-                )
+                self._run_transaction(self._rename(staging, table))
 
     def has_table(self, table: str) -> bool:
         schema, _, name = table.rpartition(".")
         with self._connection() as connection:
             catalog = connection.getMetaData()
             fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            found = catalog.getTables(None, fold(schema) or connection.getSchema(), fold(name), None)
-            return found.next()
+            schema = fold(schema) or connection.getSchema()
+            return catalog.getTables(None, schema, fold(name), None).next()
 
     @contextmanager
     def _staged(self, table: str, rows: DataFrame, **options: str) -> Iterator[tuple[str, int]]:

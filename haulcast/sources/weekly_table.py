@@ -58,7 +58,7 @@ class WeeklyTable:
         """Put ``rows`` in place of some or all weeks."""
         current = self._current()
         data = f"data/{uuid.uuid4().hex}"
-        by_week = rows.select(*self.schema.names, self._week).hint("rebalance", "week")
+        by_week = rows.select(*self.schema.names, self._week)
         by_week.write.partitionBy("week").parquet(f"{self._path}/{data}")
         folders = {
             week: folder
@@ -91,5 +91,15 @@ class WeeklyTable:
             together = self.read(weeks).unionByName(changes.select(*self.schema.names))
             self.replace(combine(together), weeks, batch_id)
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer uses, for a retention job to remove between runs."""
+        files, in_use = FileSystem(self._spark), set(self._current()["folders"].values())
+        return [
+            f"{self._path}/data/{update}/{week}"
+            for update in files.names_in(f"{self._path}/data")
+            for week in files.names_in(f"{self._path}/data/{update}")
+            if f"data/{update}/{week}" not in in_use
+        ]
+
     def _current(self) -> dict:
         return self._versions.latest() or {"version": 0, "batch_id": -1, "folders": {}}

@@ -5,6 +5,6 @@ bounded by the calendar lives in Spark's state store. State that grows with the
 Parquet tables, where a batch reads only the days it needs and adaptive execution, which is off in
 stateful queries, can split hot keys.
 
-The names in each module's ``__all__`` take ``(spark, data_dir)``, replay the archived tables in that
-folder through a job and return its final table. The ``sql`` folder states those in plain SQL.
+The names in each module's ``__all__`` take ``(spark, data_dir)``, replay the archived tables in
+that folder through a job and return its final table. The ``sql`` folder states those in plain SQL.
 """

@@ -68,6 +68,8 @@ class LateArrivals(StreamJob):
 
     name = "late_arrivals"
     output_mode = "update"
+    # The state has one row per pair of days, whatever the volume, and tasks send only their totals.
+    shuffle_partitions = 4
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
@@ -86,15 +88,17 @@ class LateArrivals(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch holds running totals. They only grow, so the greater count is the newer one.
         with cached(batch):
-            self.counts.merge(
-                batch, lambda rows: latest_per_key(rows, ["event_date", "days_late"], ["shipment_rows"])
-            )
+            self.counts.merge(batch, self._newest_totals)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    @staticmethod
+    def _newest_totals(totals: DataFrame) -> DataFrame:
+        """Running totals only grow, so the greater count is the newer one."""
+        return latest_per_key(totals, ["event_date", "days_late"], ["shipment_rows"])
+
 
 class RouteAlerts(StreamJob):
     """Raises an alert as soon as five reports in a row on a route are significantly delayed.
@@ -110,9 +114,10 @@ class RouteAlerts(StreamJob):
         self.states = BatchTable(self.spark, self.path("route_states"), streaks.ROUTE_STATE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        alerts, state = streaks.advance_streaks(batch, self.states.read_batch(batch_id - 1))
-        self.alerts.write(alerts, batch_id)
-        self.states.write(state, batch_id)
+        before = self.states.read_batch(batch_id - 1)
+        with streaks.advance_streaks(batch, before) as (alerts, after):
+            self.alerts.write(alerts, batch_id)
+            self.states.write(after, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -4,7 +4,9 @@ WITH paused AS (
     WHERE truck_id IS NOT NULL AND event_timestamp IS NOT NULL
     WINDOW truck AS (PARTITION BY truck_id ORDER BY event_timestamp)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_rest) OVER (PARTITION BY truck_id ORDER BY event_timestamp) AS n
+    SELECT
+        *,
+        count(*) FILTER (after_rest) OVER (PARTITION BY truck_id ORDER BY event_timestamp) AS n
     FROM paused
 )
 SELECT

@@ -10,11 +10,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from haulcast.session import runs_in_one_process
 from haulcast.sources.files import FileSystem
 
 
@@ -24,15 +24,17 @@ def shared_root(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder, removed when Python exits.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not runs_in_one_process(spark):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="haulcast-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(folder or _temporary_folder()).rstrip('/')}/haulcast-{context.applicationId}"
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="haulcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -40,9 +42,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"), partition_by)
 
 
 @contextmanager
@@ -71,11 +73,12 @@ class LoopState:
             state.observe(observation, *named), f"{self._folder}/{self._saved}"
         )
         if self._saved:
-            self._files.remove(f"{self._folder}/{self._saved - 1}")
+            system, own_earlier_copy = self._files.locate(f"{self._folder}/{self._saved - 1}")
+            system.delete(own_earlier_copy, True)
         self._saved += 1
         return stored, observation.get
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -28,6 +28,7 @@ PLACES = {
 }
 _NAMES = [*PLACES, *["Alder"] * 8]
 _STRAY_NAMES = [None, "", " Alder", "Aldr", "null", "#7", 'gate "5\\b",\r\nline\rtwo\n ']
+_IDS = [None, "", "1234e005", "00001234", "ABCDEF01", "0000000a\n"]
 _MEASURES = [None, math.nan, math.inf, -1.0, -0.0, 0.0, 0.0, 0.0, 0.1, 5.0, 10.0, 15.0, 20.0, 40.5]
 _CLOCK_HOURS = [0, 1.5, 2.5, 6, 9.5, 10.5, 14, 18.5, 23.9999999]
 
@@ -67,7 +68,7 @@ def _shipments(draws: random.Random) -> list[dict]:
         day = FIRST_DAY + timedelta(days=draws.randint(-1, DAYS))
         lateness = timedelta(days=draws.choice([-1, 0, 0, 0, 1, 9]))
         row = {
-            "shipment_id": draws.choice([None, "", "1234e005", "00001234", "ABCDEF01", "0000000a\n"]),
+            "shipment_id": draws.choice(_IDS),
             "event_timestamp": draws.choice([None, *[_moment(draws, day)] * 9]),
             "event_date": draws.choice([None, day - timedelta(days=1), *[day] * 9]),
             "truck_id": draws.choice([None, "", "TRK-٣", *[f"TRK-{n}" for n in range(8)]]),

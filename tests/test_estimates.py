@@ -13,6 +13,7 @@ from haulcast.operators.facts import with_risk_labels
 from haulcast.operators.validation import regression_band, with_score_and_delay
 from haulcast.plans import ingestion
 from haulcast.plans.scoring import read_facts
+from haulcast.plans.validation import synthetic_score_check
 from haulcast.schemas import FACT, ROUTE, ROUTES
 from haulcast.sources.dimensions import route_dim
 from haulcast.sources.generator import generate_shipments
@@ -77,14 +78,16 @@ def test_the_band_agrees_with_resampling_whole_facts(resampled):
 
 def test_undefined_statistics_have_no_interval(spark):
     rows = [
-        {"delay_risk_score": n / 5, "route_difficulty_index": 3, "delay_minutes": n} for n in range(30)
+        {"delay_risk_score": n / 5, "route_difficulty_index": 3, "delay_minutes": n}
+        for n in range(30)
     ]
     assert_same_rows(
         resampling.bootstrap_weather_gain(table(spark, FACT, rows)),
         [("score", 1.0, 1.0, 1.0), ("difficulty", None, None, None), ("gain", None, None, None)],
     )
     nothing = table(spark, FACT, [])
-    assert rows_of(resampling.bootstrap_weather_gain(nothing).drop("statistic")) == [(None,) * 3] * 3
+    intervals = resampling.bootstrap_weather_gain(nothing).drop("statistic")
+    assert rows_of(intervals) == [(None, None, None)] * 3
     assert resampling.stratified_sample(nothing).isEmpty()
 
 
@@ -114,7 +117,7 @@ def test_generated_shipments_have_the_intended_distribution(spark):
     assert (made.event_timestamp.dt.date == made.event_date).all()
     assert made.event_timestamp.min() == AS_OF.replace(microsecond=0) - timedelta(days=30)
     assert made.event_timestamp.max() == AS_OF.replace(microsecond=0) + timedelta(hours=23)
-    assert made.destination.value_counts(normalize=True).tolist() == pytest.approx([1 / 7] * 7, 0.03)
+    assert list(made.destination.value_counts()) == pytest.approx([200_000 / 7] * 7, rel=0.03)
     assert made.delay_minutes.mean() == pytest.approx(28.05, abs=0.15)
     assert (made.delay_minutes > 15).mean() == pytest.approx(0.7694, abs=0.004)
     assert made.delay_minutes.corr(made.route_difficulty_index) == pytest.approx(0.5373, abs=0.008)
@@ -134,3 +137,10 @@ def test_load_test_shipments_cover_the_catalog(spark, awkward_dir, empty_dir):
     assert made.count() == tables.shipments.count()
     assert set(rows_of(made.select(*ROUTE))) == set(rows_of(tables.routes.select(*ROUTE)))
     assert ingestion.generate_shipments(spark, empty_dir).isEmpty()
+
+
+def test_synthetic_delays_follow_the_route_and_not_the_weather(spark, larger_dir, empty_dir):
+    report = {row[:2]: row[2] for row in rows_of(synthetic_score_check(spark, larger_dir))}
+    assert report["route_difficulty_index", "correlation"] == pytest.approx(0.5, abs=0.06)
+    assert report["weather_severity_score", "correlation"] == pytest.approx(0, abs=0.05)
+    assert ("all", "record_count", 0) in rows_of(synthetic_score_check(spark, empty_dir))

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from haulcast.functions.csv_text import record_fields, strict_cast
+from haulcast.functions.csv_text import field_text, raw_fields, strict_cast
 from haulcast.functions.names import fold_name
 from haulcast.functions.numbers import plain_decimal, round_report
 from haulcast.functions.wall_time import week_start, whole_seconds
@@ -22,6 +23,10 @@ from tests.building import evaluate
 TRICKY_TEXT = st.text('a ,"\\\r\n\t#\x00é\N{BYTE ORDER MARK}\uffff', max_size=6)
 
 
+def record_fields(line, count):
+    return F.transform(raw_fields(line, count), field_text)
+
+
 def test_report_rounding_agrees_with_numpy(spark):
     values = [28.125, 1.015, 10.075, *(np.arange(-2000, 2000) * 0.0025).tolist()]
     rounded = evaluate(spark, lambda value: round_report(value, 2), values, DOUBLE)

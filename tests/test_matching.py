@@ -28,7 +28,8 @@ def levenshtein(a: str, b: str) -> int:
 
 def test_name_repair_matches_brute_force(spark):
     draws = random.Random(4)
-    words = ["".join(draws.choices("aAbc\N{DELIVERY TRUCK}", k=draws.randint(0, 6))) for _ in range(900)]
+    letters = "aAbc\N{DELIVERY TRUCK}"
+    words = ["".join(draws.choices(letters, k=draws.randint(0, 6))) for _ in range(900)]
     names, origins = sorted(set(words[:120])), words[100:]
     expected = []
     for origin, rows in Counter(name for name in origins if name not in names).items():

@@ -171,7 +171,8 @@ def test_a_chance_is_given_with_nothing_or_one_outcome_to_learn_from(spark, trai
 def test_no_single_step_improves_the_tuned_limits(spark, data_dir):
     facts = read_facts(spark, data_dir).dropna(subset="delay_minutes")
     rows = rows_of(facts.select("precipitation_mm", "max_wind_kmh", "delay_minutes"))
-    values = np.nan_to_num([[-1 if value is None else value for value in row] for row in rows], nan=1e9)
+    without_nulls = [[-1 if value is None else value for value in row] for row in rows]
+    values = np.nan_to_num(without_nulls, nan=1e9)
 
     def correlation(limits):
         severity = (values[:, :2, None] > limits).sum(axis=2).max(axis=1)

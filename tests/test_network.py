@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from haulcast.frames import frame_of
 from haulcast.operators import network
 from haulcast.plans import reporting
 from haulcast.schemas import CITIES, ROUTES, SHIPMENTS, WEATHER
@@ -16,7 +17,7 @@ from tests.comparing import assert_same_rows, rows_of
 
 
 def route_table(spark, roads):
-    return table(spark, ROUTES, [dict(zip(ROUTES.names, (n, *road))) for n, road in enumerate(roads)])
+    return frame_of(spark, [(number, *road) for number, road in enumerate(roads)], ROUTES)
 
 
 def dijkstra(roads, severities, source):
@@ -55,7 +56,9 @@ def test_a_long_shuffled_chain_is_one_network_that_a_hard_road_splits(spark):
     roads = [(names[n], names[n + 1], 4 if n == 49 else 3) for n in range(199)]
     found = network.route_networks(route_table(spark, roads), table(spark, CITIES, [{"city": "x"}]))
     expected = [
-        (name, "000", 200, min(part), len(part)) for part in (names[:50], names[50:]) for name in part
+        (name, "000", 200, min(part), len(part))
+        for part in (names[:50], names[50:])
+        for name in part
     ]
     assert_same_rows(found, [*expected, ("x", "x", 1, "x", 1)])
 

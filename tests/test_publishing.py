@@ -49,6 +49,12 @@ def test_a_stopped_refresh_keeps_gold_and_resumes_at_its_open_step(
     assert rows_of(lake.read_gold().select("delay_risk_score")) == [(3.4,), (3.4,)]
 
 
+def test_a_first_run_without_weather_publishes_empty_layers(spark, lake, two_runs):
+    counts = refresh.refresh_layers(lake, two_runs, day(-1))
+    assert (counts["weather_rows"], counts["gold_rows"], counts["dropped_shipments"]) == (0, 0, 3)
+    assert lake.read_gold().columns == FACT.names
+
+
 @pytest.mark.parametrize(("failures", "expected"), [(1, "aab"), (2, "aa")])
 def test_a_step_is_tried_twice_and_a_second_failure_stops_the_rest(lake, failures, expected):
     calls = []
@@ -87,7 +93,8 @@ def test_republishing_survives_the_loss_of_silver_in_mid_write(spark, lake, stop
 
 def test_building_silver_records_its_row_counts(spark, tmp_path, lasting_lake):
     sent, stored = [shipment(0), shipment(1), shipment(2)], [weather(0), weather(0)]
-    publishing.silver_fact_build(spark, write_tables(tmp_path, shipments=sent, weather_daily=stored))
+    data_dir = write_tables(tmp_path, shipments=sent, weather_daily=stored)
+    publishing.silver_fact_build(spark, data_dir)
     assert lasting_lake.journal("silver").latest() == {
         "shipment_rows": 3,
         "weather_rows": 2,
@@ -129,12 +136,12 @@ def test_rejected_lines_are_quarantined_as_they_came(spark, awkward_dir, lasting
 
 
 def test_the_quality_gate_puts_every_row_in_one_table(spark, awkward_dir, lasting_lake):
-    failures = {row[0]: row[1] for row in quality.shipment_quality_gate(spark, awkward_dir).collect()}
+    failures = dict(row[:2] for row in quality.shipment_quality_gate(spark, awkward_dir).collect())
     clean, quarantined = (
         spark.read.parquet(lasting_lake.path(f"screened/shipments/verdict={verdict}"))
         for verdict in ("accepted", "quarantined")
     )
-    assert quarantined.where(F.size("broken_rules") > 0).count() == failures["any"]
+    assert quarantined.where(F.col("broken_rules") != "").count() == failures["any"]
     together = clean.union(quarantined).drop("broken_rules")
     assert_same_rows(together, Tables(spark, awkward_dir).shipments)
 

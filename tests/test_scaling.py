@@ -72,6 +72,12 @@ def test_a_top_ten_is_cut_before_the_shuffle(spark, sample_dir):
     assert "10, Partial" in executed_plan(jobs()["riskiest_routes_per_day"](spark, sample_dir))
 
 
+def test_lines_by_origin_and_overall_share_one_pass(spark, sample_dir):
+    plan = executed_plan(jobs()["delay_regression_line"](spark, sample_dir))
+    assert plan.count("FileScan") == 2
+
+
 def test_filters_on_readings_do_not_parse_bodies_again(spark, sample_dir):
-    plan = executed_plan(jobs()["route_risk_outlook"](spark, sample_dir))
+    outlook = jobs()["route_risk_outlook"](spark, sample_dir)
+    plan = outlook._jdf.queryExecution().optimizedPlan().toString()
     assert len([line for line in plan.splitlines() if "from_json" in line]) == 1

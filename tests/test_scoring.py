@@ -62,7 +62,7 @@ def test_join_drops_unmatched_shipments_and_repeats_those_with_two_weather_rows(
     stored = [weather(0), weather(0, rain=30.0), weather(weather_date=None)]
     built = facts.build_fact(table(spark, SHIPMENTS, sent), table(spark, WEATHER, stored))
     assert built.dtypes == [(field.name, field.dataType.simpleString()) for field in FACT]
-    assert_same_rows(built.select("weather_severity_score", "delay_risk_score"), [(1, 2.6), (5, 3.4)])
+    assert_same_rows(built["weather_severity_score", "delay_risk_score"], [(1, 2.6), (5, 3.4)])
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +122,6 @@ def test_constant_scores_give_null_statistics_however_they_are_partitioned(spark
     sent = table(spark, SHIPMENTS, [shipment(delay_minutes=delay) for delay in range(101)])
     constant = facts.build_fact(sent.repartition(7), table(spark, WEATHER, [weather()]))
     assert rows_of(validation.delay_regression(constant)) == [(101, None, None, None)]
-    assert {row.correlation for row in validation.feature_correlations(constant).collect()} == {None}
-    assert {row.correlation for row in score_review.compare_weights(constant).collect()} == {None}
+    for correlate in (validation.feature_correlations, score_review.compare_weights):
+        assert {row.correlation for row in correlate(constant).collect()} == {None}
     assert validation.regression_band(constant).isEmpty()

@@ -114,6 +114,7 @@ def test_a_merge_rewrites_only_the_weeks_it_touches(spark, lake):
     corrected = shipment(7, delay_minutes=1, landed_at=at(9))
     stored.merge(table(spark, SHIPMENTS, [corrected]), latest_reports)
     assert stored.read([day(0)]).inputFiles() == first_week
+    assert [path.rpartition("=")[2] for path in stored.superseded()] == [str(day(7))]
     assert_same_rows(stored.read(), table(spark, SHIPMENTS, [shipment(0), corrected]))
 
 

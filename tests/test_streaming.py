@@ -59,8 +59,8 @@ def test_a_report_appears_with_its_first_copy(lake):
 def test_an_alert_comes_with_the_fifth_report_and_once_per_streak(lake):
     delays = [[20, 20, 20], [20], [30, 40], [50] * 5 + [15] + [16] * 5]
     batches = [
-        [shipment(offset, delay_minutes=delay, landed_at=at(offset, n)) for n, delay in enumerate(ds)]
-        for offset, ds in enumerate(delays)
+        [shipment(delay_minutes=delay, landed_at=at(offset, n)) for n, delay in enumerate(batch)]
+        for offset, batch in enumerate(delays)
     ]
     outputs = results_after_each(RouteAlerts(lake), *batches)
     numbers_and_sums = [sorted((row[2], row[5]) for row in rows) for rows in outputs]

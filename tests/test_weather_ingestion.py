@@ -169,5 +169,6 @@ def test_an_http_error_is_an_answer_and_not_an_exception(monkeypatch):
 def test_the_service_address_must_be_configured(spark, configure):
     with pytest.raises(RuntimeError, match="weather.url"):
         WeatherService.from_session(spark)
-    configure({"spark.haulcast.weather.url": "https://a.invalid", "spark.haulcast.weather.tasks": "3"})
+    configure({"spark.haulcast.weather.url": "https://a.invalid"})
+    configure({"spark.haulcast.weather.tasks": "3"})
     assert WeatherService.from_session(spark) == WeatherService("https://a.invalid", tasks=3)
