@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.operators.facts import as_city_days, grade_weather, join_origin_weather
+from haulcast.operators.facts import (
+    as_city_days,
+    as_origin_days,
+    grade_weather,
+    join_origin_weather,
+)
 from haulcast.operators.hot_keys import join_splittable
 from haulcast.schemas import CITY_DAY, MEASURES, ORIGIN_DAY, TRIP
 
@@ -51,7 +56,7 @@ def shipments_without_weather(
         .when(~day.between(F.col("first_day"), F.col("last_day")), "outside_range")
         .otherwise("gap")
     )
-    dropped = join_origin_weather(shipments, weather, "left_anti")
+    dropped = join_origin_weather(shipments, weather.select(*CITY_DAY).distinct(), "left_anti")
     return join_splittable(dropped, known, ["origin"], "left").select(
         *TRIP, day, "origin", reason.alias("reason")
     )
@@ -60,7 +65,8 @@ def shipments_without_weather(
 def uncovered_origin_days(shipments: DataFrame, weather: DataFrame) -> DataFrame:
     """Each origin and day that has shipments but no weather."""
     needed = shipments.select(*ORIGIN_DAY).dropna().distinct()
-    return join_origin_weather(needed, weather.select(*CITY_DAY).distinct(), "left_anti")
+    stored = as_origin_days(weather).select(*ORIGIN_DAY).distinct()
+    return needed.join(stored, list(ORIGIN_DAY), "left_anti")
 
 
 def repeated_weather_days(shipments: DataFrame, weather: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulcast.frames import scalar
 from haulcast.functions.geo import cells_in_reach, great_circle_km, grid_cell, is_on_earth
 from haulcast.operators.coverage import uncovered_origin_days
-from haulcast.operators.facts import grade_weather
+from haulcast.operators.facts import city_day_severity
 from haulcast.operators.hot_keys import join_splittable
 from haulcast.schemas import ORIGIN_DAY
 from haulcast.workspace import materialize
@@ -36,10 +36,11 @@ def fill_from_nearest_city(
     )
     open_needs = needs.join(located.select(F.col("city").alias("origin"), "lat", "lon"), "origin")
     donors = _donors(weather, located)
+    if inner_radii := _inner_radii(located, max_km):
+        one_per_spot = donors.groupBy("event_date", "donor_lat", "donor_lon")
+        donors = materialize(one_per_spot.agg(F.max("donor").alias("donor")))
 
     found = []
-    if inner_radii := _inner_radii(located, max_km):
-        donors = materialize(donors)
     for radius in inner_radii:
         found.append(materialize(_nearest_within(open_needs, donors, radius)))
         open_needs = materialize(open_needs.join(found[-1], list(ORIGIN_DAY), "left_anti"))
@@ -48,18 +49,13 @@ def fill_from_nearest_city(
 
 
 def _donors(weather: DataFrame, located: DataFrame) -> DataFrame:
-    """One donor per spot and day: the city there with the smallest id, at its worst severity."""
-    preferred = F.max(
-        F.struct(F.bitwise_not("city_id").alias("priority"), "weather_severity_score", "city")
-    )
-    return (
-        join_splittable(grade_weather(weather), located, ["city"])
-        .groupBy(
-            F.col("weather_date").alias("event_date"),
-            F.col("lat").alias("donor_lat"),
-            F.col("lon").alias("donor_lon"),
-        )
-        .agg(preferred.alias("donor"))
+    """The located city-days with weather. The greater ``donor`` is the one with the smaller id."""
+    donor = F.struct(F.bitwise_not("city_id").alias("priority"), "city", "weather_severity_score")
+    return join_splittable(city_day_severity(weather), located, ["city"]).select(
+        F.col("weather_date").alias("event_date"),
+        F.col("lat").alias("donor_lat"),
+        F.col("lon").alias("donor_lon"),
+        donor.alias("donor"),
     )
 
 
@@ -67,13 +63,15 @@ def _inner_radii(located: DataFrame, max_km: float) -> list[float]:
     """The radii to try before ``max_km``, from one at which no cell is crowded."""
     step = F.col("step")
     cell = grid_cell(F.col("lat"), F.col("lon"), max_km / F.pow(F.lit(_RADIUS_STEP), step))
+    # Cities on the very same spot make a crowd, but no finer grid parts them.
+    occupants = F.sum(F.when(step == 0, F.col("count")).otherwise(1))
     crowded = (
-        located.select("lat", "lon")
-        .distinct()
+        located.groupBy("lat", "lon")
+        .count()
         .withColumn("step", F.explode(F.lit(list(range(_FINEST_STEP)))))
         .groupBy(step, cell)
-        .count()
-        .where(F.col("count") > _CROWDED_CELL)
+        .agg(occupants.alias("occupants"))
+        .where(F.col("occupants") > _CROWDED_CELL)
     )
     steps = scalar(crowded, F.max(step) + 1) or 0
     return [max_km / _RADIUS_STEP**finer for finer in range(steps, 0, -1)]

@@ -31,26 +31,30 @@ def stratified_sample(facts: DataFrame, per_bucket: int = 1000, seed: int = 42)
         .agg(F.count("*").alias("copies"))
         .withColumn("risk_bucket", risk_bucket(F.col("delay_risk_score")))
     )
-    copies = F.col("copies")
-
-    def gap_before(copy_no: Column) -> Column:
-        chance = uniform_draw(F.struct(*_POINT, copy_no), "sample", seed)
-        return -F.log1p(-chance) / (copies - copy_no + 1)
-
-    def earliest(rows: DataFrame, waiting_time: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("risk_bucket").orderBy("time", *_POINT))
-        timed = rows.withColumn("time", waiting_time).withColumn("place", place)
-        return timed.where(F.col("place") <= per_bucket)
-
-    # A point whose first copy isn't among the earliest has no copy that is.
-    candidates = earliest(points, gap_before(F.lit(1))).withColumn(
-        "copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(per_bucket)).cast("int")))
-    )
-    drawn = earliest(candidates, running_total(gap_before(F.col("copy_no")), _POINT, ["copy_no"]))
-    weight = F.sum(copies) / F.least(F.sum(copies), F.lit(per_bucket))
-    three_weights = points.groupBy("risk_bucket").agg(weight.alias("sample_weight"))
-    return drawn.join(F.broadcast(three_weights), "risk_bucket").select(
-        "risk_bucket", *_POINT, "sample_weight"
+    copies, copy_no, bucket_size = F.col("copies"), F.col("copy_no"), F.col("bucket_size")
+    three_sizes = points.groupBy("risk_bucket").agg(F.sum(copies).alias("bucket_size"))
+
+    def gap_before(copy: Column) -> Column:
+        chance = uniform_draw(F.struct(*_POINT, copy), "sample", seed)
+        return -F.log1p(-chance) / (copies - copy + 1)
+
+    # A time tells how many facts to expect before it. Only those that could be early enough are
+    # sorted; the odds that a later one belongs to the sample are below 1e-100.
+    expected_place = -F.expm1(-gap_before(F.lit(1))) * bucket_size
+    useful_copies = F.least(copies, F.lit(per_bucket)).cast("int")
+    earliest_first = Window.partitionBy("risk_bucket").orderBy("waiting_time", *_POINT)
+    return (
+        points.join(F.broadcast(three_sizes), "risk_bucket")
+        .where(expected_place <= 2 * per_bucket + 500)
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), useful_copies)))
+        .withColumn("waiting_time", running_total(gap_before(copy_no), _POINT, [copy_no]))
+        .withColumn("place", F.row_number().over(earliest_first))
+        .where(F.col("place") <= per_bucket)
+        .select(
+            "risk_bucket",
+            *_POINT,
+            F.greatest(bucket_size / per_bucket, F.lit(1.0)).alias("sample_weight"),
+        )
     )
 
 

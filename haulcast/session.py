@@ -1,6 +1,8 @@
 """Starting a Spark session, and reading this library's settings from one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,7 @@ _DEFAULTS = {
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_OVERRIDE_LOCK = RLock()
 
 
 def build_session(
@@ -35,6 +38,20 @@ def setting(spark: SparkSession, name: str, default: str | None = None) -> str |
     return spark.conf.get(SETTINGS_PREFIX + name, default)
 
 
+@contextmanager
+def overriding(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a brief block, such as the start of a stream."""
+    with _OVERRIDE_LOCK:
+        usual = {name: spark.conf.get(name) for name in options}
+        try:
+            for name, value in options.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in usual.items():
+                spark.conf.set(name, value)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks are threads of this application rather than separate executors."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -12,7 +12,7 @@ from haulcast.session import SETTINGS_PREFIX, runs_in_one_process, setting
 from haulcast.sources.bronze import scan_shipments_csv, scan_weather_csv
 from haulcast.sources.files import FileSystem
 from haulcast.sources.journal import Journal
-from haulcast.sources.warehouse import Warehouse
+from haulcast.sources.warehouse import Warehouse, embedded_database_url
 from haulcast.workspace import scratch_path, shared_root
 
 GOLD_TABLE = "fact_shipment_risk"
@@ -116,10 +116,9 @@ class Lake:
         return self.warehouse.read(self.gold_table, split_on="event_timestamp")
 
     def _embedded_url(self) -> str:
-        """A Derby database inside this process, which separate executors could not reach."""
         folder = urlsplit(self.embedded_database or self.path("warehouse"))
         if not runs_in_one_process(self.spark) or folder.scheme not in ("", "file"):
             raise RuntimeError(
                 f"Set {SETTINGS_PREFIX}warehouse.url to a database that all executors can reach"
             )
-        return f"jdbc:derby:{folder.path};create=true"
+        return embedded_database_url(self.spark, folder.path)

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -157,6 +158,20 @@ class Warehouse:
         return self.url.startswith("jdbc:derby:")
 
 
+def embedded_database_url(spark: SparkSession, folder: str) -> str:
+    """A Derby database in a local folder, which only tasks inside this process can reach.
+
+    Derby passes timestamps through the JVM's zone, and so confuses the two hours around a change of
+    the clocks. The JVM is therefore put on UTC, while the session keeps the zone that it had.
+    """
+    java = spark._jvm.java
+    spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+    Path(folder).parent.mkdir(parents=True, exist_ok=True)
+    return f"jdbc:derby:{folder};create=true"
+
+
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 

@@ -69,7 +69,7 @@ class LateArrivals(StreamJob):
     name = "late_arrivals"
     output_mode = "update"
     # The state has one row per pair of days, whatever the volume, and tasks send only their totals.
-    shuffle_partitions = 4
+    query_settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)

@@ -15,8 +15,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from haulcast.session import overriding
 from haulcast.sources.files import FileSystem
 
+_RESIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -50,7 +53,8 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block of several actions. Lost partitions are computed again."""
-    rows.persist()
+    with overriding(rows.sparkSession, _RESIZE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

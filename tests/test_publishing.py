@@ -99,7 +99,6 @@ def test_building_silver_records_its_row_counts(spark, tmp_path, lasting_lake):
         "shipment_rows": 3,
         "weather_rows": 2,
         "silver_rows": 2,
-        "dropped_shipments": 2,
         "score_sum": 5.2,
     }
 

@@ -78,6 +78,14 @@ def test_warehouse_keeps_values_and_takes_the_new_schema(spark, lake):
     assert gold.where(F.col("origin") == "").count() == 1
 
 
+def test_the_zone_of_the_machine_shifts_no_timestamp_in_gold(spark, lake):
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    night = [shipment(event_timestamp=datetime(2024, 10, 27, hour, 30)) for hour in range(4)]
+    lake.warehouse.replace(lake.gold_table, table(spark, SHIPMENTS, night))
+    assert_same_rows(lake.read_gold(), table(spark, SHIPMENTS, night))
+
+
 def test_a_failed_load_leaves_the_published_table(spark, lake):
     lake.warehouse.replace(lake.gold_table, spark.range(3))
     failing = spark.range(100).withColumn("ratio", 1 / (F.col("id") - 99))
