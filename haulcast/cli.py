@@ -86,6 +86,9 @@ def publish(arguments: argparse.Namespace) -> None:
     lake = _lake(arguments)
     shipments = bronze.scan_shipments_csv(lake.spark, arguments.shipments or lake.bronze_shipments)
     weather = bronze.scan_weather_csv(lake.spark, arguments.weather or lake.bronze_weather)
+    # Replacing silver empties it first, so a file of the wrong kind has to show before that.
+    for table in (shipments, weather):
+        table.first()
     publish_layers(lake, shipments, weather)
 
 

@@ -32,6 +32,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A header with other names or a record that doesn't fit is an error, never a row of nulls.
+_STRICT_READING = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 # Fields may hold line breaks, so a file is read by a single task. This keeps each one near 100 MB.
 _ROWS_PER_FILE = 1_000_000
 
@@ -66,7 +68,7 @@ def write_if_nonempty(rows: DataFrame, path: str, write: Callable[[DataFrame, st
 
 
 def _scan(spark: SparkSession, path: str, layout: CsvLayout, infer: bool) -> DataFrame:
-    reader = spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, **_STRICT_READING)
     if infer:
         return reader.csv(path, inferSchema=True).toDF(*layout.schema.names)
     kinds = {name: field.dataType for name, field in zip(layout.header, layout.schema)}

@@ -154,6 +154,10 @@ def test_the_command_line_runs_the_whole_chain(spark, tmp_path, lasting_lake, ca
     assert 0 < counts["gold_rows"] == 70 - counts["dropped_shipments"]
 
     cli.main(["publish"])
+    with pytest.raises(Exception, match="CSV header"):
+        cli.main(["publish", "--shipments", lasting_lake.bronze_weather])
+    assert spark.read.parquet(lasting_lake.silver).count() == counts["gold_rows"]
+
     cli.main(["reweight", "weather-only", "--weather", "1", "--route", "0"])
     assert rows_of(lasting_lake.read_gold().select("delay_risk_score").distinct()) == [(3.0,)]
     cli.main(["validate"])

@@ -43,10 +43,11 @@ def test_bronze_shipments_read_back_unchanged_and_replace_older_ones(spark, lake
     assert_same_rows(lake.read_bronze_shipments(), rows)
 
 
-def test_a_single_csv_file_is_read_with_declared_or_inferred_types(spark, tmp_path):
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_a_single_csv_file_is_read_with_declared_or_inferred_types(spark, tmp_path, encoding):
     file = tmp_path / "shipments.csv"
     record = "1234e005,2024-01-01 08:00:00,2024-01-01,TRK-100,Alder,Birch,3,20"
-    file.write_bytes(f"{bronze.SHIPMENT_LAYOUT.header_line}\r\n{record}\r\n".encode())
+    file.write_bytes(f"{bronze.SHIPMENT_LAYOUT.header_line}\r\n{record}\r\n".encode(encoding))
     declared = bronze.scan_shipments_csv(spark, str(file))
     assert rows_of(declared) == [("1234e005", at(0), day(0), "TRK-100", "Alder", "Birch", 3, 20)]
     assert bronze.scan_shipments_csv(spark, str(file), infer=True).first().shipment_id == 1234e5

@@ -140,6 +140,19 @@ def test_each_city_is_asked_once_and_failures_are_landed_too(spark, lake, tmp_pa
     assert answers["Fes"][1].startswith("7 https://weather.invalid/v1/forecast?latitude=34.0331&")
 
 
+def test_a_day_of_total_outage_can_be_fetched_again(spark, lake):
+    def unreachable(url, timeout):
+        raise ConnectionRefusedError
+
+    def fetch(transport):
+        service = WeatherService("https://weather.invalid", tasks=1, transport=transport)
+        return land_responses(lake, city_dim(spark), service, day(0))
+
+    with pytest.raises(ConnectionError, match="none of 8"):
+        fetch(unreachable)
+    assert fetch(lambda url, timeout: (200, "{}")).where("status_code = 200").count() == 8
+
+
 def test_requests_in_flight_are_bounded(spark):
     in_flight = set()
 
