@@ -38,7 +38,8 @@ def climate_zones(weather: DataFrame, zones: int = 5, seed: int = 42) -> DataFra
     random = np.random.default_rng(seed)
     starts = (_cluster_sample(points, weights, zones, random) for _ in range(_STARTS))
     _, centres = min(starts, key=lambda start: start[0])
-    return climates.withColumn("cluster_no", _nearest(axes, _refine(climates, axes, centres)))
+    driest_first = np.array(sorted(_refine(climates, axes, centres).tolist()))
+    return climates.withColumn("cluster_no", _nearest(axes, driest_first))
 
 
 def _standardised(climates: DataFrame) -> list[Column]:

@@ -119,7 +119,7 @@ def _conjugate_gradients(
     """
     diagonal, residual = F.col("diagonal"), F.col("residual")
     direction, image = F.col("direction"), F.col("image")
-    state = LoopState(system.sparkSession)
+    state = LoopState()
     unknowns = materialize(
         system.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     )

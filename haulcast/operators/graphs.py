@@ -38,7 +38,7 @@ def cheapest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         F.lit(None).cast(sources.schema["node"].dataType).alias("previous"),
         F.lit(True).alias("improved"),
     )
-    state = LoopState(edges.sparkSession)
+    state = LoopState()
     while True:
         for _ in range(_PATH_STEPS_PER_SAVE):
             best = (
@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = links.groupBy("graph", "high").agg(F.min(low)).toDF("graph", of_end, "least")
         return join_splittable(links, lowest, ["graph", of_end], "left")
 
-    state = LoopState(edges.sparkSession)
+    state = LoopState()
     links = edges.where(F.col("node") != F.col("target")).select(
         "graph", F.greatest("node", "target").alias("high"), F.least("node", "target").alias("low")
     )
@@ -102,7 +102,7 @@ def page_rank(
     moves = materialize(_with_stays(shares, nodes).fillna(0.0, ["share"]))
     value, change = F.col("value"), F.col("value") - F.col("before")
     values = nodes.select("node", F.lit(1 / (1 - damping)).alias("value"))
-    state = LoopState(edges.sparkSession)
+    state = LoopState()
     while True:
         for _ in range(_RANK_STEPS_PER_SAVE):
             values = (

@@ -37,7 +37,7 @@ from haulcast.sources.lake import Lake
 from haulcast.sources.parquet import replace_partitions, scan_parquet, write_parquet
 from haulcast.sources.tables import Tables
 from haulcast.sources.weekly_table import WeeklyTable
-from haulcast.workspace import cached, materialize
+from haulcast.workspace import ScratchFolder, cached, materialize
 
 __all__ = [
     "shipments_latest_upsert",
@@ -141,9 +141,10 @@ def weather_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if not history.weeks():
         stored = latest_per_key(tables.weather.dropna(subset=CITY_DAY), CITY_DAY, MEASURES)
         history.replace(history.read().unionByName(stored, allowMissingColumns=True))
-    fetched = materialize(readings.weather_readings(tables.responses), partition_by="run_date")
-    for run_date in readings.run_dates(tables.responses):
-        history.merge(fetched.where(F.col("run_date") == run_date), readings.latest_readings)
+    with ScratchFolder(spark, "readings") as scratch:
+        runs = scratch.store(readings.weather_readings(tables.responses), partition_by="run_date")
+        for run_date in readings.run_dates(tables.responses):
+            history.merge(runs.where(F.col("run_date") == run_date), readings.latest_readings)
     return history.read().drop("fetched_at")
 
 

@@ -15,7 +15,7 @@ from haulcast.schemas import TRIP
 from haulcast.sources.lake import Lake
 from haulcast.sources.parquet import write_parquet
 from haulcast.sources.tables import Tables
-from haulcast.workspace import materialize
+from haulcast.workspace import ScratchFolder
 
 __all__ = [
     "city_weather_clusters",
@@ -40,13 +40,14 @@ def train_and_test(
 
     The journal ``models/<name>`` notes where the model is and its ``errors`` beside a baseline's.
     """
-    training, test = predictors.split_by_time(materialize(facts.drop("landed_at")))
     path = lake.path(f"models/{name}/{uuid.uuid4().hex}")
-    DelayModel.fit(training, target).save(lake.spark, path)
     shown = (*TRIP, "origin", "delay_minutes", "delay_risk_score")
-    predicted = DelayModel.load(lake.spark, path).predict(test).select(*shown, "prediction")
-    stored = write_parquet(predicted, f"{path}/test_predictions")
-    lake.journal(f"models/{name}").append({"path": path} | errors(training, stored))
+    with ScratchFolder(lake.spark, "facts") as scratch:
+        training, test = predictors.split_by_time(scratch.store(facts.drop("landed_at")))
+        DelayModel.fit(training, target).save(lake.spark, path)
+        predicted = DelayModel.load(lake.spark, path).predict(test).select(*shown, "prediction")
+        stored = write_parquet(predicted, f"{path}/test_predictions")
+        lake.journal(f"models/{name}").append({"path": path} | errors(training, stored))
     return stored.select(*shown, F.col("prediction").alias(name))
 
 

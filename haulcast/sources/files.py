@@ -1,6 +1,8 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,11 +21,13 @@ class FileSystem:
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's visible entries; none if there is no such folder."""
-        system, location = self.locate(folder)
-        if not system.exists(location):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self.names_from_last(folder))
+
+    def names_from_last(self, folder: str) -> Iterator[str]:
+        """The same names backwards, fetched one by one so that a long folder's last is cheap."""
+        literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+        system, visible = self.locate(f"{literal_folder}/[^_.]*")
+        return (entry.getPath().getName() for entry in reversed(system.globStatus(visible)))
 
     def read_text(self, path: str) -> str:
         system, location = self.locate(path)

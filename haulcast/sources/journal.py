@@ -20,17 +20,14 @@ class Journal:
         self._files = FileSystem(spark)
         self._path = path
 
-    def names(self) -> list[str]:
-        return [name.removesuffix(".json") for name in self._files.names_in(self._path)]
-
     def get(self, name: str) -> dict[str, Any] | None:
         path = f"{self._path}/{name}.json"
         return json.loads(self._files.read_text(path)) if self._files.exists(path) else None
 
     def latest(self) -> dict[str, Any] | None:
         """The entry whose name sorts last."""
-        names = self.names()
-        return self.get(names[-1]) if names else None
+        name = next(self._files.names_from_last(self._path), None)
+        return self.get(name.removesuffix(".json")) if name else None
 
     def put(self, name: str, entry: dict[str, Any]) -> None:
         self._files.create_text(f"{self._path}/{name}.json", json.dumps(entry, default=str))

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_REQUEST = 10_000
+_ROWS_PER_REQUEST = 2_000
 _LOAD_ATTEMPTS = 3
 _ROW_KEY = "row_key"
+# Derby may grant one writer the whole table, and the others must then wait rather than fail.
+_DERBY_BULK_LOADING = {
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.logSwitchInterval": str(2**24),
+    "derby.storage.checkpointInterval": str(2**27),
+}
 
 
 @dataclass(frozen=True)
@@ -167,7 +174,8 @@ def embedded_database_url(spark: SparkSession, folder: str) -> str:
     java = spark._jvm.java
     spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+    for name, value in {**_DERBY_BULK_LOADING, "derby.stream.error.file": f"{folder}.log"}.items():
+        java.lang.System.getProperties().putIfAbsent(name, value)
     Path(folder).parent.mkdir(parents=True, exist_ok=True)
     return f"jdbc:derby:{folder};create=true"
 

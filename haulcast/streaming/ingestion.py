@@ -17,13 +17,12 @@ from haulcast.schemas import (
 )
 from haulcast.sources.batch_table import BatchTable
 from haulcast.sources.bronze import SHIPMENT_LAYOUT
-from haulcast.sources.drop_zone import DropZone
 from haulcast.sources.lake import Lake
 from haulcast.sources.tables import Tables
 from haulcast.sources.weekly_table import WeeklyTable
 from haulcast.streaming.job import StreamJob, on_days_of
 from haulcast.streaming.replay import drop_feed, replay, table_feed
-from haulcast.workspace import cached, scratch_path
+from haulcast.workspace import cached
 
 __all__ = ["stream_csv_drop_ingest", "stream_shipment_dedup", "stream_weather_latest"]
 
@@ -126,9 +125,8 @@ class ReportDeduplication(StreamJob):
 
 def stream_csv_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archived shipment file once as it appears in a drop zone; return the ledger."""
-    lines = Tables(spark, data_dir).shipment_lines
-    zone = DropZone.for_archive(lines, scratch_path(spark, "drop"), SHIPMENT_LAYOUT)
-    return replay(DropIngestion(Lake.scratch(spark)), drop_feed(lines, zone))
+    files = drop_feed(Tables(spark, data_dir).shipment_lines, SHIPMENT_LAYOUT)
+    return replay(DropIngestion(Lake.scratch(spark)), files)
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:

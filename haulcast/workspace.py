@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -45,9 +45,36 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"), partition_by)
+class ScratchFolder:
+    """A new folder in the shared one. As a context manager, it lasts until the block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._own_path = scratch_path(spark, purpose)
+
+    @property
+    def path(self) -> str:
+        return self._own_path
+
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once into this folder, and return them as stored."""
+        rows.write.parquet(self.path, partitionBy=partition_by)
+        return self._spark.read.schema(rows.schema).parquet(self.path)
+
+    def discard(self) -> None:
+        system, location = FileSystem(self._spark).locate(self._own_path)
+        system.delete(location, True)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a stored table that a lazy result may go on reading."""
+    return ScratchFolder(rows.sparkSession, "table").store(rows)
 
 
 @contextmanager
@@ -64,25 +91,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class LoopState:
     """The stored state of an iterative job, of which only the newest copy is kept."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._folder = scratch_path(spark, "loop")
-        self._files = FileSystem(spark)
-        self._saved = 0
+    def __init__(self) -> None:
+        self._newest: ScratchFolder | None = None
 
     def save(self, state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Store ``state``; return it with the aggregates ``metrics``, taken during the write."""
-        observation = Observation()
+        observation, folder = Observation(), ScratchFolder(state.sparkSession, "loop")
         named = [metric.alias(name) for name, metric in metrics.items()]
-        stored = _write_and_read(
-            state.observe(observation, *named), f"{self._folder}/{self._saved}"
-        )
-        if self._saved:
-            system, own_earlier_copy = self._files.locate(f"{self._folder}/{self._saved - 1}")
-            system.delete(own_earlier_copy, True)
-        self._saved += 1
+        stored = folder.store(state.observe(observation, *named))
+        if self._newest:
+            self._newest.discard()
+        self._newest = folder
         return stored, observation.get
-
-
-def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

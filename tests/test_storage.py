@@ -15,7 +15,7 @@ from haulcast.sources.journal import Journal
 from haulcast.sources.lake import Lake, object_store_options
 from haulcast.sources.parquet import scan_parquet, write_parquet, write_screened
 from haulcast.sources.weekly_table import WeeklyTable
-from haulcast.workspace import materialize, shared_root
+from haulcast.workspace import ScratchFolder, materialize, shared_root
 from tests.building import at, day, shipment, table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -139,12 +139,13 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, lake, stopp
 
 
 def test_a_journal_entry_cannot_be_replaced(lake):
-    journal = lake.journal("job")
+    journal = lake.journal("job [1]{a,b}*")
     assert journal.latest() is None
     journal.put("step", {"rows": 1})
     with pytest.raises(FileExistsError):
         journal.put("step", {"rows": 2})
-    assert (journal.names(), journal.latest()) == (["step"], {"rows": 1})
+    journal.put("earlier", {"rows": 3})
+    assert journal.latest() == journal.get("step") == {"rows": 1}
 
 
 def test_locations_and_credentials_come_from_the_session(spark, configure):
@@ -177,6 +178,13 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_folder_removes_itself_and_nothing_else(spark, lake):
+    kept = materialize(spark.range(3))
+    with ScratchFolder(spark, "test") as scratch:
+        assert scratch.store(kept).count() == 3
+    assert not lake.exists(scratch.path) and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder_and_warehouse():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
