@@ -3,10 +3,11 @@
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,13 @@ _LOAD_ATTEMPTS = 3
 _ROW_KEY = "row_key"
 # Derby may grant one writer the whole table, and the others must then wait rather than fail.
 _DERBY_BULK_LOADING = {
-    "derby.locks.waitTimeout": "-1",
+    "derby.locks.waitTimeout": "1800",
     "derby.storage.logBufferSize": str(2**20),
     "derby.storage.logSwitchInterval": str(2**24),
     "derby.storage.checkpointInterval": str(2**27),
 }
+# Derby can hang when several threads create and drop tables at once.
+_ONE_DERBY_LOAD_AT_A_TIME = Lock()
 
 
 @dataclass(frozen=True)
@@ -92,27 +95,30 @@ class Warehouse:
 
     @contextmanager
     def _staged(self, table: str, rows: DataFrame, **options: str) -> Iterator[tuple[str, int]]:
-        """Fill a staging table with exactly ``rows``; drop it afterwards unless it was renamed.
+        """A new table with exactly ``rows``, and their number. Unless renamed, it is dropped."""
+        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        with _ONE_DERBY_LOAD_AT_A_TIME if self._is_derby else nullcontext():
+            try:
+                yield staging, self._fill(staging, rows, options)
+            finally:
+                if self.has_table(staging):
+                    self._run_transaction(f"DROP TABLE {staging}")
+
+    def _fill(self, staging: str, rows: DataFrame, options: dict[str, str]) -> int:
+        """Write ``rows`` from many tasks, and return their number.
 
         A task whose executor is lost between committing and reporting runs again and inserts its
         rows twice. The count reveals that, and the load starts over.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        options |= {"numPartitions": str(self.connections), "batchsize": str(_ROWS_PER_REQUEST)}
-        expected = rows.count()
-        try:
-            for _ in range(_LOAD_ATTEMPTS):
-                rows.write.jdbc(self.url, staging, "overwrite", {**options, **self.properties})
-                (loaded,) = self._query_row(f"SELECT COUNT(*) AS loaded FROM {staging}")
-                if loaded == expected:
-                    break
-                log.warning("%s holds %d rows in place of %d", staging, loaded, expected)
-            else:
-                raise RuntimeError(f"Could not load exactly {expected} rows for {table}")
-            yield staging, expected
-        finally:
-            if self.has_table(staging):
-                self._run_transaction(f"DROP TABLE {staging}")
+        limits = {"numPartitions": str(self.connections), "batchsize": str(_ROWS_PER_REQUEST)}
+        properties, expected = {**limits, **options, **self.properties}, rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            rows.write.jdbc(self.url, staging, "overwrite", properties)
+            (loaded,) = self._query_row(f"SELECT COUNT(*) AS loaded FROM {staging}")
+            if loaded == expected:
+                return loaded
+            log.warning("%s holds %d rows in place of %d", staging, loaded, expected)
+        raise RuntimeError(f"Could not load exactly {expected} rows into {staging}")
 
     def _time_ranges(self, table: str, column: str) -> list[str] | None:
         """Conditions that between them select every row once, in equal spans of time."""
