@@ -13,12 +13,13 @@ from haulcast.functions.scoring import ScoreWeights
 from haulcast.operators.readings import latest_run_date
 from haulcast.operators.validation import validation_report
 from haulcast.plans.ingestion import land_responses
-from haulcast.plans.publishing import publish_layers, republish
+from haulcast.plans.publishing import publish_from_drops, publish_gold, publish_layers, republish
 from haulcast.plans.refresh import STEPS, refresh_layers
 from haulcast.schemas import CITIES, RESPONSES, ROUTES
 from haulcast.session import SETTINGS_PREFIX, build_session, setting
 from haulcast.sources import bronze
 from haulcast.sources.dimensions import city_dim, route_dim
+from haulcast.sources.drop_zone import DropZone
 from haulcast.sources.generator import generate_shipments
 from haulcast.sources.lake import Lake
 from haulcast.sources.parquet import scan_parquet
@@ -92,6 +93,14 @@ def publish(arguments: argparse.Namespace) -> None:
     publish_layers(lake, shipments, weather)
 
 
+def publish_drops(arguments: argparse.Namespace) -> None:
+    """Rebuild silver and gold from unchecked CSV files, setting their bad lines aside."""
+    lake = _lake(arguments)
+    shipments = DropZone(arguments.shipments, bronze.SHIPMENT_LAYOUT)
+    publish_from_drops(lake, shipments, DropZone(arguments.weather, bronze.WEATHER_LAYOUT))
+    lake.journal("gold").append(publish_gold(lake))
+
+
 def reweight(arguments: argparse.Namespace) -> None:
     """Rescore silver and gold with other weights, keeping the old score beside the new."""
     weights = ScoreWeights(arguments.weather, arguments.route)
@@ -138,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--shipments", help="a CSV file or folder")
     option("--weather", help="a CSV file or folder")
 
+    option = command("publish-drops", publish_drops)
+    option("shipments", help="a folder of shipment files")
+    option("weather", help="a folder of weather files")
+
     option = command("reweight", reweight)
     option("change", help="a name for this change, under which it can be resumed")
     option("--weather", type=float, required=True)

@@ -34,6 +34,7 @@ def route_truck_effects(
     """
     design = _Design(shipments, penalty)
     adjusted = (design.mean_delay + F.col("effect")).alias("adjusted_delay_mins")
+    # A first guess. The true value takes a pass, so it is looked up only when the end seems near.
     least_adjusted = abs(design.mean_delay) / 4
     for trucks, residual in _conjugate_gradients(design.truck_system(), "truck", design.coupling):
         error = residual / penalty - _NEGLIGIBLE_MINUTES
@@ -57,6 +58,7 @@ class _Design:
             .groupBy(*keys)
             .agg(F.count("*").alias("delay_count"), F.sum("delay_minutes").alias("delay_sum"))
         )
+        # The numbers are stored before anything uses them, so a repeated task cannot change them.
         self.terms = materialize(
             named.groupingSets(list(_TERM_KEYS.values()), *keys)
             .agg(*[F.sum(name).alias(name) for name in totals])

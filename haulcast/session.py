@@ -1,9 +1,11 @@
 """Starting a Spark session, and reading this library's settings from one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import RLock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS_PREFIX = "spark.haulcast."
@@ -52,6 +54,15 @@ def overriding(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
+    """Like ``map``, for a few independent actions that may share the cluster at the same time."""
+    with ThreadPoolExecutor() as pool:
+        calls = [
+            pool.submit(inheritable_thread_target(spark)(action), *own) for own in zip(*arguments)
+        ]
+        return [call.result() for call in calls]
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks are threads of this application rather than separate executors."""
     return spark.sparkContext.master.split("[")[0] == "local"

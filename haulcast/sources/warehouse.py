@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 _ROWS_PER_REQUEST = 2_000
 _LOAD_ATTEMPTS = 3
 _ROW_KEY = "row_key"
-# Derby may grant one writer the whole table, and the others must then wait rather than fail.
+# Settings for large loads, in which writers wait their turn and the log grows quickly.
 _DERBY_BULK_LOADING = {
     "derby.locks.waitTimeout": "1800",
     "derby.storage.logBufferSize": str(2**20),
@@ -113,7 +113,11 @@ class Warehouse:
         limits = {"numPartitions": str(self.connections), "batchsize": str(_ROWS_PER_REQUEST)}
         properties, expected = {**limits, **options, **self.properties}, rows.count()
         for _ in range(_LOAD_ATTEMPTS):
-            rows.write.jdbc(self.url, staging, "overwrite", properties)
+            rows.where(F.lit(False)).write.jdbc(self.url, staging, "overwrite", properties)
+            if self._is_derby:
+                # Writers that take turns are faster there, and need no lock for every row.
+                self._run_transaction(f"ALTER TABLE {staging} LOCKSIZE TABLE")
+            rows.write.jdbc(self.url, staging, "append", properties)
             (loaded,) = self._query_row(f"SELECT COUNT(*) AS loaded FROM {staging}")
             if loaded == expected:
                 return loaded

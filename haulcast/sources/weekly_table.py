@@ -34,7 +34,7 @@ class WeeklyTable:
         return [date.fromisoformat(week) for week in self._current()["folders"]]
 
     def weeks_of(self, rows: DataFrame) -> list[date]:
-        """The Mondays of the weeks that ``rows`` belong to."""
+        """The Mondays of the weeks that ``rows`` belong to, a list bounded by the calendar."""
         return [row.week for row in rows.select(self._week).distinct().collect()]
 
     def has_batch(self, batch_id: int) -> bool:

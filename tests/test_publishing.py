@@ -158,6 +158,9 @@ def test_the_command_line_runs_the_whole_chain(spark, tmp_path, lasting_lake, ca
         cli.main(["publish", "--shipments", lasting_lake.bronze_weather])
     assert spark.read.parquet(lasting_lake.silver).count() == counts["gold_rows"]
 
+    cli.main(["publish-drops", lasting_lake.bronze_shipments, lasting_lake.bronze_weather])
+    assert lasting_lake.journal("gold").latest() == {"gold_rows": counts["gold_rows"]}
+
     cli.main(["reweight", "weather-only", "--weather", "1", "--route", "0"])
     assert rows_of(lasting_lake.read_gold().select("delay_risk_score").distinct()) == [(3.0,)]
     cli.main(["validate"])

@@ -100,11 +100,12 @@ def test_rows_inserted_twice_by_a_repeated_task_are_not_published(spark, lake, m
 
     def write_with_one_repeat(writer, url, name, mode, properties):
         write(writer, url, name, mode, properties)
-        while repeats:
+        if mode in repeats:
             write(writer, url, name, repeats.pop(), properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_one_repeat)
     lake.warehouse.replace(lake.gold_table, spark.range(3))
+    assert not repeats
     assert_same_rows(lake.warehouse.read(lake.gold_table), spark.range(3))
 
 
