@@ -19,6 +19,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 def eight_byte_view(data: bytes) -> np.ndarray:
     """For each position but the last seven, the eight bytes that start there, as one number."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -27,6 +27,11 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name)
 
 
+def text_digest() -> Column:
+    """The ``digest`` by which equal texts are known: 128 bits of their SHA-256."""
+    return F.unhex(F.substring(F.sha2(utf8(), 256), 1, 32)).alias("digest")
+
+
 def with_text_fields(
     docs: DataFrame,
     fields: str,

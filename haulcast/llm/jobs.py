@@ -5,16 +5,22 @@ cheaply. The operators themselves return the texts, spans and ids.
 """
 
 import hashlib
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.llm import bpe
+from haulcast.llm import bpe, toxicity
 from haulcast.llm.corpus import BPE_FILE, WORD_PIECE_FILE, read_table, tokenizer_path
 from haulcast.llm.decontamination import find_leaks
+from haulcast.llm.language_model import fit_language_model, score_texts
+from haulcast.llm.near_duplicates import duplicate_groups
 from haulcast.llm.quality import LINE_FAULTS, clean_lines
+from haulcast.llm.repeats import remove_repeats
+from haulcast.llm.scratch import keep
 from haulcast.llm.secret_scan import find_secrets
+from haulcast.llm.shingles import Similarity
 from haulcast.llm.token_counts import count_tokens, word_pieces
 from haulcast.llm.url_filter import (
     ALLOW,
@@ -54,6 +60,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, the lines that cleaning removes, and whether it is kept."""
     return clean_lines(read_table(spark, data_dir, "documents")).select(
@@ -70,6 +91,42 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _length("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link takes 90% of two documents' three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return duplicate_groups(docs, Similarity(shingle_words=3, percent=90))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from three quarters of the labels.
+
+    ``predicted`` applies the default threshold, and ``rejected`` that of the document's language.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity_model(docs, labels)
+    scored = keep(toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score"))
+    return toxicity.apply_thresholds(scored, toxicity.calibrate_thresholds(scored, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets. The digest covers those of a known shape."""
 
@@ -118,5 +175,15 @@ def bpe_round_trip(
     )
 
 
+def sql_definition(job_name: str) -> str:
+    """A plain DuckDB statement of a job's result, for the jobs that have a file in ``sql``."""
+    return (resources.files(__package__) / "sql" / f"{job_name}.sql").read_text(encoding="utf-8")
+
+
 def _length(array: Column | str) -> Column:
     return F.size(array).cast("long")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of a row's id, as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

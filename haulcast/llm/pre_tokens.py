@@ -26,9 +26,8 @@ def character_classes() -> np.ndarray:
     everything = points.tobytes().decode("utf-32-le")
     classes = np.full(len(points), _OTHER, np.uint8)
     for label, outside in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        members = tokenizers.pre_tokenizers.Split(tokenizers.Regex(outside), "removed")
-        for _, (start, end) in members.pre_tokenize_str(everything):
-            classes[start:end] = label
+        only_members = tokenizers.decoders.Replace(tokenizers.Regex(outside), "")
+        classes[_code_points(only_members.decode([everything]))] = label
     return classes
 
 
@@ -38,7 +37,7 @@ def split_words(texts: Sequence[str], classes: np.ndarray) -> tuple[pa.Array, np
     One extra word of a single byte closes each text.
     """
     joined = "\0".join([*texts, ""])
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    points = _code_points(joined)
     text_offsets = offsets_of([len(text) + 1 for text in texts])
     kinds = classes[points]
     kinds[text_offsets[1:] - 1] = _TEXT_END
@@ -63,3 +62,7 @@ def split_words(texts: Sequence[str], classes: np.ndarray) -> tuple[pa.Array, np
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
     return words, np.searchsorted(np.flatnonzero(opens), text_offsets)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
