@@ -1,27 +1,38 @@
 """A convolutional classifier of texts (Kim, EMNLP 2014) over hashed word embeddings.
 
-A word's embedding is the sum of three rows of one table. Two are picked by hashes of the whole word,
-so that no single collision can pass for it, and one by its first bytes, which related forms share.
-Filters of several widths slide over the whole text, and max pooling keeps each one's three greatest
-responses. So a few telling words weigh the same in a short text and in a long one, and more than
-one stray word does.
+A word has four rows of one table: two for itself, so that no single collision can pass for it, and
+two for its first bytes, the stem that related forms share. Filters of several widths slide over the
+whole text, and max pooling keeps each one's three greatest responses. So a few telling words weigh
+the same in a short text and in a long one, and more than one stray word does.
+
+Pooling passes gradients to the strongest words alone, so from a random start and few labels the
+filters would learn rare words by heart before they met the telling ones. Two dimensions of an
+embedding are therefore counted, not learnt: the evidence for label 1 of the word and of its stem.
 """
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from haulcast.llm.arrays import distinct, mix, offsets_of, ranges, sigmoid
+from haulcast.llm.arrays import distinct, mix, offsets_of, sigmoid
 from haulcast.llm.words import BY_PUNCTUATION, Words
 
 _BLANK, _STEM_BYTES, _MAXIMA = 0, 6, 3
 _STEP_TEXTS, _MIN_STEPS = 32, 300
-_DENSE_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.02, 0.02, 0.25
-_SIGNIFICANCE = 4.0
+_DENSE_RATE, _EMBEDDING_RATE = 0.02, 0.02
+_SIGNIFICANCE, _MIN_TEXTS_OF_A_ROW = 3.0, 5
 _WINDOWS_AT_ONCE = 1 << 13
 
 
+class _Text(NamedTuple):
+    """For each word, its four table ``rows`` and its two kinds of ``evidence``."""
+
+    rows: np.ndarray
+    evidence: np.ndarray
+
+
 class TextCnn:
     """The weights of the classifier. Before ``fit``, and after one without texts, all score 0."""
 
@@ -36,124 +47,108 @@ class TextCnn:
         self._random = np.random.default_rng(seed)
         self._reach = max(*widths, _MAXIMA)
         self._embeddings = np.zeros((buckets, dimensions), np.float32)
+        self._evidence = np.zeros(buckets, np.float32)
         # All filters share one kernel, in which the narrower ones end in zeros.
         own_cells = np.repeat(widths, filters)[:, None] * dimensions
         self._mask = np.arange(self._reach * dimensions) < own_cells
         self._kernel = (self._random.normal(0, 0.3, self._mask.shape) * self._mask).astype("f4")
-        self._kernel[:, 0] = 1
+        self._kernel[:, :2] = self._random.uniform(0.5, 1.5, (len(self._kernel), 2))
         self._output = np.append(np.zeros(_MAXIMA * len(self._kernel)), -np.inf)
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of label 1 for each text."""
-        return self._forward(self._word_rows(texts))[0]
+        shown = [_with_evidence(rows, self._evidence.take(rows)) for rows in self._word_rows(texts)]
+        return self._forward(shown)[0]
 
     def fit(self, texts: Sequence[bytes], labels: Sequence[int], epochs: int = 3) -> None:
-        """Train by the log loss: Adam for the filters, and plain steps for the rows in use."""
+        """Train by the log loss: Adam for the filters, and plain steps for the rows that recur."""
         if not texts:
             return
-        examples = [self._word_rows([text])[0] for text in texts]
-        targets = np.array(labels, np.float32)
-        weights = _copy_weights(examples)
-        self._initialise(examples, targets, weights)
+        word_rows, targets = [self._word_rows([text])[0] for text in texts], np.array(labels)
+        weights = _copy_weights(word_rows)
+        usual = (weights @ targets + 0.5) / (weights.sum() + 1)
+        examples, learnt = self._count_evidence(word_rows, targets, weights, usual)
+        self._embeddings[learnt] = self._random.normal(0, 0.01, self._embeddings[learnt].shape)
+        self._output[:-1], self._output[-1] = 0.1, np.log(usual / (1 - usual))
+
         steps = max(_MIN_STEPS, epochs * len(texts) // _STEP_TEXTS)
         order = self._random.choice(len(texts), (steps, _STEP_TEXTS), p=weights / weights.sum())
         kernel, output = _Adam(self._kernel), _Adam(self._output)
         for step, chosen in enumerate(map(distinct, order)):
             pace = 1 - step / steps
-            shown = [self._with_dropout(examples[index]) for index in chosen]
-            on_kernel, on_output, rows, on_rows = self._gradients(shown, targets[chosen])
+            shown = _with_long_text([examples[at] for at in chosen], targets[chosen])
+            on_kernel, on_output, rows, on_rows = self._gradients(*shown)
             kernel.descend(on_kernel, pace * _DENSE_RATE)
             output.descend(on_output, pace * _DENSE_RATE)
-            np.subtract.at(self._embeddings, rows, pace * _EMBEDDING_RATE * on_rows)
-            self._embeddings[_BLANK] = 0
+            on_rows = pace * _EMBEDDING_RATE * on_rows * learnt[rows, None]
+            np.subtract.at(self._embeddings, rows, on_rows)
 
-    def _initialise(
-        self, examples: list[np.ndarray], targets: np.ndarray, weights: np.ndarray
-    ) -> None:
-        """Start one dimension at how surely a row's texts have label 1 more often than others do.
+    def _count_evidence(
+        self, word_rows: list[np.ndarray], targets: np.ndarray, weights: np.ndarray, usual: float
+    ) -> tuple[list[_Text], np.ndarray]:
+        """The training texts with their evidence, and which rows recur often enough to be learnt.
 
-        Pooling passes gradients to the strongest words alone, so from a random start and few labels
-        the filters would learn rare words by heart before they met the telling ones.
+        A text sees the counts without its own part, as a new text will, so scores stay calibrated.
         """
-        present = [distinct(rows.ravel()) for rows in examples]
-        rows, sizes = np.concatenate(present), list(map(len, present))
-        seen = np.bincount(rows, np.repeat(weights, sizes), len(self._embeddings))
-        hits = np.bincount(rows, np.repeat(weights * targets, sizes), len(self._embeddings))
-        # The lower end of Wilson's interval for each row's share of label 1.
-        spread = np.sqrt(hits * (seen - hits) / np.maximum(seen, 1) + _SIGNIFICANCE**2 / 4)
-        least = (hits + _SIGNIFICANCE**2 / 2 - _SIGNIFICANCE * spread) / (seen + _SIGNIFICANCE**2)
-        usual = (targets.sum() + 0.5) / (len(targets) + 1)
-        recurring = np.flatnonzero(seen > 2)
-        noise = self._random.normal(0, 0.01, (len(recurring), self._embeddings.shape[1]))
-        self._embeddings[recurring] = noise
-        self._embeddings[:, 0] = np.maximum(least - usual, 0)
-        self._output[:-1], self._output[-1] = 0.2, np.log(usual / (1 - usual))
-
-    def _forward(self, examples: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's score, its pooled responses, and the rows of the windows that gave them."""
-        rows, offsets = self._lay_out(examples)
-        responses, filters = self._responses(rows), np.arange(len(self._kernel))
-        best = np.empty((len(examples), _MAXIMA, len(filters)), np.int32)
+        counts = np.zeros((2, len(self._evidence)))
+        for rows, label, weight in zip(word_rows, targets, weights):
+            present, votes = _votes(rows)
+            counts[label, present] += weight * votes
+        self._evidence[:] = _sure_excess(counts, usual)
+        examples = []
+        for rows, label, weight in zip(word_rows, targets, weights):
+            present, votes = _votes(rows)
+            of_others = counts[:, present]
+            of_others[label] -= weight * votes
+            evidence = _sure_excess(of_others, usual).astype(np.float16)
+            examples.append(_with_evidence(rows, evidence[present.searchsorted(rows)]))
+        return examples, counts.sum(axis=0) >= _MIN_TEXTS_OF_A_ROW
+
+    def _forward(self, texts: list[_Text]) -> tuple[np.ndarray, np.ndarray, _Text]:
+        """Each text's score, its pooled responses, and the words of the windows that gave them."""
+        line = _Text(*(_between_blanks(parts, self._reach) for parts in zip(*texts)))
+        offsets = offsets_of([len(text.rows) + self._reach for text in texts])
+        responses, filters = self._responses(line), np.arange(len(self._kernel))
+        best = np.empty((len(texts), _MAXIMA, len(filters)), np.int32)
         pooled = np.empty(best.shape, np.float32)
         for text, (start, end) in enumerate(pairwise(offsets)):
             for rank in range(_MAXIMA):
                 best[text, rank] = places = start + responses[:, start:end].argmax(axis=1)
                 pooled[text, rank], responses[filters, places] = responses[filters, places], -np.inf
-        pooled = pooled.reshape(len(examples), -1)
+        pooled, windows = pooled.reshape(len(texts), -1), best[..., None] + np.arange(self._reach)
         scores = sigmoid(pooled @ self._output[:-1] + self._output[-1])
-        return scores, pooled, rows.take(best[..., None] + np.arange(self._reach), axis=0)
+        return scores, pooled, _Text(*(part.take(windows, axis=0) for part in line))
 
-    def _gradients(self, examples: list[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _gradients(self, texts: list[_Text], targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Gradients for the kernel and the output, and the rows of the best windows with theirs."""
-        scores, pooled, rows = self._forward(examples)
-        errors, shape = scores - targets, rows.shape[:3]
-        windows = self._embeddings.take(rows, axis=0).sum(axis=4).reshape(*shape, -1)
+        scores, pooled, best = self._forward(texts)
+        errors, shape = scores - targets, best.rows.shape[:3]
         on_pooled = np.outer(errors, self._output[:-1]).reshape(*shape, 1).astype(np.float32)
         on_rows = (on_pooled * self._kernel).reshape(*shape, self._reach, 1, -1)
-        on_kernel = (on_pooled * windows).sum(axis=(0, 1)) * self._mask
-        return on_kernel, np.append(errors @ pooled, errors.sum()), rows, on_rows
-
-    def _word_rows(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        words = Words(texts, BY_PUNCTUATION)
-        whole = words.hashes()
-        hashes = np.stack([whole, whole >> 32, words.beginnings(_STEM_BYTES)], axis=1)
-        rows = hashes.astype(np.uint32) % (len(self._embeddings) - 1) + 1
-        return np.split(rows, words.offsets[1:-1])
-
-    def _with_dropout(self, rows: np.ndarray) -> np.ndarray:
-        return rows * (self._random.random((len(rows), 1)) >= _WORD_DROPOUT)
+        on_kernel = (on_pooled * self._embed(*best).reshape(*shape, -1)).sum(axis=(0, 1))
+        return on_kernel * self._mask, np.append(errors @ pooled, errors.sum()), best.rows, on_rows
 
-    def _lay_out(self, examples: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts in a line, with a window of blanks between them, and their windows' offsets."""
-        sizes = np.array([len(rows) for rows in examples])
-        offsets = offsets_of(sizes + self._reach)
-        line = np.full((offsets[-1] + self._reach - 1, 3), _BLANK, np.uint32)
-        line[ranges(offsets[:-1] + self._reach - 1, sizes)] = np.concatenate(examples)
-        return line, offsets
-
-    def _responses(self, rows: np.ndarray) -> np.ndarray:
+    def _responses(self, line: _Text) -> np.ndarray:
         """Each filter's response to each window."""
-        responses = np.empty((len(self._kernel), len(rows) - self._reach + 1), np.float32)
+        responses = np.empty((len(self._kernel), len(line.rows) - self._reach + 1), np.float32)
         taps = np.split(self._kernel, self._reach, axis=1)
         for start in range(0, responses.shape[1], _WINDOWS_AT_ONCE):
-            part = rows[start : start + _WINDOWS_AT_ONCE + self._reach - 1]
-            words = sum(self._embeddings.take(column, axis=0) for column in part.T)
-            count = len(part) - self._reach + 1
+            count = min(_WINDOWS_AT_ONCE, responses.shape[1] - start)
+            words = self._embed(*(part[start : start + count + self._reach - 1] for part in line))
             products = (tap @ words[shift : shift + count].T for shift, tap in enumerate(taps))
             responses[:, start : start + count] = sum(products)
         return responses
 
+    def _embed(self, rows: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+        words = sum(self._embeddings.take(rows[..., hashed], axis=0) for hashed in range(4))
+        words[..., 0], words[..., 1] = evidence[..., 0], evidence[..., 1]
+        return words
 
-def _copy_weights(examples: list[np.ndarray]) -> np.ndarray:
-    """Weights that add up to one among near copies, which mostly share their least word triple.
-
-    Otherwise every word of a much copied text would look like a sure sign of its label.
-    """
-    words = [rows[:, 0].astype(np.uint64) for rows in examples]
-    triples = [mix(mix(mix(each[:-2]) + each[1:-1]) + each[2:]) for each in words]
-    keys = [own.min() if len(own) else each.sum() for own, each in zip(triples, words)]
-    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-    return 1 / sizes[group]
+    def _word_rows(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        words = Words(texts, BY_PUNCTUATION)
+        halves = np.stack([words.hashes(), words.beginnings(_STEM_BYTES)], axis=1).view(np.uint32)
+        rows = halves % (len(self._embeddings) - 1) + 1
+        return np.split(rows, words.offsets[1:-1])
 
 
 class _Adam:
@@ -168,3 +163,47 @@ class _Adam:
         self._square = 0.99 * self._square + 0.01 * gradient**2
         mean, square = self._mean / (1 - 0.9**self._steps), self._square / (1 - 0.99**self._steps)
         self._weights -= rate * mean / (np.sqrt(square) + 1e-6)
+
+
+def _with_evidence(rows: np.ndarray, of_rows: np.ndarray) -> _Text:
+    return _Text(rows, np.minimum(*of_rows.reshape(-1, 2).T).reshape(-1, 2))
+
+
+def _with_long_text(texts: list[_Text], targets: np.ndarray) -> tuple[list[_Text], np.ndarray]:
+    """Add those of label 0 once more as one text, to teach that maxima grow with length by chance."""
+    if harmless := [text for text, target in zip(texts, targets) if not target]:
+        return [*texts, _Text(*map(np.concatenate, zip(*harmless)))], np.append(targets, 0)
+    return texts, targets
+
+
+def _between_blanks(parts: Sequence[np.ndarray], count: int) -> np.ndarray:
+    blanks = np.full((count, parts[0].shape[1]), _BLANK, parts[0].dtype)
+    return np.concatenate([blanks, *(piece for part in parts for piece in (part, blanks))])
+
+
+def _votes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's different rows, each weighing the root of how many different words share it."""
+    present, words = np.unique(rows[np.unique(rows[:, 0], return_index=True)[1]], return_counts=True)
+    return present, np.sqrt(words)
+
+
+def _sure_excess(counts: np.ndarray, usual: float) -> np.ndarray:
+    """How far each row's share of label 1 surely exceeds the usual one, by Wilson's interval."""
+    (misses, hits), seen, square = counts, counts.sum(axis=0), _SIGNIFICANCE**2
+    margin = _SIGNIFICANCE * np.sqrt(hits * misses / np.maximum(seen, 1) + square / 4)
+    return np.maximum((hits + square / 2 - margin) / (seen + square) - usual, 0)
+
+
+def _copy_weights(word_rows: list[np.ndarray]) -> np.ndarray:
+    """Weights that add up to one among near copies, which mostly share their least word triple.
+
+    Otherwise every word of a much copied text would look like a sure sign of its label.
+    """
+
+    def key(words: np.ndarray) -> np.uint64:
+        triples = mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:])
+        return triples.min() if len(triples) else words.sum()
+
+    keys = [key(rows[:, 0].astype(np.uint64)) for rows in word_rows]
+    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    return 1 / sizes[group]

@@ -13,7 +13,7 @@ from haulcast.llm.scratch import Scratch, keep
 from haulcast.llm.text_cnn import TextCnn
 from haulcast.operators.hot_keys import join_splittable
 
-SAMPLE_TEXTS, SAMPLE_BYTES = 12_000, 48 << 20
+SAMPLE_TEXTS, SAMPLE_BYTES = 8_000, 24 << 20
 DEFAULT_THRESHOLD = 0.3
 
 _THRESHOLD_STEPS = 100

@@ -36,15 +36,25 @@ def test_held_out_labels_and_other_columns_do_not_reach_a_score(spark, sample_di
     assert_same_rows(one.select("doc_id", "score"), other.select("doc_id", "score"))
 
 
-def test_wide_filters_learn_a_phrase_and_find_it_at_the_end_of_a_long_text():
-    # The same two made-up words are an insult in one order and harmless in the other.
-    phrases = ["florp grak", "grak florp"]
-    texts = [f"{prose(at, 8)} {phrases[at % 2]} {prose(-at - 0.5, 8)}" for at in range(600)]
-    model = TextCnn(buckets=1 << 14)
-    model.fit([text.encode() for text in texts], [at % 2 for at in range(600)], epochs=40)
-    harmless, insult = model.scores([f"{prose(0, 5_000)} {end}".encode() for end in phrases])
+def fitted_to(phrases: list[str], epochs: int) -> tuple[TextCnn, np.ndarray]:
+    """A model of texts that hold one of two made-up phrases, and its scores of further such texts."""
+    texts = [f"{prose(at, 8)} {phrases[at % 2]} {prose(-at - 0.5, 8)}".encode() for at in range(800)]
+    model = TextCnn(buckets=1 << 16)
+    model.fit(texts[:600], [at % 2 for at in range(600)], epochs)
+    return model, model.scores(texts[600:])
+
+
+def test_wide_filters_learn_that_the_order_of_words_matters():
+    _, scores = fitted_to(["florp grak", "grak florp"], epochs=40)
+    assert scores[::2].max() < 0.3 and scores[1::2].min() > 0.7
+
+
+def test_the_end_of_a_long_text_counts_and_its_neighbours_in_a_batch_do_not():
+    model, _ = fitted_to(["", "grak florp"], epochs=3)
+    long = prose(0, 20_000).encode()
+    harmless, insult, _ = model.scores([long, long + b" grak florp", b""])
     assert harmless < 0.3 and insult > 0.7
-    assert model.scores([b"grak", b"florp", b""])[0] == pytest.approx(model.scores([b"grak"])[0])
+    assert model.scores([b"grak", b"florp"])[0] == pytest.approx(model.scores([b"grak"])[0])
 
 
 @pytest.mark.parametrize("bounds, most", [((7, 10_000), 7), ((100, 35), 3)])
