@@ -38,7 +38,7 @@ ALLOW_LIST = (
     r"[0-9+/_=-]+",
     r"sha(1|256|384|512)-.*",
     r"(?i:.*(example|placeholder|abcdefgh|01234567).*)",
-    r"([A-Z]?[a-z]{3,}+|[A-Z]{3,}+|([A-Z]?[a-z]{1,2}|[0-9]{1,8})?([+/_=-]|$))++",
+    r"([A-Za-z][a-z]{2,}+|[A-Z]{3,}+|([A-Z]?[a-z]{1,2}|[0-9]{1,8})?([+/_=-]|$))++",
 )
 REDACTION_MARK = "[REDACTED]"
 
