@@ -1,22 +1,28 @@
 """Grouping cities into climate zones by k-means.
 
 MLlib's k-means starts from a sample that depends on how the rows are partitioned, and from one
-start only. Here the start is the best of many on a small sample chosen by hashing city names, so
-reruns agree, and Spark then refines it over all cities.
+start only. Here many k-means++ starts are drawn by hashing city names, so reruns agree. Each pass
+over the cities advances all starts side by side, and the one with the least total cost wins.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from haulcast.frames import frame_of
 from haulcast.functions.draws import uniform_draw
 from haulcast.functions.numbers import finite_or_null
-from haulcast.schemas import MEASURES
+from haulcast.schemas import DOUBLE, INT, MEASURES, schema_of
 from haulcast.workspace import materialize
 
 CLIMATE = ("avg_rain_mm", "avg_wind_kmh", "avg_temp_c")
-_SAMPLE_POINTS = 1000
+
+Centres = list[list[float]]
+
 _STARTS = 32
+_CENTRES = ArrayType(ArrayType(DOUBLE))
+_START_SCHEMA = schema_of(start=INT, centres=_CENTRES, earlier=_CENTRES)
 _SETTLED_SHARE = 0.005
 # Means that differ by less than this share of their size differ only by rounding.
 _ROUNDING_NOISE = 1e-12
@@ -30,16 +36,14 @@ def climate_zones(weather: DataFrame, zones: int = 5, seed: int = 42) -> DataFra
     """
     means = [F.avg(finite_or_null(F.col(day))).alias(mean) for day, mean in zip(MEASURES, CLIMATE)]
     climates = materialize(weather.groupBy("city").agg(*means).dropna())
-    axes = _standardised(climates)
-    points, weights = _weighted_sample(climates, axes, seed)
-    if len(points) <= 1:
+    point = F.array(*_standardised(climates))
+    points = climates.select("city", point.alias("point"))
+    starts = _seed_centres(points, zones, seed)
+    if not starts:
         return climates.withColumn("cluster_no", F.lit(0))
-
-    random = np.random.default_rng(seed)
-    starts = (_cluster_sample(points, weights, zones, random) for _ in range(_STARTS))
-    _, centres = min(starts, key=lambda start: start[0])
-    driest_first = np.array(sorted(_refine(climates, axes, centres).tolist()))
-    return climates.withColumn("cluster_no", _nearest(axes, driest_first))
+    _, _, centres = min(_settle(points, starts))
+    driest_first = F.array(*map(F.lit, sorted(centres)))
+    return climates.withColumn("cluster_no", _nearest(_distances(point, driest_first)))
 
 
 def _standardised(climates: DataFrame) -> list[Column]:
@@ -52,73 +56,73 @@ def _standardised(climates: DataFrame) -> list[Column]:
     ]
 
 
-def _weighted_sample(
-    climates: DataFrame, axes: list[Column], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded number of distinct points, and the number of cities that each stands for.
+def _seed_centres(points: DataFrame, zones: int, seed: int) -> list[Centres]:
+    """Draw each start's centres one by one, with odds by the squared distance to those it has.
 
-    Points far from the mean are preferred, since a few of them can deserve a zone of their own
-    (Bachem, Lucic and Krause, KDD 2018).
+    The least of exponential waiting times with these odds as rates is such a draw.
     """
-    remoteness = len(axes) + sum(axis * axis for axis in axes)
-    drawn = (
-        climates.groupBy(F.array(*axes).alias("point"))
-        .agg(
-            F.count("*").alias("cities"),
-            F.sum(remoteness).alias("importance"),
-            F.min("city").alias("city"),
+    starts: list[Centres] = [[] for _ in range(_STARTS)]
+    odds = F.coalesce(F.array_min("distances"), F.lit(1.0))
+    for zone in range(zones):
+        chance = uniform_draw(F.struct("city", "start"), f"climate {zone}", seed)
+        drawn = (
+            _beside_starts(points, [(start, own, own) for start, own in enumerate(starts)])
+            .where(odds > 0)
+            .groupBy("start")
+            .agg(F.min_by("point", -F.log1p(-chance) / odds))
         )
-        .withColumn("ticket", uniform_draw(F.col("city"), "climate", seed) / F.col("importance"))
-        .orderBy("ticket", "city")
-        .take(_SAMPLE_POINTS + 1)
-    )
-    last_ticket = drawn.pop().ticket if len(drawn) > _SAMPLE_POINTS else np.inf
-    weights = [row.cities / min(1.0, row.importance * last_ticket) for row in drawn]
-    return np.array([row.point for row in drawn]), np.array(weights)
-
-
-def _cluster_sample(
-    points: np.ndarray, weights: np.ndarray, zones: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    while len(centres) < zones and odds.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(axis=1)
-    cost, members = odds.sum(), distances(centres).argmin(axis=1)
-    while True:
-        shares = np.eye(len(centres))[members] * weights[:, None]
-        moved = shares.T @ points / shares.sum(axis=0)[:, None]
-        gaps = distances(moved)
-        members, moved_cost = gaps.argmin(axis=1), weights @ gaps.min(axis=1)
-        if moved_cost >= cost * (1 - 1e-6) or len(set(members)) < len(centres):
-            return round(cost, 6), centres
-        cost, centres = moved_cost, moved
-
-
-def _refine(climates: DataFrame, axes: list[Column], centres: np.ndarray) -> np.ndarray:
-    """Move the centres to their zones' means until hardly any city changes zone."""
-    before = None
-    while True:
-        zone = _nearest(axes, centres)
-        changed = F.lit(True) if before is None else zone != _nearest(axes, before)
+        for start, centre in drawn.collect():
+            starts[start].append(centre)
+    return [centres for centres in starts if centres]
+
+
+def _settle(points: DataFrame, starts: list[Centres]) -> list[tuple[float, int, Centres]]:
+    """Move centres to their zones' means until hardly any city changes zone.
+
+    Returns each start's cost, number and centres. A start also ends before a zone would empty.
+    """
+    zone = _nearest(F.col("distances"))
+    changed = zone != _nearest(_distances(F.col("point"), F.col("earlier")))
+    axes = [F.col("point")[axis] for axis in range(len(CLIMATE))]
+    moving, costs, settled = [(start, own, own) for start, own in enumerate(starts)], {}, []
+    while moving:
         summaries = sorted(
-            climates.groupBy(zone)
-            .agg(F.count("*"), F.count_if(changed), F.array(*map(F.avg, axes)))
+            _beside_starts(points, moving)
+            .groupBy("start", zone)
+            .agg(
+                F.count("*"),
+                F.count_if(changed),
+                sum(map(F.var_pop, axes)),
+                F.array(*map(F.avg, axes)),
+            )
             .collect()
         )
-        _, sizes, changes, means = zip(*summaries)
-        if len(means) < len(centres) or sum(changes) <= _SETTLED_SHARE * sum(sizes):
-            return centres if before is None else before
-        before, centres = centres, np.array(means)
+        judged, moving = moving, []
+        for start, centres, earlier in judged:
+            sizes, changes, spreads, means = zip(*[row[2:] for row in summaries if row[0] == start])
+            at_rest = len(means) < len(centres) or sum(changes) <= _SETTLED_SHARE * sum(sizes)
+            if start in costs and at_rest:
+                settled.append((costs[start], start, earlier))
+            else:
+                costs[start] = round(float(np.average(spreads, weights=sizes)), 9)
+                moving.append((start, list(means), centres))
+    return settled
+
+
+def _beside_starts(points: DataFrame, starts: list[tuple[int, Centres, Centres]]) -> DataFrame:
+    """Each point once for each of the few starts, with its ``distances`` to their centres."""
+    numbered = points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))))
+    paired = numbered.join(F.broadcast(frame_of(points.sparkSession, starts, _START_SCHEMA)), "start")
+    return paired.withColumn("distances", _distances(F.col("point"), F.col("centres")))
+
+
+def _distances(point: Column, centres: Column) -> Column:
+    def squared(centre: Column) -> Column:
+        gaps = [point[axis] - centre[axis] for axis in range(len(CLIMATE))]
+        return sum(gap * gap for gap in gaps)
+
+    return F.transform(centres, squared)
 
 
-def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *[sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres.tolist()]
-    )
+def _nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

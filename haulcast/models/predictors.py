@@ -21,7 +21,7 @@ from haulcast.functions.scoring import DIFFICULTY_GRADES, SEVERITY_LEVELS, is_de
 from haulcast.functions.statistics import varies
 from haulcast.models.effects import PRIOR_ROWS
 from haulcast.operators.hot_keys import join_splittable
-from haulcast.operators.score_review import threshold_curve
+from haulcast.operators.score_review import area_under_curve
 from haulcast.operators.validation import delay_regression, with_score_and_delay
 from haulcast.schemas import ROUTE
 from haulcast.sources.files import FileSystem
@@ -29,6 +29,7 @@ from haulcast.sources.parquet import scan_parquet
 from haulcast.workspace import cached, materialize
 
 _EFFECT_KEYS = {"route_effect": ROUTE, "truck_effect": ("truck_id",)}
+_MEASURE_SCALE = 1000
 
 
 class Target(Enum):
@@ -128,10 +129,9 @@ def chance_errors(training: DataFrame, predicted: DataFrame) -> dict[str, float
         _mean_squared_error(F.col("prediction"), Target.CHANCE).alias("brier"),
         _mean_squared_error(share, Target.CHANCE).alias("baseline_brier"),
     )
-    per_mille = judged.withColumn("per_mille", F.rint(F.col("prediction") * 1000))
     return errors.first().asDict() | {
-        "auc": scalar(threshold_curve(per_mille, "per_mille"), F.max("auc")),
-        "baseline_auc": scalar(threshold_curve(judged), F.max("auc")),
+        "auc": area_under_curve(judged, "prediction"),
+        "baseline_auc": area_under_curve(judged),
     }
 
 
@@ -140,16 +140,20 @@ def _mean_squared_error(prediction: Column, target: Target) -> Column:
 
 
 def _conditions() -> dict[str, Column]:
-    """A trip's conditions, each in a small fixed number of steps."""
+    """A trip's conditions. An unknown or infinite number counts as zero."""
 
-    def stepped(name: str, step: int, highest: int) -> Column:
-        bounded = F.least(F.greatest(finite_or_null(F.col(name)), F.lit(0)), F.lit(highest))
-        return F.ceil(bounded / step) * step
+    def known(name: str) -> Column:
+        return F.coalesce(finite_or_null(F.col(name).cast("double")), F.lit(0.0))
+
+    def measure(name: str) -> Column:
+        # Nearly the value itself for real weather, yet no reading can overflow a sum of squares.
+        value = known(name)
+        return F.signum(value) * _MEASURE_SCALE * F.log1p(F.abs(value) / _MEASURE_SCALE)
 
     return {
-        "grade": stepped("route_difficulty_index", step=1, highest=10),
-        "rain": stepped("precipitation_mm", step=2, highest=40),
-        "wind": stepped("max_wind_kmh", step=5, highest=120),
+        "grade": known("route_difficulty_index"),
+        "rain": measure("precipitation_mm"),
+        "wind": measure("max_wind_kmh"),
         "severity": F.col("weather_severity_score"),
         "frost": F.coalesce(F.col("max_temp_c") <= 0, F.lit(False)),
         "hour": F.coalesce(F.hour("event_timestamp"), F.lit(-1)),
@@ -171,7 +175,7 @@ def _features() -> dict[str, Column]:
 def _fit_conditions(training: DataFrame, target: Target) -> tuple[float, dict[str, float]]:
     """The intercept and coefficients, fitted to the mean label of each combination of conditions.
 
-    That gives the same fit as the facts would, and the solver's passes don't grow with them.
+    That gives the same fit as the facts would, and a busy city-day is few rows to the solver.
     """
     features = _features()
     cells = (

@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.frames import frame_of
+from haulcast.frames import frame_of, scalar
 from haulcast.functions.numbers import round_report
 from haulcast.functions.scoring import CURRENT_WEIGHTS, is_delayed
 from haulcast.functions.statistics import delay_profile, profile_correlation
 from haulcast.functions.wall_time import week_start
-from haulcast.operators.hot_keys import running_total
+from haulcast.operators.hot_keys import running_total, sliced_running_total
 from haulcast.operators.validation import rank_features, score_profiles
 from haulcast.schemas import INT, schema_of
+from haulcast.workspace import materialize
 
 
 def compare_weights(
@@ -104,8 +105,26 @@ def threshold_curve(facts: DataFrame, score: str = "delay_risk_score") -> DataFr
     )
 
 
+def area_under_curve(facts: DataFrame, score: str = "delay_risk_score") -> float | None:
+    """The exact AUC of a score that may have as many different values as there are facts."""
+    delayed, late, on_time = is_delayed(F.col("delay_minutes")), F.col("late"), F.col("on_time")
+    counts = (
+        facts.where(F.col(score).isNotNull())
+        .groupBy(score)
+        .agg(F.count_if(delayed).alias("late"), F.count_if(~delayed).alias("on_time"))
+    )
+    slices = F.floor(F.col(score) * 1000)
+    ranked = sliced_running_total(counts, "up_to", on_time, keys=[], slices=slices, order=[score])
+    wins = F.sum(late * (F.col("up_to") - on_time / 2))
+    return scalar(ranked, F.try_divide(wins, F.sum(late).cast("double") * F.sum(on_time)))
+
+
 def search_bucket_cuts(facts: DataFrame) -> DataFrame:
-    """Rank every way to cut the scores into three buckets by the delay variance it explains."""
+    """Rank every way to cut the scores into three buckets by the delay variance it explains.
+
+    There are quadratically many, so the cuts are numbered, and their pairs made and ranked in many
+    tasks.
+    """
     everything = Window.partitionBy()
     count, n = F.col("delay_count"), F.col("n")
     mean = _total(F.col("delay_sum")) / _total(count)
@@ -117,8 +136,7 @@ def search_bucket_cuts(facts: DataFrame) -> DataFrame:
         (running_total(count, [], ["score"]) - count).alias("count"),
         (running_total(excess, [], ["score"]) - excess).alias("excess"),
     )
-    higher = Window.orderBy("score").rowsBetween(1, Window.unboundedFollowing)
-    cuts = (
+    cuts = materialize(
         score_profiles(facts)
         .withColumns(
             {
@@ -129,10 +147,16 @@ def search_bucket_cuts(facts: DataFrame) -> DataFrame:
                 ),
             }
         )
-        .withColumn("low", cut)
-        .withColumn("higher_cuts", F.collect_list("low").over(higher))
-        .where(F.col("low.count") > 0)
-        .withColumn("high", F.explode("higher_cuts"))
+        .withColumn("cut", cut)
+        .withColumn("cut_no", F.row_number().over(Window.orderBy("score")))
+        .select("n", "variation", "cut", "cut_no", F.max("cut_no").over(everything).alias("last_no"))
+    )
+    pairs = (
+        cuts.where((F.col("cut.count") > 0) & (F.col("cut_no") < F.col("last_no")))
+        .repartition(facts.sparkSession.sparkContext.defaultParallelism, "cut_no")
+        .withColumn("cut_no", F.explode(F.sequence(F.col("cut_no") + 1, "last_no")))
+        .withColumnRenamed("cut", "low")
+        .join(cuts.select("cut_no", F.col("cut").alias("high")), "cut_no")
     )
 
     low, high = F.col("low"), F.col("high")
@@ -142,15 +166,24 @@ def search_bucket_cuts(facts: DataFrame) -> DataFrame:
         "high_count": (n - high["count"], -high["excess"]),
     }
     between = sum(surplus * surplus / size for size, surplus in buckets.values())
-    best_first = Window.orderBy(
-        round_report(F.col("explained_share"), 9).desc(), "low_cut", "high_cut"
-    )
-    return cuts.select(
+    judged = pairs.select(
         low["score"].alias("low_cut"),
         high["score"].alias("high_cut"),
         *[size.alias(name) for name, (size, _) in buckets.items()],
         F.try_divide(between, "variation").alias("explained_share"),
-    ).withColumn("rank_no", F.row_number().over(best_first))
+    )
+    # Slices are thin bands of the share. Pairs that explain nothing tie, and part by their low cut.
+    loss = F.col("loss")
+    band = F.coalesce(F.floor(-1000 * F.log(-loss)), F.lit(2**31))
+    ranked = sliced_running_total(
+        judged.withColumn("loss", -F.zeroifnull(round_report(F.col("explained_share"), 9))),
+        "rank_no",
+        F.lit(1),
+        keys=[],
+        slices=F.struct(band, F.when(loss < 0, 0.0).otherwise(F.col("low_cut"))),
+        order=["loss", "low_cut", "high_cut"],
+    )
+    return ranked.select(*judged.columns, F.col("rank_no").cast("int"))
 
 
 def weekly_drift(facts: DataFrame) -> DataFrame:

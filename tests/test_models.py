@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from haulcast.models import effects, lines
 from haulcast.models.climate import CLIMATE, climate_zones
-from haulcast.models.predictors import DelayModel, Target, split_by_time
+from haulcast.models.predictors import (
+    DelayModel,
+    Target,
+    chance_errors,
+    minutes_errors,
+    split_by_time,
+)
 from haulcast.models.severity_limits import tune_severity_limits
 from haulcast.operators.facts import score_shipments
 from haulcast.plans import learning
@@ -168,6 +174,24 @@ def test_a_chance_is_given_with_nothing_or_one_outcome_to_learn_from(spark, trai
     assert 0 < DelayModel.fit(training, Target.CHANCE).predict(test).first().prediction < 1
 
 
+def test_difficulties_far_beyond_the_grades_are_taken_as_they_are(spark):
+    draws = random.Random(5)
+    grades = draws.choices([1, 2, 3, 4, 5, 20, 40], [20] * 5 + [1, 1], k=6_000)
+    sent = [
+        shipment(n % 40, route_difficulty_index=grade, delay_minutes=4 * grade + draws.randint(0, 15))
+        for n, grade in enumerate(grades)
+    ]
+    training, test = split_by_time(small_facts(spark, sent, map(weather, range(40))))
+    errors = minutes_errors(training, DelayModel.fit(training, Target.MINUTES).predict(test))
+    assert errors["rmse"] <= 1.02 * errors["baseline_rmse"]
+
+
+def test_the_reported_auc_tells_close_predictions_apart(spark):
+    facts = small_facts(spark, [shipment(delay_minutes=delay) for delay in range(30)], [weather()])
+    predicted = facts.withColumn("prediction", 0.5 + F.col("delay_minutes") * 1e-6)
+    assert chance_errors(facts, predicted)["auc"] == 1
+
+
 def test_no_single_step_improves_the_tuned_limits(spark, data_dir):
     facts = read_facts(spark, data_dir).dropna(subset="delay_minutes")
     rows = rows_of(facts.select("precipitation_mm", "max_wind_kmh", "delay_minutes"))
@@ -210,6 +234,12 @@ def test_planted_zones_are_found_however_rows_are_partitioned(spark):
     assert_same_rows(climate_zones(stored.repartition(5)), zones)
 
 
+def test_four_lone_climates_among_thousands_of_cities_are_a_zone_each(spark):
+    crowd = np.random.default_rng(2).normal(0, 1e-3, (3_000, 3))
+    zones = climate_zones(climates(spark, np.vstack([crowd, np.eye(3), -np.ones(3)])))
+    assert sorted(size for _, size in zones.groupBy("cluster_no").count().collect())[:4] == [1] * 4
+
+
 def test_cities_lie_nearest_to_their_own_zone(spark):
     zones = climate_zones(climates(spark, np.random.default_rng(1).random((5000, 3)).tolist()))
     found = zones.toPandas()
