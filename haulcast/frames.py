@@ -15,6 +15,14 @@ def scalar(rows: DataFrame, aggregate: Column) -> Any:
     return rows.agg(aggregate).first()[0]
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order or their files."""
+    nulls = [F.isnull(name) for name in rows.columns]
+    hashes = F.xxhash64(*rows.columns, *nulls)
+    count, total = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(20,0)"))).first()
+    return f"{count}:{total}"
+
+
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python rows as a DataFrame, handed over by Arrow so that no Python worker starts."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -42,6 +42,17 @@ def strict_cast(text: Column, kind: DataType) -> Column:
     return F.when(is_spelled_as(text, kind), finite_or_null(value) if kind == DOUBLE else value)
 
 
+def split_records(text: Column, count: int) -> Column:
+    """An array of a file's records, without their line ends.
+
+    A record goes on over a quoted line break only if it then has ``count`` well-formed fields.
+    Anything else ends with its line, so a quote that never closes harms no other record.
+    """
+    line_end = r"(?:\r\n?|\n|\z)"
+    record = rf"{_FIELD}(?:,{_FIELD}){{{count - 1}}}"
+    return F.regexp_extract_all(text, F.lit(rf"({record}|[^\r\n]*+){line_end}"))
+
+
 def raw_fields(line: Column, count: int) -> Column:
     """An array of a record's fields, still in their quotes.
 

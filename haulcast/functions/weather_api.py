@@ -73,18 +73,19 @@ def _parse_object(body: Column, schema: StructType) -> Column:
     """The body as a struct; null unless it is exactly one JSON object that fits the schema.
 
     ``from_json`` ignores whatever follows the first value. The body is therefore parsed as the
-    first of two list items, and the second is reached only if nothing else lies between.
+    first of two list items, and the second is reached only if nothing else lies between. It holds
+    the body's digest, which no body can hold itself.
     """
-    item = schema_of(schema, end_of_body=TEXT)
+    item, digest = schema_of(schema, end_of_body=TEXT), F.md5(body)
     parsed = F.from_json(
-        F.concat(F.lit('{"items":['), body, F.lit(',{"end_of_body":"reached"}]}')),
+        F.concat(F.lit('{"items":['), body, F.lit(',{"end_of_body":"'), digest, F.lit('"}]}')),
         schema_of(items=ArrayType(item), unreadable=TEXT),
         _STANDARD_JSON,
     )
 
     def sole_item(wrapper: Column) -> Column:
         items = wrapper["items"]
-        complete = (F.size(items) == 2) & (F.get(items, 1)["end_of_body"] == "reached")
+        complete = (F.size(items) == 2) & (F.get(items, 1)["end_of_body"] == digest)
         return F.when(wrapper["unreadable"].isNull() & complete, F.get(items, 0))
 
     return F.get(F.transform(F.array(parsed), sole_item), 0)

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcast.schemas import DATE
 from haulcast.session import setting
+from haulcast.workspace import ScratchFolder
 
 HOT_GROUP_ROWS = 10_000
-_MOST_HOT_GROUPS = 1_000
 
 
 def join_splittable(
@@ -20,12 +21,18 @@ def join_splittable(
     join keys, nor if the result is grouped by them next. Partitioning by a hash of the keys gives
     the join shuffles that neither neighbour shares, and one long sorts faster than names do. The
     keys themselves are compared by ``between``, which Spark checks without partitioning by it.
+    Only dates stay plain equalities, so that a filter on one side's days prunes the other's files.
 
     There is no broadcast hint. Spark broadcasts a side if its size is under the session's limit.
     """
     theirs = {key: f"_right_{key}" for key in keys}
     same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())
-    same_keys = [F.col(key).between(F.col(other), F.col(other)) for key, other in theirs.items()]
+    same_keys = [
+        F.col(key) == F.col(other)
+        if right.schema[key].dataType == DATE
+        else F.col(key).between(F.col(other), F.col(other))
+        for key, other in theirs.items()
+    ]
     joined = left.join(right.withColumnsRenamed(theirs), [same_hash, *same_keys], how)
     return joined.drop(*theirs.values())
 
@@ -40,17 +47,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
-def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the rows of groups too large to sort in one task.
+class HotGroups:
+    """All groups too large to sort in one task: those above ``spark.haulcast.hotGroupRows``.
 
-    Those are the groups above ``spark.haulcast.hotGroupRows``. If there are more than a thousand,
-    the largest thousand are named, so that none of the others has over a thousandth of the rows.
+    Their keys are a table in ``folder``, so there may be any number of them.
     """
-    limit = int(setting(rows.sparkSession, "hotGroupRows") or HOT_GROUP_ROWS)
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
-    hot = [row.group for row in sizes.orderBy(F.desc("count")).take(_MOST_HOT_GROUPS)]
-    return group.isin(hot) if hot else F.lit(False)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], folder: ScratchFolder) -> None:
+        limit = int(setting(rows.sparkSession, "hotGroupRows") or HOT_GROUP_ROWS)
+        self._group = F.xxhash64(*keys)
+        sizes = rows.groupBy(self._group.alias("_hot_group")).count()
+        self._hot = folder.store(sizes.where(F.col("count") > limit).drop("count"))
+        self._none = self._hot.isEmpty()
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups, and those of the hot ones."""
+        if self._none:
+            return rows, rows.where(F.lit(False))
+        listed = self._group == F.col("_hot_group")
+        return rows.join(self._hot, listed, "left_anti"), rows.join(self._hot, listed, "left_semi")
 
 
 def running_total(value: Column, keys: Sequence[str], order: Sequence[str | Column]) -> Column:

@@ -12,9 +12,11 @@ from haulcast.functions.scoring import risk_bucket
 from haulcast.functions.statistics import pearson_from_sums
 from haulcast.operators.hot_keys import running_total
 from haulcast.operators.validation import with_score_and_delay
+from haulcast.workspace import materialize
 
 _POINT = ("shipment_id", "event_timestamp", "delay_risk_score", "delay_minutes")
 _CELLS_AT_ONCE = 512
+_FIRST_REACH = 2
 
 
 def stratified_sample(facts: DataFrame, per_bucket: int = 1000, seed: int = 42) -> DataFrame:
@@ -25,37 +27,41 @@ def stratified_sample(facts: DataFrame, per_bucket: int = 1000, seed: int = 42)
     are counted, and only their ``per_bucket`` earliest times are made, from the known gaps between
     the order statistics of exponential variables.
     """
-    points = (
-        with_score_and_delay(facts)
-        .groupBy(*_POINT)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("risk_bucket", risk_bucket(F.col("delay_risk_score")))
-    )
+    judged, bucket = with_score_and_delay(facts), risk_bucket(F.col("delay_risk_score"))
+    points = judged.groupBy(*_POINT, bucket.alias("risk_bucket")).agg(F.count("*").alias("copies"))
     copies, copy_no, bucket_size = F.col("copies"), F.col("copy_no"), F.col("bucket_size")
-    three_sizes = points.groupBy("risk_bucket").agg(F.sum(copies).alias("bucket_size"))
+    three_sizes = materialize(
+        judged.groupBy(bucket.alias("risk_bucket")).agg(F.count("*").alias("bucket_size"))
+    )
+    wanted = sum(min(size, per_bucket) for _, size in three_sizes.collect())
 
     def gap_before(copy: Column) -> Column:
         chance = uniform_draw(F.struct(*_POINT, copy), "sample", seed)
         return -F.log1p(-chance) / (copies - copy + 1)
 
-    # A time tells how many facts to expect before it. Only those that could be early enough are
-    # sorted; the odds that a later one belongs to the sample are below 1e-100.
-    expected_place = -F.expm1(-gap_before(F.lit(1))) * bucket_size
+    def facts_before(waiting_time: Column) -> Column:
+        return -F.expm1(-waiting_time) * bucket_size
+
+    # A time tells how many facts to expect before it, and only those within reach are sorted. In
+    # the unlikely case that these are too few, the reach is widened.
     useful_copies = F.least(copies, F.lit(per_bucket)).cast("int")
     earliest_first = Window.partitionBy("risk_bucket").orderBy("waiting_time", *_POINT)
-    return (
-        points.join(F.broadcast(three_sizes), "risk_bucket")
-        .where(expected_place <= 2 * per_bucket + 500)
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), useful_copies)))
-        .withColumn("waiting_time", running_total(gap_before(copy_no), _POINT, [copy_no]))
-        .withColumn("place", F.row_number().over(earliest_first))
-        .where(F.col("place") <= per_bucket)
-        .select(
-            "risk_bucket",
-            *_POINT,
-            F.greatest(bucket_size / per_bucket, F.lit(1.0)).alias("sample_weight"),
+    weight = F.greatest(bucket_size / per_bucket, F.lit(1.0)).alias("sample_weight")
+    reach = _FIRST_REACH * per_bucket
+    while True:
+        sample = materialize(
+            points.join(F.broadcast(three_sizes), "risk_bucket")
+            .where(facts_before(gap_before(F.lit(1))) <= reach)
+            .withColumn("copy_no", F.explode(F.sequence(F.lit(1), useful_copies)))
+            .withColumn("waiting_time", running_total(gap_before(copy_no), _POINT, [copy_no]))
+            .where(facts_before(F.col("waiting_time")) <= reach)
+            .withColumn("place", F.row_number().over(earliest_first))
+            .where(F.col("place") <= per_bucket)
+            .select("risk_bucket", *_POINT, weight)
         )
-    )
+        if sample.count() >= wanted:
+            return sample
+        reach *= 4
 
 
 def bootstrap_weather_gain(

@@ -31,6 +31,20 @@ def shift_pieces(shipments: DataFrame, pause_hours: int = LONGEST_PAUSE_HOURS) -
     )
 
 
+def touched_shifts(
+    stored: DataFrame, pieces: DataFrame, pause_hours: int = LONGEST_PAUSE_HOURS
+) -> DataFrame:
+    """The stored shifts that lie within a pause of one of their truck's new pieces."""
+    pause = hours(pause_hours)
+    reach = pieces.select("truck_id", F.col("shift_start") - pause, F.col("shift_end") + pause)
+    near = [
+        F.col("truck_id") == F.col("truck"),
+        F.col("shift_end") >= F.col("earliest"),
+        F.col("shift_start") <= F.col("latest"),
+    ]
+    return stored.join(reach.toDF("truck", "earliest", "latest"), near, "left_semi")
+
+
 def fuse_shifts(pieces: DataFrame, pause_hours: int = LONGEST_PAUSE_HOURS) -> DataFrame:
     """Fuse each truck's pieces or shifts that overlap or are at most ``pause_hours`` apart."""
     in_order = Window.partitionBy("truck_id").orderBy("shift_start")

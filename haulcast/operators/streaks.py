@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from haulcast.functions.scoring import is_delayed
 from haulcast.functions.wall_time import MINUTE, time_slot
 from haulcast.operators.hot_keys import (
-    in_hot_group,
+    HotGroups,
     join_splittable,
     running_total,
     sliced_running_total,
 )
 from haulcast.schemas import INT, LONG, ROUTE, TEXT, WALL_TIME, schema_of
-from haulcast.workspace import cached
+from haulcast.workspace import ScratchFolder, cached
 
 ALERT_STREAK = 5
 ALERTS = schema_of(
@@ -44,9 +44,10 @@ def advance_streaks(
     landed after those that ``state`` reflects. What both results share is cached for the block.
     """
     reports = reports.dropna(subset=[*ROUTE, "delay_minutes"]).select(*ROUTE, *_REPORT_ORDER)
-    hot = in_hot_group(reports, ROUTE)
-    with cached(_continued(_streak_starts(reports, hot, length), state, length)) as streaks:
-        yield _alerts(streaks, hot), _next_state(streaks, state)
+    with ScratchFolder(reports.sparkSession, "table") as folder:
+        hot = HotGroups(reports, ROUTE, folder)
+        with cached(_continued(_streak_starts(reports, hot, length), state, length)) as streaks:
+            yield _alerts(streaks, hot), _next_state(streaks, state)
 
 
 def _continued(starts: DataFrame, state: DataFrame, length: int) -> DataFrame:
@@ -68,7 +69,7 @@ def _continued(starts: DataFrame, state: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _alerts(streaks: DataFrame, hot: Column) -> DataFrame:
+def _alerts(streaks: DataFrame, hot: HotGroups) -> DataFrame:
     raised = streaks.dropna(subset="trigger").select("*", "trigger.*")
     return _running_count(raised, "new_alerts", F.lit(True), hot, ["streak"]).select(
         *ROUTE,
@@ -92,7 +93,7 @@ def _next_state(streaks: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def _streak_starts(reports: DataFrame, hot: Column, length: int) -> DataFrame:
+def _streak_starts(reports: DataFrame, hot: HotGroups, length: int) -> DataFrame:
     """The first delayed reports of each streak, in order.
 
     Every report that isn't delayed opens a new, possibly empty, streak. Streak 0 is the one that
@@ -100,13 +101,12 @@ def _streak_starts(reports: DataFrame, hot: Column, length: int) -> DataFrame:
     """
     # Copies of a report are neighbours, and beyond ``length`` of them nothing changes.
     useful_copies = F.sequence(F.lit(1), F.least("count", F.lit(length)))
-    thinned = reports.where(hot).groupBy(*reports.columns).count()
+    ordinary, crowded = hot.split(reports)
+    thinned = crowded.groupBy(*reports.columns).count()
     thinned = thinned.withColumn("copy", F.explode(useful_copies)).select(*reports.columns)
 
     delayed = is_delayed(F.col("delay_minutes"))
-    numbered = _running_count(
-        reports.where(~hot).union(thinned), "streak", ~delayed, hot, _REPORT_ORDER
-    )
+    numbered = _running_count(ordinary.union(thinned), "streak", ~delayed, hot, _REPORT_ORDER)
     in_streak = Window.partitionBy(*ROUTE, "streak").orderBy(*_REPORT_ORDER)
     first_reports = F.sort_array(F.collect_list(F.when(delayed, F.struct(*_REPORT_ORDER))))
     return (
@@ -118,13 +118,12 @@ def _streak_starts(reports: DataFrame, hot: Column, length: int) -> DataFrame:
 
 
 def _running_count(
-    rows: DataFrame, name: str, counts: Column, hot: Column, order: Sequence[str]
+    rows: DataFrame, name: str, counts: Column, hot: HotGroups, order: Sequence[str]
 ) -> DataFrame:
     """Number each route's rows for which ``counts`` holds; hot routes are split by time."""
     one = counts.cast("int")
-    ordinary = rows.where(~hot).withColumn(name, running_total(one, ROUTE, order))
+    ordinary, crowded = hot.split(rows)
     moment = F.struct("landed_at", time_slot(F.col("event_timestamp"), MINUTE))
-    crowded = sliced_running_total(
-        rows.where(hot), name, one, keys=ROUTE, slices=moment, order=order
+    return ordinary.withColumn(name, running_total(one, ROUTE, order)).unionByName(
+        sliced_running_total(crowded, name, one, keys=ROUTE, slices=moment, order=order)
     )
-    return ordinary.unionByName(crowded)

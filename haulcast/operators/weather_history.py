@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.scoring import weather_severity
 from haulcast.functions.wall_time import MINUTE, time_slot
-from haulcast.operators.hot_keys import in_hot_group, running_total
+from haulcast.operators.hot_keys import HotGroups, running_total
 from haulcast.operators.readings import FETCH_ORDER, weather_readings
 from haulcast.schemas import CITY_DAY, MEASURES
+from haulcast.workspace import ScratchFolder
 
 
 def forecast_accuracy(readings: DataFrame) -> DataFrame:
@@ -46,9 +47,10 @@ def revision_history(responses: DataFrame) -> DataFrame:
     A city fetched so often that a day's readings shouldn't sort in one task is versioned minute
     by minute, and the minutes are then joined up.
     """
-    hot = in_hot_group(responses, ["city"])
-    ordinary = _versions(weather_readings(responses.where(~hot)), CITY_DAY)
-    by_minute = weather_readings(responses.where(hot)).withColumn(
+    cities = HotGroups(responses, ["city"], ScratchFolder(responses.sparkSession, "table"))
+    seldom_fetched, often_fetched = cities.split(responses)
+    ordinary = _versions(weather_readings(seldom_fetched), CITY_DAY)
+    by_minute = weather_readings(often_fetched).withColumn(
         "minute", time_slot(F.col("fetched_at"), MINUTE)
     )
     crowded = _join_minutes(_versions(by_minute, [*CITY_DAY, "minute"]))

@@ -1,6 +1,6 @@
 """Keeping stored tables current without rebuilding them."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,9 @@ from haulcast.schemas import (
     schema_of,
 )
 from haulcast.sources.lake import Lake
+from haulcast.sources.merged_table import MergedTable
 from haulcast.sources.parquet import replace_partitions, scan_parquet, write_parquet
 from haulcast.sources.tables import Tables
-from haulcast.sources.weekly_table import WeeklyTable
 from haulcast.workspace import ScratchFolder, cached, materialize
 
 __all__ = [
@@ -56,6 +56,9 @@ class DailySilver:
     Each load has its own folder ``load=<number>`` within the days it touches, so no earlier file is
     ever rewritten. A load's span of ``landed_at`` is noted before its files are. One that was
     stopped is therefore repeated exactly, and replaces whatever it had written.
+
+    ``landed_at`` moves in steps, so more rows may yet come with the newest value. A load that gets
+    that far stays open: it keeps a copy of those rows, and the next one takes only what is new.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -75,49 +78,63 @@ class DailySilver:
         last = self._finished.latest()
         return datetime.fromisoformat(last["until"]) if last else datetime.min
 
-    def load(self, shipments: DataFrame, weather: DataFrame, until: datetime | None = None) -> None:
-        """Add the facts of shipments that landed since the last load and before ``until``."""
-        begun = self._begun.latest()
-        if begun != self._finished.latest():
+    def load(self, shipments: DataFrame, weather: DataFrame, until: datetime | None = None) -> int:
+        """Add the facts of shipments that landed since the last load and before ``until``.
+
+        Returns a load number from which on all facts are those that this call has added.
+        """
+        begun, finished = self._begun.latest(), self._finished.latest()
+        if begun != finished:
             self._write(shipments, weather, begun)
-        if until is None:
-            newest = scalar(shipments, F.max("landed_at")) or datetime.min
-            until = newest + timedelta(microseconds=1)
-        since = self.loaded_until()
-        if since < until:
-            span = {"load": begun["load"] + 1 if begun else 0, "since": since, "until": until}
-            self._begun.put(f"{span['load']:09d}", span)
+        newest = scalar(shipments, F.max("landed_at")) or datetime.min
+        is_open = until is None or newest < until
+        since, until = self.loaded_until(), newest if is_open else until
+        if since < until or (since == until and is_open):
+            number = begun["load"] + 1 if begun else 0
+            span = {"load": number, "since": since, "until": until, "open": is_open}
+            self._begun.put(f"{number:09d}", span)
             self._write(shipments, weather, span)
+        return finished["load"] + 1 if finished else 0
 
     def _write(self, shipments: DataFrame, weather: DataFrame, span: dict) -> None:
-        landed = F.col("landed_at")
-        in_span = (landed >= wall_time(span["since"])) & (landed < wall_time(span["until"]))
-        facts = score_shipments(shipments.where(in_span), weather).select(
+        landed, since, until = F.col("landed_at"), wall_time(span["since"]), wall_time(span["until"])
+        shipments = shipments.select(*SHIPMENTS.names)
+        added = shipments.where((landed >= since) & (landed < until))
+        if span["open"]:
+            added = added.union(write_parquet(shipments.where(landed == until), self._edge(span)))
+        if (previous := self._finished.latest()) and previous.get("open"):
+            taken = scan_parquet(self._lake.spark, self._edge(previous), SHIPMENTS)
+            added = added.where(landed > since).union(added.where(landed == since).exceptAll(taken))
+        facts = score_shipments(added, weather).select(
             *DATED_FACT.names, F.lit(span["load"]).alias("load")
         )
         replace_partitions(facts.hint("rebalance", "event_date"), self.path, ["event_date", "load"])
         self._finished.put(f"{span['load']:09d}", span)
 
+    def _edge(self, span: dict) -> str:
+        """Where an open load keeps the rows that it took from its newest step."""
+        return self._lake.path(f"silver/newest_landed/{span['load']:09d}")
+
 
-def apply_revised_weather(table: WeeklyTable, shipments: DataFrame, newest: DataFrame) -> DataFrame:
+def apply_revised_weather(table: MergedTable, shipments: DataFrame, newest: DataFrame) -> DataFrame:
     """Rescore a table of facts where the ``newest`` readings grade a day anew; return the changes.
 
     Severities are compared per city and day, so only the shipments of changed days are read and
-    only their weeks rewritten. A second call finds nothing to change.
+    only those days rewritten. A second call finds nothing to change.
     """
     severity = F.col("weather_severity_score")
     with cached(as_origin_days(grade_weather(newest)).select(*ORIGIN_DAY, severity)) as graded:
-        stored = table.read(table.weeks_of(graded)).groupBy(*ORIGIN_DAY)
+        stored = table.read(table.parts_of(graded)).groupBy(*ORIGIN_DAY)
         revised = materialize(
             graded.join(stored.agg(F.max(severity).alias("old_severity")), list(ORIGIN_DAY), "left")
             .where(~severity.eqNullSafe(F.col("old_severity")))
         )
-    weeks = table.weeks_of(revised)
-    recent = shipments.where(F.col("event_date") >= F.lit(min(weeks, default=None)))
+    parts = table.parts_of(revised)
+    recent = shipments.where(F.col("event_date").isin([part.day for part in parts]))
     rescored = materialize(with_risk_score(join_splittable(recent, revised, ORIGIN_DAY)))
-    if weeks:
-        unchanged = join_splittable(table.read(weeks), revised, ORIGIN_DAY, "left_anti")
-        table.replace(unchanged.unionByName(rescored.select(*unchanged.columns)), weeks)
+    if parts:
+        unchanged = join_splittable(table.read(parts), revised, ORIGIN_DAY, "left_anti")
+        table.replace(unchanged.unionByName(rescored.select(*unchanged.columns)), parts)
 
     old_severity = F.col("old_severity")
     return rescored.select(
@@ -137,8 +154,8 @@ def weather_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The history remembers which fetch a row came from, so runs may be merged twice or out of order.
     """
     tables, path = Tables(spark, data_dir), Lake.from_session(spark).path("silver/weather_history")
-    history = WeeklyTable(spark, path, WEATHER_HISTORY, "weather_date")
-    if not history.weeks():
+    history = MergedTable(spark, path, WEATHER_HISTORY, "weather_date", keys=["city"])
+    if not history.parts():
         stored = latest_per_key(tables.weather.dropna(subset=CITY_DAY), CITY_DAY, MEASURES)
         history.replace(history.read().unionByName(stored, allowMissingColumns=True))
     with ScratchFolder(spark, "readings") as scratch:
@@ -153,7 +170,7 @@ def shipments_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 3
     lake, shipments = Lake.from_session(spark), Tables(spark, data_dir).shipments
     write_parquet(shipments.where(~is_identified()), lake.path("quarantine/unidentified_shipments"))
     path = lake.path("silver/current_shipments")
-    current = WeeklyTable(spark, path, SHIPMENTS, "event_timestamp")
+    current = MergedTable(spark, path, SHIPMENTS, "event_timestamp", keys=["shipment_id"])
     for batch in split_in_order(shipments.where(is_identified()), F.col("landed_at"), batches):
         current.merge(batch, latest_reports)
     return current.read()
@@ -165,8 +182,7 @@ def silver_incremental_load(
     """Load silver up to ``cutoff``, add what landed later, and report each day before and after."""
     tables, silver = Tables(spark, data_dir), DailySilver(Lake.from_session(spark))
     silver.load(tables.shipments, tables.weather, until=cutoff)
-    silver.load(tables.shipments, tables.weather)
-    is_added = F.col("load") > 0
+    is_added = F.col("load") >= silver.load(tables.shipments, tables.weather)
     return (
         silver.read()
         .groupBy("event_date")
@@ -182,8 +198,8 @@ def silver_incremental_load(
 def silver_rescore_revised_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore stored shipments whose weather was revised or newly fetched; return the changes."""
     tables, path = Tables(spark, data_dir), Lake.from_session(spark).path("silver/rescored_risk")
-    table = WeeklyTable(spark, path, DATED_FACT, "event_date")
-    if not table.weeks():
+    table = MergedTable(spark, path, DATED_FACT, "event_date", keys=["origin"])
+    if not table.parts():
         graded = join_origin_weather(tables.shipments, city_day_severity(tables.weather))
         table.replace(with_risk_score(graded))
     newest = readings.latest_readings(readings.weather_readings(tables.responses))

@@ -30,9 +30,15 @@ _OVERRIDE_LOCK = RLock()
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with suitable defaults. Jobs give the same results in any other session."""
+    """A session with suitable defaults. Jobs give the same results in any other session.
+
+    Its JVM is put on UTC, because JDBC passes timestamps through the JVM's zone.
+    """
     builder = SparkSession.builder.appName("haulcast").config(map={**_DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("UTC"))
+    return spark
 
 
 def setting(spark: SparkSession, name: str, default: str | None = None) -> str | None:

@@ -1,66 +1,66 @@
 """Folders into which senders deliver CSV files that nobody has checked yet."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.schemas import TEXT, schema_of
+from haulcast.functions.csv_text import split_records
 from haulcast.sources.bronze import CsvLayout
-from haulcast.sources.files import FileSystem
 
-_CRLF = "\r\n"
-_RECORD_SEPARATOR = "\x1e"
+# What an archived line cannot hold as it is. The escape mark itself comes first.
+_ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"))
 
 
 @dataclass(frozen=True)
 class DropZone:
-    """A folder of CSV files in one layout.
+    """A folder of CSV files in one layout, each with a header as its first line.
 
-    Files are read line by line, so large ones are split among tasks and a broken quote cannot
-    swallow the lines after it. Any usual line end is accepted unless ``line_end`` names one.
-    With ``in_parts``, each file is a folder ``file_name=<name>`` that holds its pieces.
+    A quoted field may hold line breaks, so one task takes a whole file, and senders should keep
+    their files to some hundred megabytes.
     """
 
     path: str
     layout: CsvLayout
-    line_end: str | None = None
-    in_parts: bool = False
 
-    @classmethod
-    def for_archive(cls, lines: DataFrame, path: str, layout: CsvLayout) -> "DropZone":
-        """A zone that can take the archived ``lines`` again, whatever line breaks they hold."""
-        plain = lines.where(F.col("line_text").contains(_CRLF)).isEmpty()
-        return cls(path, layout, _CRLF if plain else _RECORD_SEPARATOR + _CRLF, in_parts=True)
+    def records(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
+        """``file_name`` and ``line_text`` of all but empty lines and each file's first line."""
+        reader = spark.readStream if streaming else spark.read
+        files = reader.text(self.path, wholetext=True, recursiveFileLookup=True)
+        records = F.posexplode(split_records(F.col("value"), len(self.layout.schema)))
+        name = F.col("_metadata.file_path").alias("file_name")
+        numbered = files.select(name, records.alias("earlier", "line_text"))
+        return numbered.where((F.col("earlier") > 0) & (F.col("line_text") != "")).drop("earlier")
+
+
+class ArchiveZone(DropZone):
+    """A zone for processing a past delivery again, from its archived lines.
+
+    Each line is stored with its number and its file's name, so no line has to be moved to its file,
+    and neither a name nor a line break within a line can upset the folder.
+    """
 
-    def lines(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
-        """``file_name`` and ``line_text`` of every line that is not empty, headers included."""
+    def redeliver(self, lines: DataFrame) -> None:
+        """Add ``file_name``, ``line_no`` and ``line_text`` rows to the zone."""
+        texts = [_replaced(F.col(name), _ESCAPES) for name in ("file_name", "line_text")]
+        lines.select(F.concat_ws("\t", "line_no", *texts)).write.mode("append").text(self.path)
+
+    def records(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         reader = spark.readStream if streaming else spark.read
-        if self.in_parts and FileSystem(spark).names_in(self.path):
-            reader = reader.schema(schema_of(value=TEXT, file_name=TEXT))
-            name = F.coalesce("file_name", F.lit(""))
-        else:
-            reader = reader.option("recursiveFileLookup", "true")
-            name = F.col("_metadata.file_path")
+        undone = [(escape, character) for character, escape in reversed(_ESCAPES)]
+        line, fields = F.col("value"), F.split("value", "\t")
         return (
-            reader.text(self.path, lineSep=self.line_end)
-            .select(name.alias("file_name"), F.col("value").alias("line_text"))
-            .where(F.col("line_text") != "")
+            reader.text(self.path)
+            .where(~line.startswith("1\t") & ~line.endswith("\t"))
+            .select(
+                _replaced(fields[1], undone).alias("file_name"),
+                _replaced(fields[2], undone).alias("line_text"),
+            )
         )
 
-    def redeliver(self, lines: DataFrame) -> None:
-        """Turn archived lines back into files, so that a past delivery can be processed again."""
-        headers = lines.select(
-            "file_name",
-            F.lit(1).alias("line_no"),
-            F.lit(self.layout.header_line).alias("line_text"),
-        ).distinct()
-        (
-            headers.unionByName(lines.where(F.col("line_no") > 1).select(*headers.columns))
-            .hint("rebalance", "file_name")
-            .sortWithinPartitions("file_name", "line_no")
-            .drop("line_no")
-            .write.mode("append")
-            .partitionBy("file_name")
-            .text(self.path, lineSep=self.line_end)
-        )
+
+def _replaced(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -49,6 +49,17 @@ class FileSystem:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"Another job has created {path}")
 
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder that the caller has made in this run, with all that is in it."""
+        system, location = self.locate(own_folder)
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+    def remove_at_exit(self, own_folder: str) -> None:
+        """Have such a folder removed when the application's JVM ends."""
+        system, location = self.locate(own_folder)
+        system.deleteOnExit(location)
+
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's own objects for a path's file system and for the path."""
         location = self._path_class(path)

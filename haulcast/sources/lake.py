@@ -88,7 +88,8 @@ class Lake:
     @property
     def warehouse(self) -> Warehouse:
         """The database at ``spark.haulcast.warehouse.url``, or else an embedded one."""
-        login = {name: setting(self.spark, f"warehouse.{name}") for name in ("user", "password")}
+        names = ("driver", "user", "password")
+        login = {name: setting(self.spark, f"warehouse.{name}") for name in names}
         return Warehouse(
             self.spark,
             setting(self.spark, "warehouse.url") or self._embedded_url(),

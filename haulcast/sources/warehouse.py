@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -118,22 +119,27 @@ class Warehouse:
                 # Writers that take turns are faster there, and need no lock for every row.
                 self._run_transaction(f"ALTER TABLE {staging} LOCKSIZE TABLE")
             rows.write.jdbc(self.url, staging, "append", properties)
-            (loaded,) = self._query_row(f"SELECT COUNT(*) AS loaded FROM {staging}")
+            [(loaded,)] = self._query(f"SELECT COUNT(*) AS loaded FROM {staging}")
             if loaded == expected:
                 return loaded
             log.warning("%s holds %d rows in place of %d", staging, loaded, expected)
         raise RuntimeError(f"Could not load exactly {expected} rows into {staging}")
 
     def _time_ranges(self, table: str, column: str) -> list[str] | None:
-        """Conditions that between them select every row once, in equal spans of time."""
+        """Conditions that between them select every row once, in ranges with about as many each.
+
+        The cuts come from the rows' counts by day, so a stray time far from the rest moves none.
+        """
+        if self.connections == 1:
+            return None
         name = _quoted([column])
-        first, last = self._query_row(
-            f"SELECT MIN({name}) AS earliest, MAX({name}) AS latest FROM {table}"
+        days = self._query(
+            f"SELECT MIN({name}) AS earliest, MAX({name}) AS latest, COUNT(*) AS day_rows"
+            f" FROM {table} WHERE {name} IS NOT NULL GROUP BY CAST({name} AS DATE)"
         )
-        if first == last or self.connections == 1:
+        moments = sorted(set(_even_cuts(sorted(days), self.connections)))
+        if not moments:
             return None
-        span = (last - first) / self.connections
-        moments = (first + span * step for step in range(1, self.connections))
         cuts = [f"{{ts '{moment.isoformat(' ', 'seconds')}'}}" for moment in moments]
         return [
             f"{name} IS NULL OR {name} < {cuts[0]}",
@@ -141,8 +147,8 @@ class Warehouse:
             f"{name} >= {cuts[-1]}",
         ]
 
-    def _query_row(self, query: str) -> Row:
-        return self.read(f"({query}) answer").first()
+    def _query(self, query: str) -> list[Row]:
+        return self.read(f"({query}) answer").collect()
 
     def _rename(self, table: str, new_name: str) -> str:
         if self._is_derby:
@@ -162,6 +168,11 @@ class Warehouse:
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
+        if driver := self.properties.get("driver"):
+            # Java's driver manager doesn't see a jar that Spark has added, unless Spark registers it.
+            self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(
+                driver
+            )
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         connection.setAutoCommit(False)
         try:
@@ -179,17 +190,28 @@ def embedded_database_url(spark: SparkSession, folder: str) -> str:
     """A Derby database in a local folder, which only tasks inside this process can reach.
 
     Derby passes timestamps through the JVM's zone, and so confuses the two hours around a change of
-    the clocks. The JVM is therefore put on UTC, while the session keeps the zone that it had.
+    the clocks. ``build_session`` puts the JVM on UTC, and in a zone with such changes this warns.
     """
     java = spark._jvm.java
-    spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
+    if java.util.TimeZone.getDefault().observesDaylightTime():
+        log.warning("The JVM isn't on UTC: the embedded database may shift times by an hour")
     for name, value in {**_DERBY_BULK_LOADING, "derby.stream.error.file": f"{folder}.log"}.items():
         java.lang.System.getProperties().putIfAbsent(name, value)
     Path(folder).parent.mkdir(parents=True, exist_ok=True)
     return f"jdbc:derby:{folder};create=true"
 
 
+def _even_cuts(days: Sequence[Row], ranges: int) -> Iterator[datetime]:
+    """The times that divide the rows evenly, if each day's lie evenly from its first to its last."""
+    step = sum(day_rows for _, _, day_rows in days) / ranges
+    before, cut = 0, 1
+    for earliest, latest, day_rows in days:
+        while cut < ranges and cut * step <= before + day_rows:
+            yield earliest + (latest - earliest) * ((cut * step - before) / day_rows)
+            cut += 1
+        before += day_rows
+
+
 def _quoted(columns: Sequence[str]) -> str:
     return ", ".join(f'"{column}"' for column in columns)
 

@@ -47,6 +47,7 @@ class WeatherService:
     requests_per_task: int = 4
     timeout_seconds: float = 30.0
     time_zone: str = DEFAULT_TIME_ZONE
+    chunk_requests: int = 2_000
     transport: Transport | None = None
 
     @classmethod
@@ -61,6 +62,7 @@ class WeatherService:
             int(setting(spark, "weather.requestsPerTask") or cls.requests_per_task),
             float(setting(spark, "weather.timeoutSeconds") or cls.timeout_seconds),
             setting(spark, "weather.timeZone", cls.time_zone),
+            int(setting(spark, "weather.chunkRequests") or cls.chunk_requests),
         )
 
     def today(self) -> date:
@@ -74,10 +76,13 @@ def weather_requests(cities: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> D
     return cities.select("city_id", "city", path.alias("request_path"))
 
 
-def fetch_weather(cities: DataFrame, service: WeatherService, run_date: date) -> DataFrame:
+def fetch_weather(
+    cities: DataFrame, service: WeatherService, run_date: date, attempt: str = ""
+) -> DataFrame:
     """One raw response per city, with a null status where no answer came.
 
-    Every action on the result asks the service again, so store it before using it.
+    Every action on the result asks the service again, so store it before using it. Each of a day's
+    fetches needs an ``attempt`` name of its own, from which the response ids are made.
     """
     get = service.transport or http_transport()
     timeout, threads, zone = service.timeout_seconds, service.requests_per_task, service.time_zone
@@ -99,7 +104,7 @@ def fetch_weather(cities: DataFrame, service: WeatherService, run_date: date) ->
                 yield batch.join(answers.astype({"status_code": "Int32"}))
 
     requests = weather_requests(cities, zone).select(
-        F.xxhash64(F.lit(run_date), "city_id").alias("response_id"),
+        F.xxhash64(F.lit(run_date), F.lit(attempt), "city_id").alias("response_id"),
         F.lit(run_date).alias("run_date"),
         "city",
         F.concat(F.lit(service.base_url.rstrip("/")), "request_path").alias("url"),

@@ -15,12 +15,12 @@ from haulcast.schemas import (
     WEATHER_HISTORY,
     schema_of,
 )
-from haulcast.sources.batch_table import BatchTable
+from haulcast.sources.batch_table import BatchTable, DailyBatchTable
 from haulcast.sources.bronze import SHIPMENT_LAYOUT
 from haulcast.sources.lake import Lake
+from haulcast.sources.merged_table import MergedTable
 from haulcast.sources.tables import Tables
-from haulcast.sources.weekly_table import WeeklyTable
-from haulcast.streaming.job import StreamJob, on_days_of
+from haulcast.streaming.job import StreamJob, days_of
 from haulcast.streaming.replay import drop_feed, replay, table_feed
 from haulcast.workspace import cached
 
@@ -56,8 +56,7 @@ class DropIngestion(StreamJob):
         rejected = csv_records.is_rejected()
         with cached(batch) as parsed:
             accepted = self.bronze.write(parsed.where(~rejected), batch_id)
-            faulty = csv_records.rejected_lines_of_files(parsed, SHIPMENT_LAYOUT)
-            quarantined = self.quarantine.write(faulty, batch_id)
+            quarantined = self.quarantine.write(parsed.where(rejected), batch_id)
         files = (
             accepted.unionByName(quarantined, allowMissingColumns=True)
             .groupBy("file_name")
@@ -83,7 +82,8 @@ class LatestWeather(StreamJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         graded = schema_of(WEATHER_HISTORY, weather_severity_score=INT)
-        self.weather = WeeklyTable(self.spark, self.path("weather"), graded, "weather_date")
+        path = self.path("weather")
+        self.weather = MergedTable(self.spark, path, graded, "weather_date", keys=["city"])
         unusable = schema_of(RESPONSES, outcome=TEXT)
         self.quarantine = BatchTable(self.spark, self.path("quarantine"), unusable)
 
@@ -108,16 +108,16 @@ class ReportDeduplication(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self.reports = BatchTable(self.spark, self.path("reports"), BRONZE_SHIPMENTS)
+        self.reports = DailyBatchTable(self.spark, self.path("reports"), BRONZE_SHIPMENTS)
 
     def transform(self, shipments: DataFrame) -> DataFrame:
         return shipments.select(*BRONZE_SHIPMENTS.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.reports.read(before=batch_id).where(on_days_of(batch))
+        seen = self.reports.read(days_of(batch), range(batch_id))
         same_report = [batch[name].eqNullSafe(seen[name]) for name in BRONZE_SHIPMENTS.names]
         fresh = batch.distinct().join(seen, same_report, "left_anti")
-        self.reports.write(fresh.sortWithinPartitions("event_date"), batch_id)
+        self.reports.write(fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.reports.read()

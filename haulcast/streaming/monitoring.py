@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.frames import scalar
 from haulcast.functions.wall_time import hours, week_start, whole_seconds
 from haulcast.operators import shifts, streaks
 from haulcast.operators.facts import with_risk_labels
 from haulcast.operators.hot_keys import latest_per_key
-from haulcast.schemas import DATE, INT, LONG, TEXT, WALL_TIME, schema_of
-from haulcast.sources.batch_table import BatchTable
+from haulcast.schemas import DATE, INT, LONG, ROUTE, TEXT, WALL_TIME, schema_of
+from haulcast.sources.batch_table import BatchTable, KeyedState
 from haulcast.sources.lake import Lake
+from haulcast.sources.merged_table import MergedTable
 from haulcast.sources.tables import Tables
-from haulcast.sources.weekly_table import WeeklyTable
 from haulcast.streaming.job import StreamJob
 from haulcast.streaming.replay import replay, table_feed
 from haulcast.streaming.scoring import score_batch
@@ -37,7 +36,8 @@ class BucketWindows(StreamJob):
         super().__init__(lake)
         self.weather = weather
         schema = schema_of(self._KEYS, **dict.fromkeys(self._TOTALS, LONG))
-        self.report = WeeklyTable(self.spark, self.path("report"), schema, "window_start")
+        week = week_start(F.col("window_start"))
+        self.report = MergedTable(self.spark, self.path("report"), schema, week)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         totals = (
@@ -74,7 +74,8 @@ class LateArrivals(StreamJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         schema = schema_of(event_date=DATE, days_late=INT, shipment_rows=LONG, max_lag_seconds=LONG)
-        self.counts = WeeklyTable(self.spark, self.path("counts"), schema, "event_date")
+        week = week_start(F.col("event_date"))
+        self.counts = MergedTable(self.spark, self.path("counts"), schema, week)
 
     def transform(self, shipments: DataFrame) -> DataFrame:
         landed = F.col("landed_at")
@@ -111,10 +112,11 @@ class RouteAlerts(StreamJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         self.alerts = BatchTable(self.spark, self.path("alerts"), streaks.ALERTS)
-        self.states = BatchTable(self.spark, self.path("route_states"), streaks.ROUTE_STATE)
+        stored = BatchTable(self.spark, self.path("route_states"), streaks.ROUTE_STATE)
+        self.states = KeyedState(stored, ROUTE)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.states.read_batch(batch_id - 1)
+        before = self.states.read(batch_id, wanted=batch)
         with streaks.advance_streaks(batch, before) as (alerts, after):
             self.alerts.write(alerts, batch_id)
             self.states.write(after, batch_id)
@@ -130,17 +132,29 @@ class TruckShifts(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self.shifts = WeeklyTable(self.spark, self.path("shifts"), shifts.SHIFTS, "shift_end")
+        path, week = self.path("shifts"), week_start(F.col("shift_end"))
+        self.shifts = MergedTable(self.spark, path, shifts.SHIFTS, week, keys=["truck_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Shifts that ended more than a pause before the batch's first departure cannot change.
-        reach = F.min("event_timestamp") - hours(shifts.LONGEST_PAUSE_HOURS)
-        first_week = scalar(batch, week_start(reach))
-        if first_week is None or self.shifts.has_batch(batch_id):
+        """Sort only the shifts that a report touches, and rewrite only the parts that hold them."""
+        if self.shifts.has_batch(batch_id):
             return
-        open_weeks = [week for week in self.shifts.weeks() if week >= first_week]
-        pieces = self.shifts.read(open_weeks).unionByName(shifts.shift_pieces(batch))
-        self.shifts.replace(shifts.fuse_shifts(pieces), open_weeks, batch_id)
+        with (
+            cached(shifts.shift_pieces(batch)) as pieces,
+            cached(shifts.touched_shifts(self._within_reach(pieces), pieces)) as touched,
+            cached(shifts.fuse_shifts(touched.unionByName(pieces))) as fused,
+        ):
+            if parts := self.shifts.parts_of(touched.unionByName(fused)):
+                others = self.shifts.read(parts).join(touched, ["truck_id", "shift_end"], "left_anti")
+                self.shifts.replace(others.unionByName(fused), parts, batch_id)
+
+    def _within_reach(self, pieces: DataFrame) -> DataFrame:
+        """The stored shifts of the pieces' buckets, but for the weeks that ended too early."""
+        earliest_end = F.col("shift_start") - hours(shifts.LONGEST_PAUSE_HOURS)
+        reached = self.shifts.parts_of(pieces.withColumn("shift_end", earliest_end))
+        first = {bucket: week for week, bucket in sorted(reached, reverse=True)}
+        own_buckets = [part for part in self.shifts.parts() if part.bucket in first]
+        return self.shifts.read({part for part in own_buckets if part.day >= first[part.bucket]})
 
     def result(self) -> DataFrame:
         return self.shifts.read()

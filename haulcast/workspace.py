@@ -57,13 +57,18 @@ class ScratchFolder:
         return self._own_path
 
     def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Compute ``rows`` once into this folder, and return them as stored."""
-        rows.write.parquet(self.path, partitionBy=partition_by)
+        """Compute ``rows`` once into this folder, and return them as stored.
+
+        Unless it is discarded earlier, the folder goes when the application ends.
+        """
+        try:
+            rows.write.parquet(self.path, partitionBy=partition_by)
+        finally:
+            FileSystem(self._spark).remove_at_exit(self._own_path)
         return self._spark.read.schema(rows.schema).parquet(self.path)
 
     def discard(self) -> None:
-        system, location = FileSystem(self._spark).locate(self._own_path)
-        system.delete(location, True)
+        FileSystem(self._spark).remove(self._own_path)
 
     def __enter__(self) -> Self:
         return self

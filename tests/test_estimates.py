@@ -9,11 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulcast.operators import resampling, truck_sketches
-from haulcast.operators.facts import with_risk_labels
-from haulcast.operators.validation import regression_band, with_score_and_delay
-from haulcast.plans import ingestion
+from haulcast.operators.facts import build_fact, with_risk_labels
+from haulcast.operators.validation import regression_band, validation_report, with_score_and_delay
 from haulcast.plans.scoring import read_facts
-from haulcast.plans.validation import synthetic_score_check
 from haulcast.schemas import FACT, ROUTE, ROUTES
 from haulcast.sources.dimensions import route_dim
 from haulcast.sources.generator import generate_shipments
@@ -132,15 +130,23 @@ def test_generated_shipments_depend_on_the_seed_alone(spark):
         generate_shipments(table(spark, ROUTES, []), AS_OF)
 
 
-def test_load_test_shipments_cover_the_catalog(spark, awkward_dir, empty_dir):
-    tables, made = Tables(spark, awkward_dir), ingestion.generate_shipments(spark, awkward_dir)
-    assert made.count() == tables.shipments.count()
-    assert set(rows_of(made.select(*ROUTE))) == set(rows_of(tables.routes.select(*ROUTE)))
-    assert ingestion.generate_shipments(spark, empty_dir).isEmpty()
+def test_generated_shipments_cover_the_catalog(spark, awkward_dir):
+    routes = Tables(spark, awkward_dir).routes
+    made = generate_shipments(routes, AS_OF, 2_000)
+    assert set(rows_of(made.select(*ROUTE))) == set(rows_of(routes.select(*ROUTE)))
 
 
-def test_synthetic_delays_follow_the_route_and_not_the_weather(spark, larger_dir, empty_dir):
-    report = {row[:2]: row[2] for row in rows_of(synthetic_score_check(spark, larger_dir))}
+def test_synthetic_delays_follow_the_route_and_not_the_weather(spark, larger_dir):
+    tables = Tables(spark, larger_dir)
+    made = generate_shipments(tables.routes, datetime(2024, 3, 10), 35_000)
+    report = {row[:2]: row[2] for row in rows_of(validation_report(build_fact(made, tables.weather)))}
     assert report["route_difficulty_index", "correlation"] == pytest.approx(0.5, abs=0.06)
     assert report["weather_severity_score", "correlation"] == pytest.approx(0, abs=0.05)
-    assert ("all", "record_count", 0) in rows_of(synthetic_score_check(spark, empty_dir))
+
+
+def test_a_sample_whose_first_candidates_are_too_few_is_widened(spark, sample_dir, monkeypatch):
+    facts = read_facts(spark, sample_dir)
+    usual = resampling.stratified_sample(facts, per_bucket=50)
+    monkeypatch.setattr(resampling, "_FIRST_REACH", 0.2)
+    assert usual.count() == 150
+    assert_same_rows(resampling.stratified_sample(facts, per_bucket=50), usual)

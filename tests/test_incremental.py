@@ -9,8 +9,8 @@ from haulcast.plans import incremental
 from haulcast.plans.incremental import DATED_FACT, DailySilver
 from haulcast.schemas import SHIPMENTS, WEATHER, WEATHER_HISTORY
 from haulcast.sources.journal import Journal
+from haulcast.sources.merged_table import MergedTable
 from haulcast.sources.tables import Tables
-from haulcast.sources.weekly_table import WeeklyTable
 from tests.building import at, body, day, response, shipment, table, weather, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -40,10 +40,33 @@ def test_a_load_stopped_after_writing_is_not_doubled(spark, lake, stopped_at):
     assert_same_rows(project_fact(DailySilver(lake).read()), build_fact(sent, stored))
 
 
+def test_rows_that_land_later_within_the_newest_step_are_loaded_once(spark, tmp_path, lasting_lake):
+    sent, stored = [shipment(0), shipment(1)], [weather(0), weather(1)]
+
+    def report():
+        data_dir = write_tables(tmp_path, shipments=sent, weather_daily=stored)
+        loaded = incremental.silver_incremental_load(spark, data_dir, cutoff=at(1))
+        return [row[1:4] for row in sorted(rows_of(loaded))]
+
+    assert report() == [(1, 1, False), (0, 1, True)]
+    sent.append(shipment(1))
+    assert report() == [(1, 1, False), (1, 2, True)]
+    sent += [shipment(0, landed_at=at(1, 12)), shipment(0, landed_at=at(2))]
+    assert report() == [(1, 3, True), (2, 2, False)]
+    assert report() == [(3, 3, False), (2, 2, False)]
+
+
+def test_a_cutoff_beyond_all_rows_does_not_shut_out_later_ones(spark, lake):
+    sent, stored = [shipment(0), shipment(1)], table(spark, WEATHER, map(weather, range(2)))
+    for count in (1, 2):
+        DailySilver(lake).load(table(spark, SHIPMENTS, sent[:count]), stored, until=at(50))
+    assert DailySilver(lake).read().count() == 2
+
+
 def test_reports_may_be_merged_in_any_order_and_twice(spark, lake, awkward_dir):
     reports = Tables(spark, awkward_dir).shipments.where(is_identified())
     is_long = F.coalesce(F.col("delay_minutes") > 20, F.lit(False))
-    current = WeeklyTable(spark, lake.silver, SHIPMENTS, "event_timestamp")
+    current = MergedTable(spark, lake.silver, SHIPMENTS, "event_timestamp")
     for condition in (is_long, ~is_long, is_long):
         current.merge(reports.where(condition), latest_reports)
     assert_same_rows(current.read(), latest_reports(reports))
@@ -59,7 +82,7 @@ def test_unidentified_reports_are_set_aside(spark, tmp_path, lasting_lake):
 
 def test_weather_runs_may_be_merged_newest_first(spark, lake, awkward_dir):
     responses = Tables(spark, awkward_dir).responses
-    history = WeeklyTable(spark, lake.silver, WEATHER_HISTORY, "weather_date")
+    history = MergedTable(spark, lake.silver, WEATHER_HISTORY, "weather_date")
     for run_date in reversed(readings.run_dates(responses)):
         fetched = readings.weather_readings(readings.responses_of_run(responses, run_date))
         history.merge(fetched, readings.latest_readings)
@@ -81,7 +104,7 @@ def test_revised_weather_is_applied_once(spark, tmp_path, lasting_lake):
         [("update", 2.6, 3.4), ("update", 2.6, 3.4), ("insert", None, 3.0)],
     )
     assert rows_of(incremental.silver_rescore_revised_weather(spark, data_dir)) == []
-    stored = WeeklyTable(spark, lasting_lake.path("silver/rescored_risk"), DATED_FACT, "event_date")
+    stored = MergedTable(spark, lasting_lake.path("silver/rescored_risk"), DATED_FACT, "event_date")
     assert_same_rows(
         stored.read().select("event_date", "weather_severity_score"),
         [(day(-9), 1), (day(0), 1), (day(1), 5), (day(1), 5), (day(2), 3)],

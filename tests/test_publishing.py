@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulcast import cli
+from haulcast.catalog import jobs
 from haulcast.functions.scoring import CURRENT_WEIGHTS, EARLIER_WEIGHTS
+from haulcast.operators.truck_sketches import rolling_truck_counts
 from haulcast.plans import ingestion, publishing, quality, refresh
 from haulcast.plans.steps import run_steps
 from haulcast.schemas import FACT, RESPONSES, SHIPMENTS, WEATHER
@@ -15,10 +17,14 @@ from haulcast.sources import bronze
 from haulcast.sources.drop_zone import DropZone
 from haulcast.sources.tables import Tables
 from haulcast.sources.warehouse import Warehouse
-from tests.building import body, day, response, shipment, table, weather, write_tables
+from tests.building import body, csv_lines, day, response, shipment, table, weather, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 
+def record(shipment_id: str, origin: str = "Alder", destination: str = "Birch") -> str:
+    return f"{shipment_id},2024-01-01 08:00:00,2024-01-01,TRK-100,{origin},{destination},3,20"
+
+
 @pytest.fixture
 def two_runs(spark, lake):
     """Three days of bronze shipments, and runs that bring weather for one and for two of them."""
@@ -75,7 +81,23 @@ def test_a_second_daily_refresh_changes_nothing(spark, awkward_dir, lasting_lake
     weather_before = rows_of(lasting_lake.read_bronze_weather())
     assert_same_rows(refresh.daily_refresh(spark, awkward_dir), first)
     assert_same_rows(lasting_lake.read_bronze_weather(), weather_before)
-    assert lasting_lake.journal("first_bronze").get("shipments")["rejected_shipment_lines"] > 0
+    assert lasting_lake.journal("bronze/shipment/1").get("land")["rejected_lines"] > 0
+
+
+def test_a_kept_lake_follows_new_files_and_responses(spark, tmp_path, lasting_lake):
+    def gold_ids():
+        write_tables(tmp_path, shipment_csv=csv_lines(files), weather_responses=answers)
+        return sorted(row.shipment_id for row in refresh.daily_refresh(spark, str(tmp_path)).collect())
+
+    files = {"a.csv": ["header", record("s1"), record("s2", origin="Cedar")]}
+    answers = [response(1, body([0]))]
+    assert gold_ids() == ["s1"]
+    answers.append(response(2, body([0]), city="Cedar"))
+    assert gold_ids() == ["s1", "s2"]
+    files["b.csv"] = ["header", record("s3")]
+    assert gold_ids() == ["s1", "s2", "s3"]
+    del files["b.csv"]
+    assert gold_ids() == ["s1", "s2"]
 
 
 def test_republishing_survives_the_loss_of_silver_in_mid_write(spark, lake, stopped_at):
@@ -105,11 +127,11 @@ def test_building_silver_records_its_row_counts(spark, tmp_path, lasting_lake):
 
 def test_dropped_files_are_checked_line_by_line(spark, lake, tmp_path):
     header = bronze.SHIPMENT_LAYOUT.header_line
-    record = "00001234,2024-01-01 08:00:00,2024-01-01,TRK-100,Alder,Birch,3,20"
+    good = record("00001234")
     # The line with the unclosed quote is corrupted on purpose.
     files = {
-        "shipments/a.csv": f'\N{BYTE ORDER MARK}{header}\r\n"open\r\n{record}\r\n\r\n{header}\r\n',
-        "shipments/late/b.csv": f"{header}\n{record}",
+        "shipments/a.csv": f'\N{BYTE ORDER MARK}{header}\r\n"open\r\n{good}\r\n\r\n{header}\r\n',
+        "shipments/late/b.csv": f"{header}\n{good}",
         "weather/a.csv": f"{bronze.WEATHER_LAYOUT.header_line}\nAlder,2024-01-01,6,,\n",
     }
     for name, text in files.items():
@@ -127,6 +149,73 @@ def test_dropped_files_are_checked_line_by_line(spark, lake, tmp_path):
     assert (counts["accepted_shipment_lines"], counts["rejected_shipment_lines"]) == (2, 2)
 
 
+def test_dropped_records_may_span_lines_and_the_first_line_is_never_one(spark, tmp_path):
+    records = [record("a", destination='"one\r\n\n""two"""'), '"open', record("b"), record('"c"')]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["SHIPMENT_ID,ANYTHING", *records]).encode())
+    (tmp_path / "b.csv").write_text(record("first"))
+    found = DropZone(str(tmp_path), bronze.SHIPMENT_LAYOUT).records(spark)
+    assert [row.line_text for row in found.collect()] == records
+
+
+def test_a_drop_zone_accepts_all_of_bronze(spark, lake, larger_dir):
+    tables = Tables(spark, larger_dir)
+    bronze.write_shipments_csv(tables.shipments, lake.bronze_shipments)
+    bronze.write_weather_csv(tables.weather, lake.bronze_weather)
+    publishing.publish_from_drops(
+        lake,
+        DropZone(lake.bronze_shipments, bronze.SHIPMENT_LAYOUT),
+        DropZone(lake.bronze_weather, bronze.WEATHER_LAYOUT),
+    )
+    counts = lake.journal("silver").latest()
+    assert counts["accepted_shipment_lines"] == tables.shipments.count()
+    assert counts["rejected_shipment_lines"] == 0
+
+
+def test_archived_files_may_have_any_name(spark, tmp_path):
+    names = ["x" * 300, "a.csv._COPYING_", "_hidden/%0A\t\n.csv", ""]
+    data_dir = write_tables(
+        tmp_path,
+        shipment_csv=csv_lines({name: ["header", record("a")] for name in names}),
+        weather_csv=csv_lines({names[0]: ["header", "Alder,2024-01-01,6,,"]}),
+    )
+    assert publishing.silver_fact_from_csv(spark, data_dir).count() == len(names)
+    ledger = jobs()["stream_csv_drop_ingest"](spark, data_dir)
+    assert_same_rows(ledger.select("file_name", "accepted_rows"), [(name, 1) for name in names])
+
+
+def test_unreadable_weather_is_quarantined_as_it_came(spark, tmp_path, lasting_lake):
+    # The cut-off body and line are corrupted on purpose.
+    data_dir = write_tables(
+        tmp_path,
+        weather_responses=[response(1, body([0])), response(2, '{"daily":')],
+        weather_csv=csv_lines({"a.csv": ["header", "Alder,2024-01-01,6,,", "Alder,2024-"]}),
+    )
+    ingestion.weather_responses_flatten(spark, data_dir)
+    ingestion.weather_csv_read(spark, data_dir)
+    bodies, lines = (
+        spark.read.parquet(lasting_lake.path(f"screened/weather_{name}/verdict=quarantined"))
+        for name in ("responses", "lines")
+    )
+    assert rows_of(bodies.select("body", "outcome")) == [('{"daily":', "invalid_json")]
+    assert rows_of(lines.select("line_text", "reject_reason")) == [("Alder,2024-", "bad_shape")]
+
+
+@pytest.mark.parametrize(
+    ("name", "folder", "from_stored"),
+    [
+        ("delay_summary_cube", "gold/delay_summary", lambda stored: stored),
+        ("weather_revision_history", "silver/weather_versions", lambda stored: stored),
+        ("approx_active_trucks", "gold/truck_sketches", rolling_truck_counts),
+    ],
+)
+def test_a_job_leaves_its_table_in_the_lake(
+    spark, awkward_dir, lasting_lake, name, folder, from_stored
+):
+    result = rows_of(jobs()[name](spark, awkward_dir))
+    assert result
+    assert_same_rows(from_stored(spark.read.parquet(lasting_lake.path(folder))), result)
+
+
 def test_rejected_lines_are_quarantined_as_they_came(spark, awkward_dir, lasting_lake):
     rejected = ingestion.shipment_csv_read(spark, awkward_dir).dropna(subset="reject_reason")
     lines = Tables(spark, awkward_dir).shipment_lines

@@ -1,16 +1,23 @@
 """Plans that must hold on a cluster: hot keys are split, scans are narrow, Python stays out."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.catalog import jobs, sql_definitions
+from haulcast.operators.facts import score_shipments
 from haulcast.operators.hot_keys import (
-    in_hot_group,
+    HotGroups,
     join_splittable,
     running_total,
     sliced_running_total,
 )
+from haulcast.operators.score_review import search_bucket_cuts
+from haulcast.schemas import SHIPMENTS, WEATHER
+from haulcast.workspace import ScratchFolder, materialize
+from tests.building import day, shipment, table, weather
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -44,9 +51,32 @@ def test_a_hot_key_is_split_between_aggregations_on_the_same_key(skewed, configu
     assert_same_rows(splittable, plain)
 
 
-def test_only_large_groups_are_hot(skewed, configure):
-    configure({"spark.haulcast.hotGroupRows": "100"})
-    assert_same_rows(skewed.where(in_hot_group(skewed, ["key"])), skewed.where("key = 0"))
+@pytest.mark.parametrize("hot_keys", [0, 1, 1_001])
+def test_all_large_groups_and_no_others_are_hot(spark, configure, hot_keys):
+    configure({"spark.haulcast.hotGroupRows": "2"})
+    rows = spark.range(2_000).union(spark.range(2_000)).union(spark.range(hot_keys))
+    with ScratchFolder(spark, "table") as folder:
+        ordinary, crowded = HotGroups(rows, ["id"], folder).split(rows)
+        assert_same_rows(crowded, rows.where(F.col("id") < hot_keys))
+        assert_same_rows(ordinary, rows.where(F.col("id") >= hot_keys))
+
+
+def test_a_filter_on_the_weathers_days_prunes_the_shipments_folders(spark):
+    with ScratchFolder(spark, "table") as folder:
+        sent = folder.store(table(spark, SHIPMENTS, map(shipment, range(3))), "event_date")
+        stored = materialize(table(spark, WEATHER, map(weather, range(3))))
+        plan = executed_plan(score_shipments(sent, stored.where(F.col("weather_date") == day(1))))
+    assert re.search(rf"PartitionFilters: \[[^]]*= {day(1)}", plan)
+
+
+def test_pairs_of_cuts_never_meet_in_one_task(spark):
+    facts = spark.range(300).select(
+        (F.col("id") / 10).alias("delay_risk_score"), F.col("id").cast("int").alias("delay_minutes")
+    )
+    ranked = search_bucket_cuts(facts)
+    assert sorted(row.rank_no for row in ranked.collect()) == list(range(1, 299 * 298 // 2 + 1))
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", executed_plan(ranked))
+    assert gathered and all("HashAggregate(keys=[_slice" in below for below in gathered)
 
 
 def test_a_sliced_running_total_equals_a_plain_one(skewed):

@@ -1,6 +1,8 @@
 """Round trips and failure handling of the files, tables and warehouse behind the layers."""
 
 import random
+import subprocess
+import sys
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 
 from haulcast.operators.shipment_quality import latest_reports
 from haulcast.schemas import BRONZE_SHIPMENTS, SHIPMENTS, TRIP
+from haulcast.session import build_session
 from haulcast.sources import bronze
 from haulcast.sources.journal import Journal
 from haulcast.sources.lake import Lake, object_store_options
+from haulcast.sources.merged_table import KEPT_VERSIONS, MergedTable
 from haulcast.sources.parquet import scan_parquet, write_parquet, write_screened
-from haulcast.sources.weekly_table import WeeklyTable
 from haulcast.workspace import ScratchFolder, materialize, shared_root
 from tests.building import at, day, shipment, table
 from tests.comparing import assert_same_rows, rows_of
@@ -79,14 +82,33 @@ def test_warehouse_keeps_values_and_takes_the_new_schema(spark, lake):
     assert gold.where(F.col("origin") == "").count() == 1
 
 
-def test_the_zone_of_the_machine_shifts_no_timestamp_in_gold(spark, lake):
+def test_the_zone_of_the_machine_shifts_no_timestamp_in_gold(spark, lake, configure):
     zones = spark._jvm.java.util.TimeZone
     zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    assert lake.warehouse and zones.getDefault().getID() == "Europe/Paris"
+    assert build_session() is spark
     night = [shipment(event_timestamp=datetime(2024, 10, 27, hour, 30)) for hour in range(4)]
     lake.warehouse.replace(lake.gold_table, table(spark, SHIPMENTS, night))
     assert_same_rows(lake.read_gold(), table(spark, SHIPMENTS, night))
 
 
+def test_a_stray_timestamp_leaves_the_ranges_of_gold_balanced(spark, lake):
+    rows = [shipment(event_timestamp=at(n % 20, n / 40)) for n in range(800)]
+    stray = shipment(event_timestamp=datetime(1970, 1, 1))
+    lake.warehouse.replace(lake.gold_table, table(spark, SHIPMENTS, [*rows, stray]))
+    sizes = [size for _, size in lake.read_gold().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 801 and max(sizes) < 120
+
+
+def test_the_driver_class_is_used_for_reading_and_for_transactions(spark, lake, configure):
+    configure({"spark.haulcast.warehouse.driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert lake.warehouse.has_table(lake.gold_table) is False
+    configure({"spark.haulcast.warehouse.driver": "made.up.Driver"})
+    for use in (lake.warehouse.has_table, lake.warehouse.read):
+        with pytest.raises(Exception, match="made.up.Driver"):
+            use(lake.gold_table)
+
+
 def test_a_failed_load_leaves_the_published_table(spark, lake):
     lake.warehouse.replace(lake.gold_table, spark.range(3))
     failing = spark.range(100).withColumn("ratio", 1 / (F.col("id") - 99))
@@ -117,19 +139,21 @@ def test_upsert_replaces_exactly_the_rows_with_equal_keys(spark, lake):
     assert_same_rows(lake.read_gold(), table(spark, SHIPMENTS, kept + changes))
 
 
-def test_a_merge_rewrites_only_the_weeks_it_touches(spark, lake):
-    stored = WeeklyTable(spark, lake.silver, SHIPMENTS, "event_timestamp")
-    stored.merge(table(spark, SHIPMENTS, [shipment(0), shipment(7)]), latest_reports)
-    first_week = stored.read([day(0)]).inputFiles()
-    corrected = shipment(7, delay_minutes=1, landed_at=at(9))
-    stored.merge(table(spark, SHIPMENTS, [corrected]), latest_reports)
-    assert stored.read([day(0)]).inputFiles() == first_week
-    assert [path.rpartition("=")[2] for path in stored.superseded()] == [str(day(7))]
-    assert_same_rows(stored.read(), table(spark, SHIPMENTS, [shipment(0), corrected]))
+def test_merges_rewrite_only_their_day_and_bucket_and_old_copies_expire(spark, lake):
+    stored = MergedTable(spark, lake.silver, SHIPMENTS, "event_timestamp", keys=["shipment_id"])
+    others = [shipment(offset, shipment_id=str(n)) for offset in (0, 1) for n in range(10)]
+    stored.merge(table(spark, SHIPMENTS, others), latest_reports)
+    first_files = set(stored.read().inputFiles())
+    for delay in range(6):
+        corrected = shipment(1, delay_minutes=delay, landed_at=at(9 + delay))
+        stored.merge(table(spark, SHIPMENTS, [corrected]), latest_reports)
+    assert len(first_files) == 4 and len(first_files & set(stored.read().inputFiles())) == 3
+    assert [str(day(1)) in path for path in stored.superseded()] == [True] * (KEPT_VERSIONS - 1)
+    assert_same_rows(stored.read(), table(spark, SHIPMENTS, [*others, corrected]))
 
 
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, lake, stopped_at):
-    stored = WeeklyTable(spark, lake.silver, SHIPMENTS, "event_timestamp")
+    stored = MergedTable(spark, lake.silver, SHIPMENTS, "event_timestamp")
     first, second = (table(spark, SHIPMENTS, [shipment(offset)]) for offset in (0, 1))
     stored.merge(first, latest_reports)
     with stopped_at(Journal, "put"):
@@ -186,6 +210,21 @@ def test_a_scratch_folder_removes_itself_and_nothing_else(spark, lake):
     assert not lake.exists(scratch.path) and kept.count() == 3
 
 
+def test_a_finished_application_leaves_no_intermediate_table(tmp_path):
+    program = f"""
+from pyspark.sql import functions as F
+from haulcast.session import build_session
+from haulcast.workspace import LoopState, materialize
+
+spark = build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+LoopState().save(materialize(spark.range(3)), rows=F.count("*"))
+spark.stop()
+"""
+    # The JVM holds the captured output open until it has ended.
+    subprocess.run([sys.executable, "-c", program], check=True, capture_output=True, timeout=300)
+    assert [list(application.iterdir()) for application in tmp_path.glob("haulcast-*")] == [[]]
+
+
 def test_a_cluster_must_name_its_shared_folder_and_warehouse():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

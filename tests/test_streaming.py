@@ -5,12 +5,13 @@ from pyspark.errors import StreamingQueryException
 
 from haulcast.catalog import jobs, sql_definitions
 from haulcast.schemas import RESPONSES, SHIPMENTS, WEATHER
+from haulcast.sources import batch_table
 from haulcast.streaming.ingestion import LatestWeather, ReportDeduplication
 from haulcast.streaming.job import StreamJob
 from haulcast.streaming.monitoring import RouteAlerts, TruckShifts
 from haulcast.streaming.replay import parquet_feed, replay
 from haulcast.streaming.scoring import ForecastJoin, GoldUpsert, ShipmentScoring
-from tests.building import at, body, response, shipment, table, weather
+from tests.building import at, body, day, response, shipment, table, weather
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -74,6 +75,34 @@ def test_a_late_report_fuses_shifts_of_two_weeks(lake):
     assert fused == [("TRK-100", at(6, 16), at(7, 8), 3, 60)]
 
 
+def test_a_late_report_rewrites_only_its_trucks_part_of_its_week(spark, lake):
+    fleet = [shipment(7 * week, truck_id=f"TRK-{n}") for week in range(5) for n in range(10)]
+    job = TruckShifts(lake)
+    job.write_batch(table(spark, SHIPMENTS, fleet), 0)
+    before = set(job.result().inputFiles())
+    job.write_batch(table(spark, SHIPMENTS, [shipment(truck_id="TRK-1")]), 1)
+    assert len(before) == 10 and len(before - set(job.result().inputFiles())) == 1
+    assert_same_rows(job.result().groupBy("shipment_rows").count(), [(1, 49), (2, 1)])
+
+
+def test_route_state_is_written_only_where_it_changes_and_expires(spark, lake, monkeypatch):
+    monkeypatch.setattr(batch_table, "SNAPSHOT_BATCHES", 3)
+    job = RouteAlerts(lake)
+    batches = [[shipment(destination="Quiet")] * 4, *[[shipment(n)] for n in range(1, 5)]]
+    for batch_id, rows in enumerate([*batches, [shipment(9, destination="Quiet")]]):
+        job.write_batch(table(spark, SHIPMENTS, rows), batch_id)
+    states = spark.read.parquet(job.path("route_states"))
+    assert_same_rows(states.groupBy("batch").count(), [(3, 2), (4, 1), (5, 1)])
+    assert rows_of(job.result().select("destination", "delay_sum")) == [("Quiet", 100)]
+
+
+def test_looking_up_a_day_opens_no_file_of_another(spark, lake):
+    job = ReportDeduplication(lake)
+    for offset in range(5):
+        job.write_batch(job.transform(table(spark, SHIPMENTS, [shipment(offset)])), offset)
+    assert len(job.reports.read([day(2)]).inputFiles()) == 1
+
+
 def test_an_older_or_broken_response_overrules_nothing(spark, lake):
     newer, older = response(1, body([30]), run=1), response(2, body([0]))
     # The cut-off body is made up for the test.

@@ -11,6 +11,7 @@ import uuid
 import pytest
 
 from haulcast.operators import readings
+from haulcast.plans import ingestion
 from haulcast.plans.ingestion import BrokenResponseError, ingest_weather, land_responses
 from haulcast.schemas import CITIES, RESPONSES
 from haulcast.sources.dimensions import city_dim
@@ -41,6 +42,7 @@ OUTCOMES = {
         GOOD + GOOD,
         f"{GOOD},{GOOD}",
         GOOD + "]}",
+        GOOD + ',{"end_of_body":"reached"}]} junk',
         GOOD.replace('"', "'"),
         GOOD.replace("1.5", "NaN"),
         GOOD.replace("1.5", "01.5"),
@@ -131,8 +133,7 @@ def test_each_city_is_asked_once_and_failures_are_landed_too(spark, lake, tmp_pa
         return (429, "busy") if "latitude=35.7594" in url else (200, f"{timeout} {url}")
 
     service = WeatherService("https://weather.invalid/", 2, timeout_seconds=7, transport=transport)
-    for _ in range(2):
-        landed = land_responses(lake, city_dim(spark), service, day(0)).collect()
+    landed = land_responses(lake, city_dim(spark), service, day(0)).collect()
     answers = {row.city: (row.status_code, row.body) for row in landed}
     assert len(list(tmp_path.iterdir())) == len({row.response_id for row in landed}) == 8
     assert answers["Rabat"] == (None, None)
@@ -140,6 +141,35 @@ def test_each_city_is_asked_once_and_failures_are_landed_too(spark, lake, tmp_pa
     assert answers["Fes"][1].startswith("7 https://weather.invalid/v1/forecast?latitude=34.0331&")
 
 
+def test_a_second_fetch_asks_only_for_cities_without_a_good_answer(spark, lake):
+    good = GOOD
+
+    def fetch(transport):
+        service = WeatherService("https://weather.invalid", tasks=1, transport=transport)
+        return land_responses(lake, city_dim(spark), service, day(0)).collect()
+
+    first = fetch(lambda url, timeout: (429, "busy") if "latitude=35.7594" in url else (200, good))
+    second = fetch(lambda url, timeout: (200, good))
+    assert [(row.city, row.status_code) for row in set(second) - set(first)] == [("Tangier", 200)]
+    assert len({row.response_id for row in second}) == 9
+    assert sorted(fetch(lambda url, timeout: (500, "unasked"))) == sorted(second)
+
+
+def test_a_stopped_fetch_keeps_the_chunks_that_it_has_landed(spark, lake, tmp_path, stopped_at):
+    good = GOOD
+
+    def transport(url, timeout):
+        (tmp_path / uuid.uuid4().hex).touch()
+        return 200, good
+
+    service = WeatherService("https://weather.invalid", 1, chunk_requests=3, transport=transport)
+    with stopped_at(ingestion, "fetch_weather", skip=2):
+        land_responses(lake, city_dim(spark), service, day(0))
+    assert 0 < len(list(tmp_path.iterdir())) < 8
+    assert land_responses(lake, city_dim(spark), service, day(0)).count() == 8
+    assert len(list(tmp_path.iterdir())) == 8
+
+
 def test_a_day_of_total_outage_can_be_fetched_again(spark, lake):
     def unreachable(url, timeout):
         raise ConnectionRefusedError
