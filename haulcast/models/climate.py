@@ -112,7 +112,8 @@ def _settle(points: DataFrame, starts: list[Centres]) -> list[tuple[float, int,
 def _beside_starts(points: DataFrame, starts: list[tuple[int, Centres, Centres]]) -> DataFrame:
     """Each point once for each of the few starts, with its ``distances`` to their centres."""
     numbered = points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))))
-    paired = numbered.join(F.broadcast(frame_of(points.sparkSession, starts, _START_SCHEMA)), "start")
+    centres = frame_of(points.sparkSession, starts, _START_SCHEMA)
+    paired = numbered.join(F.broadcast(centres), "start")
     return paired.withColumn("distances", _distances(F.col("point"), F.col("centres")))
 
 

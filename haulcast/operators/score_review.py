@@ -149,7 +149,8 @@ def search_bucket_cuts(facts: DataFrame) -> DataFrame:
         )
         .withColumn("cut", cut)
         .withColumn("cut_no", F.row_number().over(Window.orderBy("score")))
-        .select("n", "variation", "cut", "cut_no", F.max("cut_no").over(everything).alias("last_no"))
+        .withColumn("last_no", F.max("cut_no").over(everything))
+        .select("n", "variation", "cut", "cut_no", "last_no")
     )
     pairs = (
         cuts.where((F.col("cut.count") > 0) & (F.col("cut_no") < F.col("last_no")))

@@ -97,8 +97,8 @@ class DailySilver:
         return finished["load"] + 1 if finished else 0
 
     def _write(self, shipments: DataFrame, weather: DataFrame, span: dict) -> None:
-        landed, since, until = F.col("landed_at"), wall_time(span["since"]), wall_time(span["until"])
-        shipments = shipments.select(*SHIPMENTS.names)
+        since, until = wall_time(span["since"]), wall_time(span["until"])
+        shipments, landed = shipments.select(*SHIPMENTS.names), F.col("landed_at")
         added = shipments.where((landed >= since) & (landed < until))
         if span["open"]:
             added = added.union(write_parquet(shipments.where(landed == until), self._edge(span)))

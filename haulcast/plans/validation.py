@@ -1,9 +1,6 @@
 """How well the risk score tracks recorded delay, and whether another design would do better."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulcast.operators import correlations, resampling, score_review, validation
 from haulcast.plans.scoring import read_facts

@@ -169,7 +169,7 @@ class Warehouse:
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         if driver := self.properties.get("driver"):
-            # Java's driver manager doesn't see a jar that Spark has added, unless Spark registers it.
+            # Java's driver manager sees a jar that Spark has added only if Spark registers it.
             self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(
                 driver
             )
@@ -202,7 +202,7 @@ def embedded_database_url(spark: SparkSession, folder: str) -> str:
 
 
 def _even_cuts(days: Sequence[Row], ranges: int) -> Iterator[datetime]:
-    """The times that divide the rows evenly, if each day's lie evenly from its first to its last."""
+    """The times that divide the rows evenly, if they lie evenly within each day."""
     step = sum(day_rows for _, _, day_rows in days) / ranges
     before, cut = 0, 1
     for earliest, latest, day_rows in days:

@@ -145,7 +145,8 @@ class TruckShifts(StreamJob):
             cached(shifts.fuse_shifts(touched.unionByName(pieces))) as fused,
         ):
             if parts := self.shifts.parts_of(touched.unionByName(fused)):
-                others = self.shifts.read(parts).join(touched, ["truck_id", "shift_end"], "left_anti")
+                stored = self.shifts.read(parts)
+                others = stored.join(touched, ["truck_id", "shift_end"], "left_anti")
                 self.shifts.replace(others.unionByName(fused), parts, batch_id)
 
     def _within_reach(self, pieces: DataFrame) -> DataFrame:

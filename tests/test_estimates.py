@@ -139,7 +139,8 @@ def test_generated_shipments_cover_the_catalog(spark, awkward_dir):
 def test_synthetic_delays_follow_the_route_and_not_the_weather(spark, larger_dir):
     tables = Tables(spark, larger_dir)
     made = generate_shipments(tables.routes, datetime(2024, 3, 10), 35_000)
-    report = {row[:2]: row[2] for row in rows_of(validation_report(build_fact(made, tables.weather)))}
+    facts = build_fact(made, tables.weather)
+    report = {row[:2]: row[2] for row in rows_of(validation_report(facts))}
     assert report["route_difficulty_index", "correlation"] == pytest.approx(0.5, abs=0.06)
     assert report["weather_severity_score", "correlation"] == pytest.approx(0, abs=0.05)
 

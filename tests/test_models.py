@@ -178,7 +178,7 @@ def test_difficulties_far_beyond_the_grades_are_taken_as_they_are(spark):
     draws = random.Random(5)
     grades = draws.choices([1, 2, 3, 4, 5, 20, 40], [20] * 5 + [1, 1], k=6_000)
     sent = [
-        shipment(n % 40, route_difficulty_index=grade, delay_minutes=4 * grade + draws.randint(0, 15))
+        shipment(n % 40, route_difficulty_index=grade, delay_minutes=4 * grade + n % 17)
         for n, grade in enumerate(grades)
     ]
     training, test = split_by_time(small_facts(spark, sent, map(weather, range(40))))

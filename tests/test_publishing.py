@@ -86,8 +86,8 @@ def test_a_second_daily_refresh_changes_nothing(spark, awkward_dir, lasting_lake
 
 def test_a_kept_lake_follows_new_files_and_responses(spark, tmp_path, lasting_lake):
     def gold_ids():
-        write_tables(tmp_path, shipment_csv=csv_lines(files), weather_responses=answers)
-        return sorted(row.shipment_id for row in refresh.daily_refresh(spark, str(tmp_path)).collect())
+        data_dir = write_tables(tmp_path, shipment_csv=csv_lines(files), weather_responses=answers)
+        return sorted(row.shipment_id for row in refresh.daily_refresh(spark, data_dir).collect())
 
     files = {"a.csv": ["header", record("s1"), record("s2", origin="Cedar")]}
     answers = [response(1, body([0]))]
