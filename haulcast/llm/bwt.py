@@ -3,7 +3,7 @@
 Each shard's suffixes are sorted once, alone. Merging finds the interleave: which shard's next row
 takes each place in the joint order (Holt and McMillan, Bioinformatics 2014). It starts out right to
 one symbol and is refined until it is right to the wanted length. Here each refinement doubles that
-length and skips the blocks that are settled. Rows that still share a block share that long a prefix.
+length and skips the blocks that are settled. Rows still in one block share that long a prefix.
 """
 
 from collections.abc import Iterator, Sequence
@@ -79,7 +79,8 @@ def repeated_spans(
     numbers = np.concatenate(shards)
     sizes = np.array([len(strings[number]) + 1 for number in numbers])
     string_starts, shard_starts = offsets_of(sizes), offsets_of([len(rows) for _, rows in built])
-    positions = np.concatenate([rows + at for (_, rows), at in zip(built, shard_starts)])[interleave]
+    positions = np.concatenate([rows + at for (_, rows), at in zip(built, shard_starts)])
+    positions = positions[interleave]
     interval = np.cumsum(common < length)
     occurrences = np.bincount(interval, np.repeat(np.array(copies)[numbers], sizes)[positions])
     repeated = np.zeros(len(positions), bool)

@@ -1,8 +1,8 @@
 """Scoring texts with a neural language model that Spark trains on a whole corpus.
 
 A word's probability is that of its class after the preceding words, from a log-bilinear network,
-times its share of that class, from exact corpus counts. The most frequent words are classes of their
-own. The others are classed by their last two bytes, which tell of language, inflection and
+times its share of that class, from exact corpus counts. The most frequent words are classes of
+their own. The others are classed by their last two bytes, which tell of language, inflection and
 punctuation, and each such class keeps a share for one unknown word. So the network stays small and
 is normalised exactly, while the vocabulary is a table that grows with the corpus.
 """

@@ -23,7 +23,8 @@ class MergeTable:
     def __init__(self, merges: Sequence[tuple[int, int, int]]) -> None:
         made_at = {merged: rank for rank, (_, _, merged) in enumerate(merges)}
         for rank, (left, right, merged) in enumerate(merges):
-            if made_at[merged] != rank or max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
+            parts_made_at = max(made_at.get(left, -1), made_at.get(right, -1))
+            if made_at[merged] != rank or parts_made_at >= rank:
                 raise ValueError("Each token must come from one merge, after those of its parts")
         self.left, self.right, self.merged = np.array(merges, np.int32).reshape(-1, 3).T
         keys = np.append(self._keys(self.left, self.right), np.iinfo(np.int64).max)
@@ -48,7 +49,7 @@ class MergeTable:
 
 
 class _PairIndex:
-    """Words as doubly linked lists of tokens. One spare position stands beyond every word's ends."""
+    """Words as doubly linked lists of tokens. One spare position lies beyond all their ends."""
 
     def __init__(self, table: MergeTable, tokens: np.ndarray, offsets: np.ndarray) -> None:
         outside = len(tokens)
@@ -97,7 +98,8 @@ class _PairIndex:
         entries = np.sort(((ranks.astype(np.int64) << 32) | at)[ranks != _NONE])
         ranks, at = entries >> 32, entries.astype(np.int32)
         firsts = np.flatnonzero(changes(ranks))
-        for rank, (start, end) in zip(ranks[firsts].tolist(), pairwise([*firsts.tolist(), len(at)])):
+        bounds = pairwise([*firsts.tolist(), len(at)])
+        for rank, (start, end) in zip(ranks[firsts].tolist(), bounds):
             if rank not in self._positions:
                 heapq.heappush(self._active_ranks, rank)
             self._positions.setdefault(rank, []).append(at[start:end])

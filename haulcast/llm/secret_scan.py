@@ -76,7 +76,9 @@ class SecretScanner:
     def __init__(self, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> None:
         shortest = min([_MIN_ACCESS, *(each.window for each in classes)])
         self._candidate = re.compile(f"[A-Za-z0-9+/_=-]{{{shortest},}}")
-        self._runs = {each: re.compile(f"[{each.characters}]{{{each.window},}}") for each in classes}
+        self._runs = {
+            each: re.compile(f"[{each.characters}]{{{each.window},}}") for each in classes
+        }
         self._allowed = [re.compile(pattern) for pattern in allow_list]
 
     def report(self, data: bytes) -> tuple[list[tuple[str, int, int]], str | None]:

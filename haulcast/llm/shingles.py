@@ -99,9 +99,10 @@ class PrefixSigner:
         classes = np.where(self._frequent[places] == tokens, self._classes[places], 1)
         found = [tokens[classes == 1][:needed]]
         if missing := needed - len(found[0]):
+            frequent = classes > 1
             # A pair of sets meets under the number of cells that suits the smaller one.
             for cell_bits in range(_cell_bits(smallest_partner), _cell_bits(len(tokens)) + 1):
-                found += _combinations(tokens[classes > 1], classes[classes > 1], cell_bits, missing)
+                found += _combinations(tokens[frequent], classes[frequent], cell_bits, missing)
         return distinct(np.concatenate(found)).view(np.int64)
 
 

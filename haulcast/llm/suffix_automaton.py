@@ -11,7 +11,7 @@ ROOT, NO_STATE = 0, -1
 
 
 class SuffixAutomaton:
-    """By state: the ``moves`` on each word, the suffix ``link`` and the ``longest`` run's length."""
+    """By state: the ``moves`` on words, the suffix ``link`` and the ``longest`` run's length."""
 
     def __init__(self, items: Iterable[Iterable[Hashable]]) -> None:
         self.moves: list[dict[Hashable, int]] = [{}]

@@ -170,7 +170,7 @@ def _with_evidence(rows: np.ndarray, of_rows: np.ndarray) -> _Text:
 
 
 def _with_long_text(texts: list[_Text], targets: np.ndarray) -> tuple[list[_Text], np.ndarray]:
-    """Add those of label 0 once more as one text, to teach that maxima grow with length by chance."""
+    """Add those of label 0 again as one text, to teach that maxima grow with length by chance."""
     if harmless := [text for text, target in zip(texts, targets) if not target]:
         return [*texts, _Text(*map(np.concatenate, zip(*harmless)))], np.append(targets, 0)
     return texts, targets
@@ -183,7 +183,8 @@ def _between_blanks(parts: Sequence[np.ndarray], count: int) -> np.ndarray:
 
 def _votes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A text's different rows, each weighing the root of how many different words share it."""
-    present, words = np.unique(rows[np.unique(rows[:, 0], return_index=True)[1]], return_counts=True)
+    _, first_uses = np.unique(rows[:, 0], return_index=True)
+    present, words = np.unique(rows[first_uses], return_counts=True)
     return present, np.sqrt(words)
 
 

@@ -102,7 +102,7 @@ class PieceTrie:
 
 
 class _ChunkCounts(dict):
-    """The three counts of chunks between spaces. Most chunks recur, so short ones are remembered."""
+    """The three counts of chunks between spaces. Most recur, so short ones are remembered."""
 
     def __init__(self, trie: PieceTrie) -> None:
         self._trie = trie

@@ -67,7 +67,8 @@ def calibrate_thresholds(
     labelled = join_splittable(
         scored.select("doc_id", "lang", "score"), _known_labels(labels), ["doc_id"]
     )
-    histogram = labelled.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin")).agg(
+    score_bin = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin")
+    histogram = labelled.groupBy("lang", score_bin).agg(
         F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean")
     )
 
@@ -91,7 +92,7 @@ def calibrate_thresholds(
 def apply_thresholds(
     scored: DataFrame, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, or ``default``, and whether it is ``rejected``."""
+    """Add the ``threshold`` of each row's ``lang``, or ``default``, and if it is ``rejected``."""
     rows = scored.drop("threshold", "rejected").select("lang", F.struct("*").alias("row"))
     threshold = F.coalesce("threshold", F.lit(default))
     return join_splittable(rows, thresholds, ["lang"], "left").select(

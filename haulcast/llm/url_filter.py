@@ -74,7 +74,8 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
     """
     host, path, url = F.col("host"), F.col("path"), F.col("url")
     best = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    for rule in sorted(listed, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    ranked = sorted(listed, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
+    for rule in ranked:
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
         best = best.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict")))
@@ -116,7 +117,7 @@ def mine_block_rules(
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
-    """Like ``apply_list``, but a URL outside the list is blocked if a mined rule fits, else allowed.
+    """Like ``apply_list``, but an unlisted URL is blocked if a mined rule fits, else allowed.
 
     ``mined_rule`` and ``confidence`` name the rule behind such a block: the most confident one, and
     of equals the first by its tokens. Every row stays, and equal URLs get equal verdicts. The added

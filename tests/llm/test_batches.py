@@ -8,6 +8,8 @@ from haulcast.llm.words import Words
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents
 
+FRAGMENTS = [b"a", b"A", b"\0", b" ", b"\n", b"b" * 8]
+
 
 def test_batches_are_bounded_and_texts_stay_whole(spark):
     def sizes(texts):
@@ -37,7 +39,7 @@ def test_groups_stay_whole_across_batches(spark, configure):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"A", b"\0", b" ", b"\n", b"b" * 8])).map(b"".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map(b"".join)))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     words, plain = Words(texts), [text.lower().split() for text in texts]
     pairs = set(zip(words.hashes(), (word for own in plain for word in own), strict=True))

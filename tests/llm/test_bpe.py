@@ -58,8 +58,8 @@ def test_ids_do_not_depend_on_how_much_one_index_covers(spark, codec):
 
 def test_broken_id_lists_decode_without_an_error(spark, library, codec):
     half_an_emoji = library.encode("a😀").ids[:-1]
-    lists = frame(spark, [(half_an_emoji,), ([64, None, -1, 10**6, 65],), (None,)], "ids array<int>")
-    decoded = lists.select(bpe.decode("ids", codec))
+    lists = [(half_an_emoji,), ([64, None, -1, 10**6, 65],), (None,)]
+    decoded = frame(spark, lists, "ids array<int>").select(bpe.decode("ids", codec))
     assert_same_rows(decoded, [(library.decode(half_an_emoji),), ("ab",), ("",)])
 
 

@@ -31,7 +31,7 @@ def test_the_automaton_tracks_the_longest_match_in_any_item(items, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(few_words.filter(len), max_size=5), few_words, st.integers(1, 6), st.integers(1, 100))
+@given(st.lists(few_words.filter(len)), few_words, st.integers(1, 6), st.integers(1, 100))
 def test_leaks_are_all_occurrences_of_all_windows(items, text, words, percent):
     limits = OverlapLimits(words, percent)
     expected = {

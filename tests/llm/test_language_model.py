@@ -27,8 +27,10 @@ def by_counts(training: list[str], texts: list[str]) -> list[tuple]:
 
 
 def test_job_matches_plain_counts(spark, corpus):
-    rows = [(id_, zlib.crc32(str(id_).encode()) % 5 == 1, text) for id_, text in stored_texts(corpus)]
-    rows = [(id_, held_out and id_ is not None, text) for id_, held_out, text in rows]
+    rows = [
+        (doc_id, doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1, text)
+        for doc_id, text in stored_texts(corpus)
+    ]
     expected = by_counts([text for _, held, text in rows if not held], [row[2] for row in rows])
     found = rows_of(jobs.language_scores(spark, corpus))
     assert_same_rows([row[:-1] for row in found], [r[:2] + e for r, e in zip(rows, expected)])

@@ -55,4 +55,5 @@ def test_faulty_lines_go_and_a_document_goes_if_they_are_too_much_of_it(spark):
     body, menu = prose(0, 60), " | ".join(words_of(prose(1, 20)))
     texts = [f"Home\n{body}\n\nThe end.\nThe end.", f"{body}\n{menu} |", f"{body}\n{menu} | one"]
     cleaned = clean_lines(documents(spark, texts)).select("clean_text", "n_lost_words", "kept")
-    assert_same_rows(cleaned, [(f"{body}\n\nThe end.", 3, True), (body, 40, True), (body, 41, False)])
+    expected = [(f"{body}\n\nThe end.", 3, True), (body, 40, True), (body, 41, False)]
+    assert_same_rows(cleaned, expected)

@@ -42,7 +42,8 @@ def test_a_repeat_needs_the_full_length_within_one_document(spark):
     texts = [f"1{passage[:400]}2", f"3{passage[:400]}4", f"5{passage[400:799]}6", passage[400:799]]
     texts += [passage[800:1000], passage[1000:], passage[800:]]
     found = repeats.remove_repeats(documents(spark, texts)).where("n_removed > 0")
-    assert_same_rows(found.select("doc_id", "removed", "kept"), [(0, [[1, 401]], b"12"), (1, [[1, 401]], b"34")])
+    expected = [(0, [[1, 401]], b"12"), (1, [[1, 401]], b"34")]
+    assert_same_rows(found.select("doc_id", "removed", "kept"), expected)
 
 
 def test_a_stock_phrase_in_every_text_is_split_by_longer_anchors(spark, monkeypatch):

@@ -29,7 +29,7 @@ SHAPES = {
     "hex": ("[0-9a-f]+", 0, 24),
 }
 RANDOM_KEY = "q7Zp2Lx9Vb4Nc8Rt1Ym6Kd3Wh5Gs0Jf"
-FRAGMENTS = ["token", "API_key", "ſecret", "=", ": ", "'", " ", "é", "AKIA", "Z1", "0a1b2c3d", "999"]
+FRAGMENTS = ["token", "API_key", "ſecret", "=", ": ", "'", " ", "é", "AKIA", "Z1", "0a1b2c", "999"]
 
 
 def known_shapes(text: str) -> list[tuple[str, int, int]]:
@@ -66,7 +66,9 @@ def test_incremental_entropy_equals_that_of_each_window_alone(run, size):
     assert list(window_entropies(run, size)) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("alphabet", [ascii_letters + digits + "+/", ascii_uppercase + "234567", digits + "ABCDEF"])
+@pytest.mark.parametrize(
+    "alphabet", [ascii_letters + digits + "+/", ascii_uppercase + "234567", digits + "ABCDEF"]
+)
 def test_nearly_all_random_keys_of_each_class_are_found(alphabet):
     keys = ["".join(random.Random(seed).choices(alphabet, k=32)) for seed in range(500)]
     assert sum(bool(SCANNER.scan(f"Use {key} now.")) for key in keys) >= 490
@@ -88,7 +90,7 @@ def test_harmless_strings_are_left_alone(harmless):
 
 
 def test_a_key_within_monotonous_text_is_redacted_unless_allowed(spark):
-    docs = documents(spark, [f"é {'x' * 500}{RANDOM_KEY}{'x' * 500} é", f"token={RANDOM_KEY}", None])
+    docs = documents(spark, [f"é {RANDOM_KEY:x^1000} é", f"token={RANDOM_KEY}", None])
     redacted = find_secrets(docs).select("redacted_text")
     assert_same_rows(redacted, [("é [REDACTED] é",), ("[REDACTED]",), (None,)])
     allowed = find_secrets(docs, allow_list=[f".*{RANDOM_KEY}.*"]).select("secrets.kind")

@@ -37,8 +37,10 @@ def test_held_out_labels_and_other_columns_do_not_reach_a_score(spark, sample_di
 
 
 def fitted_to(phrases: list[str], epochs: int) -> tuple[TextCnn, np.ndarray]:
-    """A model of texts that hold one of two made-up phrases, and its scores of further such texts."""
-    texts = [f"{prose(at, 8)} {phrases[at % 2]} {prose(-at - 0.5, 8)}".encode() for at in range(800)]
+    """A model of texts that hold one of two made-up phrases, and its scores of further ones."""
+    texts = [
+        f"{prose(at, 8)} {phrases[at % 2]} {prose(-at - 0.5, 8)}".encode() for at in range(800)
+    ]
     model = TextCnn(buckets=1 << 16)
     model.fit(texts[:600], [at % 2 for at in range(600)], epochs)
     return model, model.scores(texts[600:])
@@ -69,7 +71,8 @@ def test_the_sample_keeps_both_of_its_bounds(spark, monkeypatch, bounds, most):
 def test_each_language_with_enough_labels_gets_its_own_threshold(spark):
     cases = [("de", 0.605, 0), ("de", 0.9, 1), ("fr", 0.01, 0), ("fr", 0.155, 1)] * 20
     cases += [(None, 0.605, 0), (None, 0.9, 1)] * 20 + [("es", 0.605, 0), ("es", 0.9, 1)]
-    rows = frame(spark, [(at, *case) for at, case in enumerate(cases)], "doc_id long, lang string, score double, toxic int")
+    columns = "doc_id long, lang string, score double, toxic int"
+    rows = frame(spark, [(at, *case) for at, case in enumerate(cases)], columns)
     judged = toxicity.apply_thresholds(rows, toxicity.calibrate_thresholds(rows, rows))
     outcome = judged.groupBy("lang", "threshold").agg({"toxic": "count"})
     assert_same_rows(outcome, [("de", 0.61, 40), ("fr", 0.15, 40), (None, 0.3, 40), ("es", 0.3, 2)])
