@@ -1,12 +1,12 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.llm.corpora import odd_tables, write_corpus
+from tests.llm.corpora import CLASHING_COLUMNS, odd_tables, write_corpus
 
 
 @pytest.fixture(scope="session")
 def odd_corpus(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_corpus(tmp_path_factory.mktemp("odd-corpus"), **odd_tables())
+    return write_corpus(tmp_path_factory.mktemp("odd-corpus"), CLASHING_COLUMNS, **odd_tables())
 
 
 @pytest.fixture(scope="session")
