@@ -12,7 +12,8 @@ stretch, their anchor, so the suffixes can be divided by anchor without parting
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import xxhash
@@ -51,7 +52,7 @@ def remove_repeats(
     A byte goes if a window of ``length`` bytes covers it that also starts anywhere else in the
     input, in the same text or another. No copy is spared. ``removed`` has the maximal runs as start
     and end, and ``n_removed`` their bytes. A cut may split a character, so ``kept`` is binary.
-    ``group_bytes`` bounds the pieces of one anchor that a task takes, and doesn't change the result.
+    ``group_bytes`` bounds the pieces of one anchor that a task takes, and changes no result.
 
     A null text is empty. Repeated rows are copies of each other, and ids need not be unique.
     """
@@ -59,11 +60,10 @@ def remove_repeats(
     anchor_sizes = sorted({max(1, length * percent // 100) for percent in _ANCHOR_PERCENTS})
     with Scratch() as scratch:
         texts = rows.select("digest", "text", F.lit(1).cast("long").alias("copies"))
-        spans = _repeated_spans(texts, length, anchor_sizes, group_bytes, scratch)
-        by_text = keep(spans.groupBy("digest").agg(F.collect_set("span").alias("removed")))
+        by_text = keep(_repeated_spans(texts, length, anchor_sizes, group_bytes, scratch))
     marked = join_splittable(rows, by_text, ["digest"], "left")
-    cut = with_text_fields(marked, _FIELDS, each_text(_without_spans), also=["removed"])
-    return cut.withColumn("kept", F.coalesce("kept", "text")).drop("digest", "text")
+    cut = with_text_fields(marked, _FIELDS, each_text(_without_spans), also=["spans"])
+    return cut.withColumn("kept", F.coalesce("kept", "text")).drop("digest", "text", "spans")
 
 
 def cut_pieces(text: bytes, length: int, anchor_size: int) -> Iterator[tuple[int, int, int, int]]:
@@ -85,7 +85,7 @@ def cut_pieces(text: bytes, length: int, anchor_size: int) -> Iterator[tuple[int
 def _repeated_spans(
     texts: DataFrame, length: int, anchor_sizes: Sequence[int], group_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """Rows of ``digest`` and ``span`` for ``texts``, each of which counts as its ``copies``."""
+    """The ``digest`` and ``spans`` of the ``texts`` with repeats. Each counts as its ``copies``."""
     with Scratch() as briefly:
         pieces = briefly.store(_pieces(texts, length, anchor_sizes[0]))
         anchors = pieces.groupBy("anchor").agg(F.sum("anchor_count").alias("total"))
@@ -100,9 +100,18 @@ def _repeated_spans(
         found = found.union(
             _repeated_spans(left_over, length, anchor_sizes[1:], group_bytes, scratch)
         )
-    in_source = F.array(*[F.col("start") + F.col("span")[end] for end in (0, 1)])
-    located = join_splittable(pieces, scratch.store(found), ["digest"])
-    return located.select(F.col("source").alias("digest"), in_source.alias("span"))
+    return _spans_of_sources(join_splittable(pieces, scratch.store(found), ["digest"]))
+
+
+def _spans_of_sources(pieces: DataFrame) -> DataFrame:
+    """One row for each text, with its pieces' spans merged. Sorted by start, their ends ascend."""
+    moved = F.transform("spans", lambda span: F.transform(span, lambda at: at + F.col("start")))
+    gathered = F.sort_array(F.flatten(F.collect_set(moved))).alias("all")
+    spans, never = F.col("all"), F.lit(False)
+    opening = F.filter(spans, lambda own, at: ~F.nvl(F.get(spans, at - 1)[1] >= own[0], never))
+    closing = F.filter(spans, lambda own, at: ~F.nvl(F.get(spans, at + 1)[0] <= own[1], never))
+    merged = F.zip_with(opening, closing, lambda first, last: F.array(first[0], last[1]))
+    return pieces.groupBy("source").agg(gathered).select("source", merged).toDF("digest", "spans")
 
 
 def _pieces(texts: DataFrame, length: int, anchor_size: int) -> DataFrame:
@@ -134,10 +143,10 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 def _merge_transforms(pieces: DataFrame, length: int) -> DataFrame:
     def search(anchors: list[list[tuple]]) -> Iterator[tuple]:
         strings, digests, copies = zip(*(piece for group in anchors for piece in group))
-        for number, start, end in bwt.repeated_spans(strings, copies, length):
-            yield digests[number], [start, end]
+        for number, spans in groupby(bwt.repeated_spans(strings, copies, length), itemgetter(0)):
+            yield digests[number], [span[1:] for span in spans]
 
-    fields, also = "digest binary, span array<long>", ["digest", "copies"]
+    fields, also = "digest binary, spans array<array<long>>", ["digest", "copies"]
     return map_text_groups(pieces, "anchor", fields, search, also, _MERGED_BYTES)
 
 
