@@ -66,8 +66,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with Scratch() as scratch:
         ranked = texts.select("node", F.struct(*_id_order(), "digest").alias("rank"))
         members = _with_components(ranked, JaccardJoin(texts, similarity, scratch))
-        winners = keep(members.groupBy("component").agg(F.min_by("node", "rank").alias("node")))
-    rows = texts.join(winners, "node", "left_semi").select("text", "others.*")
+        winners = members.groupBy("component").agg(F.min_by("node", "rank").alias("node"))
+        # The losers are far fewer, so Spark can often take them out without moving any text.
+        losers = keep(ranked.select("node").join(winners, "node", "left_anti"))
+    rows = texts.join(losers, "node", "left_anti").select("text", "others.*")
     return docs.where(~_has_words()).unionByName(rows)
 
 
