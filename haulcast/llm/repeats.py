@@ -61,7 +61,8 @@ def remove_repeats(
     with Scratch() as scratch:
         texts = rows.select("digest", "text", F.lit(1).cast("long").alias("copies"))
         by_text = keep(_repeated_spans(texts, length, anchor_sizes, group_bytes, scratch))
-    marked = join_splittable(rows, by_text, ["digest"], "left")
+    # Spans grow with the corpus, so one plan serves all sizes: no broadcast, and no sort of texts.
+    marked = join_splittable(rows, by_text.hint("shuffle_hash"), ["digest"], "left")
     cut = with_text_fields(marked, _FIELDS, each_text(_without_spans), also=["spans"])
     return cut.withColumn("kept", F.coalesce("kept", "text")).drop("digest", "text", "spans")
 
