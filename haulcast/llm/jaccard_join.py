@@ -50,9 +50,9 @@ class JaccardJoin:
         self.sizes = signed.select("node", "n_shingles")
 
         postings = signed.select("node", "n_shingles", F.explode("signatures").alias("signature"))
-        holders = postings.groupBy("signature").agg(F.count("*").alias("n"), F.min("node"))
-        shared = holders.where(F.col("n") > 1).drop("n").toDF("signature", "first_node")
-        self._postings = scratch.store(join_splittable(postings, shared, ["signature"]))
+        shared = postings.groupBy("signature").count().where(F.col("count") > 1).drop("count")
+        postings = scratch.store(join_splittable(postings, shared, ["signature"]))
+        self._postings = scratch.store(self._with_like_sized_holder(postings))
         candidates = self._postings.groupBy("node").agg(
             F.min("first_node").alias("neighbourhood"),
             (F.min("n_shingles") + _TEXT_WEIGHT).alias("weight"),
@@ -86,6 +86,23 @@ class JaccardJoin:
 
         return with_text_fields(texts, "n_shingles long, signatures array<long>", sign).drop("text")
 
+    def _with_like_sized_holder(self, postings: DataFrame) -> DataFrame:
+        """The postings whose signature a text of like size has too, and the least such node.
+
+        Bands of sizes are so wide that similar texts lie in the same band or in neighbouring ones.
+        """
+        band = F.floor(F.log(100.1 / self._similarity.percent, "n_shingles")).alias("band")
+        near_bands = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))
+        holders = (
+            postings.groupBy("signature", band)
+            .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+            .withColumn("band", near_bands)
+            .groupBy("signature", "band")
+            .agg(F.sum("holders").alias("holders"), F.min("node").alias("first_node"))
+        )
+        several = holders.where(F.col("holders") > 1).drop("holders")
+        return join_splittable(postings.select("*", band), several, ["signature", "band"])
+
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Deal the nodes of each ``unit`` to ``n_parts`` numbered ``part``s of a block's size."""
         n_parts = F.ceil(F.sum("weight") / self._block_shingles).alias("n_parts")
@@ -155,7 +172,7 @@ class JaccardJoin:
             .agg(F.array(F.bit_or(one.bits), F.bit_or(other.bits)).alias("bits"))
         )
         tile = F.xxhash64(F.sort_array("block")).alias("tile")
-        return tiles.select(tile, F.inline(F.arrays_zip("block", "bits")))
+        return tiles.select(tile, F.inline(F.array_distinct(F.arrays_zip("block", "bits"))))
 
     def _large_enough(self, entry: Column, partner: Column) -> Column:
         return 100 * entry.most_n_shingles >= self._similarity.percent * partner.least_n_shingles
