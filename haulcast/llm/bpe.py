@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.arrays import offsets_of
-from haulcast.llm.batches import with_text_fields
+from haulcast.llm.batches import Columns, with_text_fields
 from haulcast.llm.pair_index import MergeTable
 from haulcast.llm.pre_tokens import character_classes, split_words
 
@@ -38,7 +38,8 @@ class BytePairCodec:
         others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
         byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
         byte_of |= {chr(256 + place): byte for place, byte in enumerate(others)}
-        self._byte_ids = np.array([ids[each] for each in sorted(byte_of, key=byte_of.get)], np.int32)
+        in_byte_order = sorted(byte_of, key=byte_of.get)
+        self._byte_ids = np.array([ids[character] for character in in_byte_order], np.int32)
 
         merges = description["model"]["merges"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
@@ -94,17 +95,32 @@ class BytePairCodec:
         return [ids[start : end - 1] for start, end in pairwise(id_offsets)]
 
 
-def encode(docs: DataFrame, codec: BytePairCodec, indexed_bytes: int = INDEXED_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    codec: BytePairCodec,
+    *,
+    packed: bool = False,
+    round_trip: bool = False,
+    indexed_bytes: int = INDEXED_BYTES,
+) -> DataFrame:
     """Add the ``token_ids`` of each whole text. One pair index covers ``indexed_bytes`` of text.
 
+    They are an array, or if ``packed`` the bytes of little-endian 32-bit numbers. ``round_trip``
+    also adds their ``decoded_text``, without the second Python process that ``decode`` would take.
+
     No token is added, but the spelling of a special token in a text becomes that token. A row's ids
     don't depend on the other rows. A null text counts as empty.
     """
 
-    def token_ids(texts: list[bytes]) -> list[list[np.ndarray]]:
-        return [codec.encode([text.decode(errors="replace") for text in texts])]
+    def encoded(texts: list[bytes]) -> Columns:
+        id_lists = codec.encode([text.decode(errors="replace") for text in texts])
+        stored = [ids.astype("<u4").tobytes() for ids in id_lists] if packed else id_lists
+        return [stored, codec.decode(pa.array(id_lists))] if round_trip else [stored]
 
-    return with_text_fields(docs, "token_ids array<int>", token_ids, batch_bytes=indexed_bytes)
+    fields = "token_ids binary" if packed else "token_ids array<int>"
+    if round_trip:
+        fields += ", decoded_text string"
+    return with_text_fields(docs, fields, encoded, batch_bytes=indexed_bytes)
 
 
 def decode(token_ids: Column | str, codec: BytePairCodec) -> Column:

@@ -4,10 +4,8 @@ Reports hold counts, verdicts and SHA-256 digests in place of texts, so two runs
 cheaply. The operators themselves return the texts, spans and ids.
 """
 
-import hashlib
 from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,18 +158,13 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of each document's token ids, as little-endian 32-bit numbers, and of their text."""
-
-    @F.arrow_udf("string")
-    def ids_digest(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
+    docs = read_table(spark, data_dir, "documents")
     codec = bpe.BytePairCodec.from_file(tokenizer_path(BPE_FILE, tokenizer_dir))
-    return bpe.encode(read_table(spark, data_dir, "documents"), codec).select(
+    return bpe.encode(docs, codec, packed=True, round_trip=True).select(
         "doc_id",
-        _length("token_ids").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", codec), 256).alias("decoded_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 

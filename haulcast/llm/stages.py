@@ -1,4 +1,4 @@
-"""Operators as pipeline stages: functions of ``(spark, docs, data_dir)`` whose decisions take effect.
+"""Pipeline stages: functions of ``(spark, docs, data_dir)`` that act on an operator's decisions.
 
 ``data_dir`` holds the side tables. All stages but ``tokenize`` return the columns that they were
 given. A null text passes through each as null, and ``n_chars`` follows a text that is changed.
@@ -48,17 +48,23 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def tokenize(
     spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and whether decoding them ``round_trips`` to the text."""
+    """Add ``token_ids``, ``n_tokens``, and whether decoding them ``round_trips`` to the text.
+
+    These three replace columns of the same names.
+    """
     codec = bpe.BytePairCodec.from_file(tokenizer_path(BPE_FILE, tokenizer_dir))
-    return bpe.encode(docs, codec).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": bpe.decode("token_ids", codec) == F.coalesce("text", F.lit("")),
-        }
+    own_columns = _wrapped(docs.drop("token_ids", "n_tokens", "round_trips"))
+    return bpe.encode(own_columns, codec, round_trip=True).select(
+        "doc.*",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded_text") == F.coalesce("doc.text", F.lit(""))).alias("round_trips"),
     )
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
+) -> DataFrame:
     """Take ``documents`` through the stages, each reading the stored result of the one before."""
     docs = read_table(spark, data_dir, "documents")
     *earlier, (_, last) = stages
