@@ -184,8 +184,9 @@ def _between_blanks(parts: Sequence[np.ndarray], count: int) -> np.ndarray:
 def _votes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A text's different rows, each weighing the root of how many different words share it."""
     _, first_uses = np.unique(rows[:, 0], return_index=True)
-    present, words = np.unique(rows[first_uses], return_counts=True)
-    return present, np.sqrt(words)
+    present = distinct(rows.ravel())
+    words = np.bincount(present.searchsorted(rows[first_uses].ravel()), minlength=len(present))
+    return present, np.sqrt(np.maximum(words, 1))
 
 
 def _sure_excess(counts: np.ndarray, usual: float) -> np.ndarray:

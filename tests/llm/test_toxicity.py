@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from haulcast.llm import jobs, toxicity
-from haulcast.llm.text_cnn import TextCnn
+from haulcast.llm.text_cnn import TextCnn, _votes
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, frame, prose, stored_rows, stored_texts, write_corpus
 
@@ -59,6 +59,11 @@ def test_the_end_of_a_long_text_counts_and_its_neighbours_in_a_batch_do_not():
     assert model.scores([b"grak", b"florp"])[0] == pytest.approx(model.scores([b"grak"])[0])
 
 
+def test_words_that_collide_in_one_hash_keep_their_other_rows():
+    present, votes = _votes(np.array([[1, 2, 3, 4], [1, 9, 3, 4]]))
+    assert present.tolist() == [1, 2, 3, 4, 9] and votes.min() == 1
+
+
 @pytest.mark.parametrize("bounds, most", [((7, 10_000), 7), ((100, 35), 3)])
 def test_the_sample_keeps_both_of_its_bounds(spark, monkeypatch, bounds, most):
     sizes = []
