@@ -22,7 +22,7 @@ from haulcast.llm.words import BY_PUNCTUATION, Words
 _BLANK, _STEM_BYTES, _MAXIMA = 0, 6, 3
 _STEP_TEXTS, _MIN_STEPS = 32, 300
 _DENSE_RATE, _EMBEDDING_RATE = 0.02, 0.02
-_SIGNIFICANCE, _MIN_TEXTS_OF_A_ROW = 3.0, 5
+_SIGNIFICANCE, _MIN_VOTES_OF_A_ROW = 3.0, 5
 _WINDOWS_AT_ONCE = 1 << 13
 
 
@@ -102,7 +102,7 @@ class TextCnn:
             of_others[label] -= weight * votes
             evidence = _sure_excess(of_others, usual).astype(np.float16)
             examples.append(_with_evidence(rows, evidence[present.searchsorted(rows)]))
-        return examples, counts.sum(axis=0) >= _MIN_TEXTS_OF_A_ROW
+        return examples, counts.sum(axis=0) >= _MIN_VOTES_OF_A_ROW
 
     def _forward(self, texts: list[_Text]) -> tuple[np.ndarray, np.ndarray, _Text]:
         """Each text's score, its pooled responses, and the words of the windows that gave them."""
@@ -182,11 +182,15 @@ def _between_blanks(parts: Sequence[np.ndarray], count: int) -> np.ndarray:
 
 
 def _votes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text's different rows, each weighing the root of how many different words share it."""
+    """A text's different rows, each with a vote for every different word that shares it.
+
+    Repeating a word adds nothing, but several forms of one stem are separate witnesses. That lets a
+    language with only a few labelled texts establish a stem.
+    """
     _, first_uses = np.unique(rows[:, 0], return_index=True)
     present = distinct(rows.ravel())
     words = np.bincount(present.searchsorted(rows[first_uses].ravel()), minlength=len(present))
-    return present, np.sqrt(np.maximum(words, 1))
+    return present, np.maximum(words, 1)
 
 
 def _sure_excess(counts: np.ndarray, usual: float) -> np.ndarray:

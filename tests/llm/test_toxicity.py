@@ -64,6 +64,11 @@ def test_words_that_collide_in_one_hash_keep_their_other_rows():
     assert present.tolist() == [1, 2, 3, 4, 9] and votes.min() == 1
 
 
+def test_each_form_of_a_stem_votes_once():
+    present, votes = _votes(np.array([[1, 2, 7, 8], [3, 4, 7, 8], [1, 2, 7, 8]]))
+    assert dict(zip(present, votes)) == {1: 1, 2: 1, 3: 1, 4: 1, 7: 2, 8: 2}
+
+
 @pytest.mark.parametrize("bounds, most", [((7, 10_000), 7), ((100, 35), 3)])
 def test_the_sample_keeps_both_of_its_bounds(spark, monkeypatch, bounds, most):
     sizes = []
