@@ -58,10 +58,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     * ``empty``: there are no dates.
     * ``ok``.
     """
+    return _with_outcomes(responses.select(*RESPONSES.names).distinct())
+
+
+def request_log(landed: DataFrame) -> DataFrame:
+    """Each landed request with its pass, its status, and the ``day_count`` of a usable answer."""
+    day_count = F.when(is_usable(), F.size("weather_date")).otherwise(0).alias("day_count")
+    request = ("run_date", "city", "attempt_no", "response_id", "status_code")
+    return _with_outcomes(landed).select(*request, day_count)
+
+
+def _with_outcomes(responses: DataFrame) -> DataFrame:
     status = F.col("status_code")
     parsed = with_costly_columns(
-        responses.select(*RESPONSES.names).distinct(),
-        daily=F.when(status == HTTP_OK, parse_weather_json(F.col("body"))),
+        responses, daily=F.when(status == HTTP_OK, parse_weather_json(F.col("body")))
     )
     day_count = F.coalesce(F.array_size("daily.time"), F.lit(0))
     measures = {

@@ -44,6 +44,7 @@ WEATHER_HISTORY = schema_of(WEATHER, response_id=LONG, fetched_at=WALL_TIME)
 RESPONSES = schema_of(
     response_id=LONG, run_date=DATE, city=TEXT, fetched_at=WALL_TIME, status_code=INT, body=TEXT
 )
+LANDED_RESPONSES = schema_of(RESPONSES, attempt_no=INT)
 CSV_LINES = schema_of(line_id=LONG, file_name=TEXT, line_no=INT, line_text=TEXT)
 CITIES = schema_of(city_id=LONG, city=TEXT, lat=DOUBLE, lon=DOUBLE)
 ROUTES = schema_of(route_id=LONG, origin=TEXT, destination=TEXT, difficulty=INT)

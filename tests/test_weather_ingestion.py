@@ -170,6 +170,19 @@ def test_a_stopped_fetch_keeps_the_chunks_that_it_has_landed(spark, lake, tmp_pa
     assert len(list(tmp_path.iterdir())) == 8
 
 
+def test_a_restarted_pass_repeats_no_refused_request_but_the_next_does(spark, lake, stopped_at):
+    service = WeatherService(
+        "https://weather.invalid", 1, chunk_requests=3, transport=lambda url, timeout: (429, "")
+    )
+    with stopped_at(ingestion, "fetch_weather", skip=2):
+        land_responses(lake, city_dim(spark), service, day(0))
+    assert 0 < ingestion.landed_responses(lake, day(0)).count() < 8
+    for passes in ([(1, 8)], [(1, 8), (2, 8)]):
+        land_responses(lake, city_dim(spark), service, day(0))
+        landed = ingestion.landed_responses(lake, day(0))
+        assert sorted(landed.groupBy("attempt_no").count().collect()) == passes
+
+
 def test_a_day_of_total_outage_can_be_fetched_again(spark, lake):
     def unreachable(url, timeout):
         raise ConnectionRefusedError
