@@ -13,16 +13,24 @@ from haulcast.functions.scoring import ScoreWeights
 from haulcast.operators.readings import latest_run_date
 from haulcast.operators.validation import validation_report
 from haulcast.plans.ingestion import land_responses
-from haulcast.plans.publishing import publish_from_drops, publish_gold, publish_layers, republish
+from haulcast.plans.publishing import (
+    compact_silver,
+    publish_from_drops,
+    publish_gold,
+    publish_layers,
+    republish,
+)
 from haulcast.plans.refresh import STEPS, refresh_layers
-from haulcast.schemas import CITIES, RESPONSES, ROUTES
+from haulcast.schemas import CITIES, FACT, RESPONSES, ROUTES
 from haulcast.session import SETTINGS_PREFIX, build_session, setting
 from haulcast.sources import bronze
+from haulcast.sources.daily_table import ROWS_PER_FILE
 from haulcast.sources.dimensions import city_dim, route_dim
 from haulcast.sources.drop_zone import DropZone
 from haulcast.sources.generator import generate_shipments
 from haulcast.sources.lake import Lake
 from haulcast.sources.parquet import scan_parquet
+from haulcast.sources.star_schema import StarSchema
 from haulcast.sources.weather_service import WeatherService
 
 _ROWS_SHOWN = 50
@@ -101,6 +109,21 @@ def publish_drops(arguments: argparse.Namespace) -> None:
     lake.journal("gold").append(publish_gold(lake))
 
 
+def load_star(arguments: argparse.Namespace) -> None:
+    """Load silver into the star schema, whose cities, routes and trucks keep their keys."""
+    lake = _lake(arguments)
+    StarSchema(lake).publish(
+        scan_parquet(lake.spark, lake.silver, FACT),
+        scan_parquet(lake.spark, arguments.cities, CITIES),
+        scan_parquet(lake.spark, arguments.routes, ROUTES),
+    )
+
+
+def compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files that appended loads have left in silver."""
+    _deliver(compact_silver(_lake(arguments), arguments.facts_per_file), arguments.output)
+
+
 def reweight(arguments: argparse.Namespace) -> None:
     """Rescore silver and gold with other weights, keeping the old score beside the new."""
     weights = ScoreWeights(arguments.weather, arguments.route)
@@ -151,6 +174,14 @@ def _parser() -> argparse.ArgumentParser:
     option("shipments", help="a folder of shipment files")
     option("weather", help="a folder of weather files")
 
+    option = command("load-star", load_star)
+    option("cities", help="a Parquet table of cities")
+    option("routes", help="a Parquet table of routes")
+
+    option = command("compact", compact)
+    option("--facts-per-file", type=int, default=ROWS_PER_FILE)
+    option("--output", help="a new folder for the report, as Parquet")
+
     option = command("reweight", reweight)
     option("change", help="a name for this change, under which it can be resumed")
     option("--weather", type=float, required=True)

@@ -99,3 +99,16 @@ def build_fact(
 ) -> DataFrame:
     """The facts as they are published in silver and gold."""
     return project_fact(score_shipments(shipments, weather, weights))
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct fact of two publications, with its ``rows_before`` and ``rows_after``."""
+    earlier, later = (
+        project_fact(facts).withColumn("is_later", F.lit(is_later))
+        for facts, is_later in ((before, False), (after, True))
+    )
+    counts = [
+        F.count_if(~F.col("is_later")).alias("rows_before"),
+        F.count_if("is_later").alias("rows_after"),
+    ]
+    return earlier.union(later).groupBy(*FACT.names).agg(*counts)

@@ -48,10 +48,10 @@ def scan_weather_csv(spark: SparkSession, path: str, infer: bool = False) -> Dat
     return _scan(spark, path, WEATHER_LAYOUT, infer)
 
 
-def write_shipments_csv(shipments: DataFrame, path: str) -> None:
-    """Replace bronze shipments. Times are cut to seconds, and the date follows the time."""
+def write_shipments_csv(shipments: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Replace or add to bronze shipments. Times are cut to seconds, and the date follows the time."""
     day = F.coalesce(F.col("event_timestamp").cast("date"), "event_date")
-    write_csv(shipments.withColumn("event_date", day), path, SHIPMENT_LAYOUT)
+    write_csv(shipments.withColumn("event_date", day), path, SHIPMENT_LAYOUT, mode)
 
 
 def write_weather_csv(weather: DataFrame, path: str) -> None:
@@ -75,12 +75,12 @@ def _scan(spark: SparkSession, path: str, layout: CsvLayout, infer: bool) -> Dat
     return reader.csv(path, schema=schemas.schema_of(**kinds)).toDF(*layout.schema.names)
 
 
-def write_csv(rows: DataFrame, path: str, layout: CsvLayout) -> None:
-    """Replace a bronze table with the layout's columns as they are."""
+def write_csv(rows: DataFrame, path: str, layout: CsvLayout, mode: str = "overwrite") -> None:
+    """Replace or add to a bronze table, with the layout's columns as they are."""
     (
         rows.select(*layout.schema.names)
         .toDF(*layout.header)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .options(**_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
         .option("maxRecordsPerFile", _ROWS_PER_FILE)
         .csv(path)

@@ -19,9 +19,13 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return scan_parquet(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, columns: Sequence[str], rows_per_file: int | None = None
+) -> None:
     """Replace the partitions that ``rows`` fall into, and leave all others as they are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.partitionBy(*columns).parquet(path)
 
 
