@@ -49,7 +49,7 @@ def scan_weather_csv(spark: SparkSession, path: str, infer: bool = False) -> Dat
 
 
 def write_shipments_csv(shipments: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Replace or add to bronze shipments. Times are cut to seconds, and the date follows the time."""
+    """Replace or add to bronze shipments. Times are cut to seconds, and dates follow times."""
     day = F.coalesce(F.col("event_timestamp").cast("date"), "event_date")
     write_csv(shipments.withColumn("event_date", day), path, SHIPMENT_LAYOUT, mode)
 
