@@ -46,8 +46,9 @@ def repair_origins(shipments: DataFrame, cities: DataFrame) -> DataFrame:
     # A city one edit away matches through exactly one form, so the candidates simply add up.
     same = F.col("edit") == _SAME
     candidates = F.coalesce(F.sum(F.when(same, F.col("candidates"))), F.sum("candidates"))
+    # Spark takes the forms for as small as the names that they come from, and would broadcast them.
     nearest = (
-        join_splittable(origin_forms, city_forms, ["edit", "form"])
+        join_splittable(origin_forms, city_forms.hint("merge"), ["edit", "form"])
         .groupBy("origin_key")
         .agg(
             F.min((~same).cast("int")).alias("distance"),

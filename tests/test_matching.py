@@ -50,6 +50,12 @@ def test_names_are_folded_and_compared_whole(spark):
     )
 
 
+def test_the_many_forms_of_names_are_never_broadcast(spark):
+    plan = repaired(spark, ["Aldr"], ["Alder"])._jdf.queryExecution().executedPlan().toString()
+    [join] = [line for line in plan.splitlines() if "Join" in line and "form#" in line]
+    assert "SortMergeJoin" in join
+
+
 def test_no_names_need_no_repair(spark):
     assert repaired(spark, [], []).isEmpty()
 
