@@ -10,7 +10,8 @@ from haulcast.operators.hot_keys import join_splittable, sliced_running_total
 from haulcast.schemas import FACT, INT, LONG, ROUTE, TEXT, schema_of
 from haulcast.session import side_by_side
 from haulcast.sources.lake import Lake
-from haulcast.sources.parquet import scan_parquet, write_parquet
+from haulcast.sources.parquet import DENSE_CODEC, scan_parquet, write_parquet
+from haulcast.workspace import ScratchFolder
 
 # The columns that name a member of each dimension.
 DIMENSIONS = {"city": ("city",), "route": ROUTE, "truck": ("truck_id",)}
@@ -39,12 +40,18 @@ class StarSchema:
 
         A load counts once it is finished. One that was stopped is redone by the next call.
         """
+        with ScratchFolder(self._lake.spark, "table") as scratch:
+            roads = scratch.store(facts.select(*ROUTE).distinct())
+            self._load(facts.select(*FACT.names), roads, _catalog_members(cities, routes))
+
+    def _load(self, facts: DataFrame, roads: DataFrame, listed: dict[str, DataFrame]) -> None:
+        """Cities and routes are looked up for the facts' distinct ``roads``, not for each fact."""
         last = self._last_load()
-        load, listed = last["load"] + 1, _catalog_members(cities, routes)
+        load = last["load"] + 1
 
         def extend(kind: str) -> int:
-            names = DIMENSIONS[kind]
-            used = [facts.select(*columns) for of, columns in FACT_KEYS.values() if of == kind]
+            names, source = DIMENSIONS[kind], facts if kind == "truck" else roads
+            used = [source.select(*columns) for of, columns in FACT_KEYS.values() if of == kind]
             members = reduce(DataFrame.union, used, listed[kind]).dropna().distinct()
             numbered = sliced_running_total(
                 members.join(self.dimension(kind), list(names), "left_anti"),
@@ -55,15 +62,19 @@ class StarSchema:
                 order=names,
             )
             new = numbered.select(*names, (F.col("place") + last[kind]).alias("member_key"))
-            stored = write_parquet(new, self._path(f"dim_{kind}/first_load={load}"))
+            stored = write_parquet(new, self._path(f"dim_{kind}/first_load={load}"), DENSE_CODEC)
             return last[kind] + stored.count()
 
-        sizes = dict(zip(DIMENSIONS, side_by_side(self._lake.spark, extend, list(DIMENSIONS))))
-        keyed = facts.select(*FACT.names)
-        for key, (kind, columns) in FACT_KEYS.items():
+        def with_key(rows: DataFrame, key: str) -> DataFrame:
+            kind, columns = FACT_KEYS[key]
             members = self._members(kind, load).drop("first_load").toDF(*columns, key)
-            keyed = join_splittable(keyed, members, columns, "left")
-        write_parquet(keyed.drop(*ROUTE, "truck_id"), self._path("fact"))
+            return join_splittable(rows, members, columns, "left")
+
+        sizes = dict(zip(DIMENSIONS, side_by_side(self._lake.spark, extend, list(DIMENSIONS))))
+        road_keys = reduce(with_key, ["route_key", "origin_key", "destination_key"], roads)
+        keyed = join_splittable(_by_road(facts), _by_road(road_keys), ["road"], "left").drop("road")
+        keyed = with_key(keyed, "truck_key").drop("truck_id")
+        write_parquet(keyed, self._path("fact"), DENSE_CODEC)
         self._journal.put(f"{load:09d}", {"load": load, **sizes})
 
     def dimension(self, kind: str) -> DataFrame:
@@ -123,6 +134,11 @@ class StarSchema:
         return self._lake.path(f"gold/star/{table}")
 
 
+def _by_road(rows: DataFrame) -> DataFrame:
+    """Both ends as one ``road``, which equals itself even if an end is null."""
+    return rows.withColumn("road", F.struct(*ROUTE)).drop(*ROUTE)
+
+
 def _catalog_members(cities: DataFrame, routes: DataFrame) -> dict[str, DataFrame]:
     """The members that the catalogs bring. A route brings both its ends, and none lists trucks."""
     return {

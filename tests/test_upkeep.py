@@ -8,7 +8,7 @@ from haulcast.cli import main
 from haulcast.operators.facts import build_fact, fact_changes, score_shipments
 from haulcast.plans.publishing import daily_silver, publish_silver, publish_star
 from haulcast.schemas import CITIES, ROUTES, SHIPMENTS, WEATHER
-from haulcast.sources import daily_table
+from haulcast.sources import daily_table, star_schema
 from haulcast.sources.daily_table import DailyTable
 from haulcast.sources.journal import Journal
 from haulcast.sources.star_schema import DIMENSIONS, StarSchema
@@ -77,6 +77,21 @@ def test_star_keeps_its_keys_and_gives_back_every_fact(spark, lake, stopped_at):
         assert set(known) == set(members) and new[-2:] == (len(members) + 1, 2)
 
 
+def test_star_facts_pass_one_join_for_their_road_and_one_for_their_truck(spark, lake, monkeypatch):
+    write, joins_above_facts = star_schema.write_parquet, []
+
+    def counting(rows, path, *options):
+        if path.endswith("/fact"):
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            joins_above_facts.append(plan.split("Relation [shipment_id")[0].count("Join "))
+        return write(rows, path, *options)
+
+    monkeypatch.setattr(star_schema, "write_parquet", counting)
+    shipments, days = table(spark, SHIPMENTS, [shipment()]), table(spark, WEATHER, [weather()])
+    publish_star(lake, shipments, days, table(spark, CITIES, []), table(spark, ROUTES, []))
+    assert joins_above_facts == [2]
+
+
 def test_both_have_a_command(spark, lasting_lake, empty_dir):
     shipments, days = table(spark, SHIPMENTS, [shipment()]), table(spark, WEATHER, [weather()])
     publish_silver(lasting_lake, shipments, days)
