@@ -5,7 +5,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from haulcast.session import build_session
 from haulcast.sources.lake import Lake
@@ -99,3 +99,16 @@ def stopped_at(monkeypatch: pytest.MonkeyPatch) -> Callable:
             yield
 
     return stopping
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of every table that the test writes as Parquet."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting(writer: DataFrameWriter, *arguments, **keywords) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **keywords)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans

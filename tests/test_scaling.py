@@ -16,6 +16,7 @@ from haulcast.operators.hot_keys import (
 )
 from haulcast.operators.score_review import search_bucket_cuts
 from haulcast.schemas import SHIPMENTS, WEATHER
+from haulcast.sources import daily_table
 from haulcast.workspace import ScratchFolder, materialize
 from tests.building import day, shipment, table, weather
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -69,6 +70,19 @@ def test_a_filter_on_the_weathers_days_prunes_the_shipments_folders(spark):
     assert re.search(rf"PartitionFilters: \[[^]]*= {day(1)}", plan)
 
 
+def test_compaction_shuffles_no_rows(spark, tmp_path, written_plans, monkeypatch):
+    monkeypatch.setattr(daily_table, "_DAYS_PER_WRITE", 2, raising=False)
+    stored = daily_table.DailyTable(spark, str(tmp_path), SHIPMENTS, "event_date")
+    load = table(spark, SHIPMENTS, map(shipment, range(3)))
+    stored.append(load)
+    stored.append(load)
+    assert stored.compact() == 3
+    assert not any("Exchange" in plan for plan in written_plans)
+    assert_same_rows(stored.read(), load.union(load))
+    tasks = sorted(file.name[:10] for file in tmp_path.glob("event_date=*/*.parquet"))
+    assert tasks == ["part-00000", "part-00000", "part-00001"]
+
+
 def test_pairs_of_cuts_never_meet_in_one_task(spark):
     facts = spark.range(300).select(
         (F.col("id") / 10).alias("delay_risk_score"), F.col("id").cast("int").alias("delay_minutes")
