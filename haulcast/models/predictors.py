@@ -12,7 +12,7 @@ from enum import Enum
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulcast.frames import scalar
@@ -20,13 +20,13 @@ from haulcast.functions.numbers import finite_or_null
 from haulcast.functions.scoring import DIFFICULTY_GRADES, SEVERITY_LEVELS, is_delayed
 from haulcast.functions.statistics import varies
 from haulcast.models.effects import PRIOR_ROWS
-from haulcast.operators.hot_keys import join_splittable
+from haulcast.operators.hot_keys import HotGroups, join_splittable
 from haulcast.operators.score_review import area_under_curve
 from haulcast.operators.validation import delay_regression, with_score_and_delay
 from haulcast.schemas import ROUTE
 from haulcast.sources.files import FileSystem
 from haulcast.sources.parquet import scan_parquet
-from haulcast.workspace import cached, materialize
+from haulcast.workspace import ScratchFolder, cached, materialize
 
 _EFFECT_KEYS = {"route_effect": ROUTE, "truck_effect": ("truck_id",)}
 _MEASURE_SCALE = 1000
@@ -45,11 +45,13 @@ class Target(Enum):
     def prediction(self, margin: Column) -> Column:
         return margin if self is Target.MINUTES else 1 / (1 + F.exp(-margin))
 
-    def effect(self, margin: Column) -> Column:
+    def effect(self, margin: Column, window: WindowSpec | None = None) -> Column:
         """Aggregate: one penalised Newton step for an amount to add to a group's margins."""
         predicted = self.prediction(margin)
         curvature = F.lit(1) if self is Target.MINUTES else predicted * (1 - predicted)
-        return F.sum(self.label() - predicted) / (F.sum(curvature) + PRIOR_ROWS)
+        sums = F.sum(self.label() - predicted), F.sum(curvature)
+        unexplained, weight = (total.over(window) if window else total for total in sums)
+        return unexplained / (weight + PRIOR_ROWS)
 
 
 @dataclass
@@ -65,9 +67,7 @@ class DelayModel:
     def fit(cls, training: DataFrame, target: Target) -> "DelayModel":
         """Learn from facts that all have a delay, in three passes over them."""
         model = cls(target, *_fit_conditions(training, target))
-        for name, keys in _EFFECT_KEYS.items():
-            effect = target.effect(F.col("margin")).alias(name)
-            model.effects[name] = materialize(model._margins(training).groupBy(*keys).agg(effect))
+        model.effects = _fit_effects(model._margins(training), target)
         return model
 
     @classmethod
@@ -198,6 +198,32 @@ def _fit_conditions(training: DataFrame, target: Target) -> tuple[float, dict[st
     return fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))
 
 
+def _fit_effects(training: DataFrame, target: Target) -> dict[str, DataFrame]:
+    """The routes' effects on the facts' ``margin``, and the trucks' on what the routes leave.
+
+    One shuffle by route serves both to find a route's effect and to add it to the route's facts.
+    Only routes too busy for one task are summed first and then joined.
+    """
+    margin, on_route = F.col("margin"), F.isnotnull("origin") & F.isnotnull("destination")
+    rows = training.select(*ROUTE, "truck_id", "delay_minutes", margin)
+    with ScratchFolder(rows.sparkSession, "table") as folder:
+        ordinary, busy = HotGroups(rows, ROUTE, folder).split(rows)
+        of_route = F.when(on_route, target.effect(margin, Window.partitionBy(*ROUTE)))
+        of_busy = busy.groupBy(*ROUTE).agg(target.effect(margin).alias("of_route"))
+        effects = materialize(
+            ordinary.withColumn("of_route", of_route)
+            .unionByName(join_splittable(busy, of_busy, ROUTE, "left"))
+            .groupingSets([list(keys) for keys in _EFFECT_KEYS.values()], *ROUTE, "truck_id")
+            .agg(
+                F.max("of_route").alias("route_effect"),
+                target.effect(margin + F.zeroifnull("of_route")).alias("truck_effect"),
+            )
+        )
+    return {
+        name: effects.dropna(subset=keys).select(*keys, name) for name, keys in _EFFECT_KEYS.items()
+    }
+
+
 def _constant_margin(target: Target, count: int, total: float) -> float:
     if target is Target.MINUTES:
         return total / max(count, 1)

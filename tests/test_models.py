@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -22,8 +23,9 @@ from haulcast.models.severity_limits import tune_severity_limits
 from haulcast.operators.facts import score_shipments
 from haulcast.plans import learning
 from haulcast.plans.scoring import read_facts
-from haulcast.schemas import FACT, MEASURES, SHIPMENTS, WEATHER
+from haulcast.schemas import FACT, MEASURES, ROUTE, SHIPMENTS, WEATHER
 from haulcast.sources.tables import Tables
+from haulcast.workspace import materialize
 from tests.building import shipment, table, weather
 from tests.comparing import assert_same_rows, rows_of
 
@@ -270,3 +272,27 @@ def test_few_distinct_climates_are_a_zone_each(spark, distinct):
 )
 def test_empty_tables_raise_no_error(spark, empty_dir, job, rows):
     assert len(job(spark, empty_dir).collect()) == rows
+
+
+@pytest.mark.parametrize("target", Target)
+def test_one_shuffle_by_route_serves_both_effects(spark, configure, written_plans, target):
+    ends = ["Birch"] * 5 + ["Cedar", "", None]
+    rows = [
+        shipment(destination=ends[n % 8], truck_id=("A", "B", None)[n % 3], delay_minutes=n % 29)
+        for n in range(80)
+    ]
+    facts = score_shipments(table(spark, SHIPMENTS, rows), table(spark, WEATHER, [weather()]))
+    facts = materialize(facts)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    model = DelayModel.fit(facts, target)
+    assert "Join" not in written_plans[-1]
+    assert re.search(r"Exchange hashpartitioning\(origin#\d+, destination#", written_plans[-1])
+
+    in_turn = DelayModel(target, model.intercept, model.coefficients)
+    for name, keys in (("route_effect", ROUTE), ("truck_effect", ["truck_id"])):
+        effect = target.effect(F.col("margin")).alias(name)
+        in_turn.effects[name] = in_turn._margins(facts).groupBy(*keys).agg(effect)
+    expected = rows_of(in_turn.predict(facts))
+    assert_same_rows(model.predict(facts), expected)
+    configure({"spark.haulcast.hotGroupRows": "20"})
+    assert_same_rows(DelayModel.fit(facts, target).predict(facts), expected)
