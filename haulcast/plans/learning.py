@@ -13,7 +13,7 @@ from haulcast.models.severity_limits import tune_severity_limits
 from haulcast.plans.scoring import read_facts
 from haulcast.schemas import TRIP
 from haulcast.sources.lake import Lake
-from haulcast.sources.parquet import write_parquet
+from haulcast.sources.parquet import DENSE_CODEC, write_parquet
 from haulcast.sources.tables import Tables
 from haulcast.workspace import ScratchFolder
 
@@ -43,10 +43,11 @@ def train_and_test(
     path = lake.path(f"models/{name}/{uuid.uuid4().hex}")
     shown = (*TRIP, "origin", "delay_minutes", "delay_risk_score")
     with ScratchFolder(lake.spark, "facts") as scratch:
-        training, test = predictors.split_by_time(scratch.store(facts.drop("landed_at")))
+        facts = scratch.store(facts.drop("landed_at"), codec=DENSE_CODEC)
+        training, test = predictors.split_by_time(facts)
         DelayModel.fit(training, target).save(lake.spark, path)
         predicted = DelayModel.load(lake.spark, path).predict(test).select(*shown, "prediction")
-        stored = write_parquet(predicted, f"{path}/test_predictions")
+        stored = write_parquet(predicted, f"{path}/test_predictions", DENSE_CODEC)
         lake.journal(f"models/{name}").append({"path": path} | errors(training, stored))
     return stored.select(*shown, F.col("prediction").alias(name))
 

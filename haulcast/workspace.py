@@ -56,13 +56,15 @@ class ScratchFolder:
     def path(self) -> str:
         return self._own_path
 
-    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def store(
+        self, rows: DataFrame, partition_by: str | None = None, codec: str | None = None
+    ) -> DataFrame:
         """Compute ``rows`` once into this folder, and return them as stored.
 
         Unless it is discarded earlier, the folder goes when the application ends.
         """
         try:
-            rows.write.parquet(self.path, partitionBy=partition_by)
+            rows.write.parquet(self.path, partitionBy=partition_by, compression=codec)
         finally:
             FileSystem(self._spark).remove_at_exit(self._own_path)
         return self._spark.read.schema(rows.schema).parquet(self.path)
