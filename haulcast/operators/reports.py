@@ -17,6 +17,8 @@ from haulcast.operators.validation import with_score_and_delay
 from haulcast.schemas import CITY_DAY, ORIGIN_DAY, ROUTE
 from haulcast.workspace import materialize
 
+CUBE_CELLS_PER_TASK = 125_000
+
 
 def route_scorecard(facts: DataFrame) -> DataFrame:
     """Volume, trucks, mean and percentile delays, delayed share and mean risk of each route."""
@@ -76,13 +78,22 @@ def rolling_origin_delay(facts: DataFrame, days_back: int = 30) -> DataFrame:
     )
 
 
-def delay_cube(facts: DataFrame) -> DataFrame:
+def delay_cube(facts: DataFrame, cells_per_task: int = CUBE_CELLS_PER_TASK) -> DataFrame:
     """Totals for every combination of origin, month and risk bucket; null marks a subtotal.
 
-    Facts are first summed per truck, as the cube copies each of its input rows eight times.
+    Facts are first summed per truck. These cells are dealt out by origin and truck, about
+    ``cells_per_task`` to a task, and only there copied for the subtotals of month and bucket. So a
+    task tells its trucks apart on its own, and more facts make more tasks, not larger ones.
     """
     dimensions = ("origin", "month_start", "risk_bucket")
-    return (
+    group = [*dimensions, *[f"without_{name}" for name in dimensions]]
+    totals = ("fact_count", "delayed_count", "delay_count", "delay_sum")
+
+    def with_subtotal(rows: DataFrame, name: str) -> DataFrame:
+        both = F.posexplode(F.array(name, F.lit(None))).alias(f"without_{name}", name)
+        return rows.select(*[other for other in rows.columns if other != name], both)
+
+    cells = materialize(
         with_risk_labels(facts)
         .withColumn("month_start", F.trunc("event_date", "month"))
         .groupBy(*dimensions, "truck_id")
@@ -91,13 +102,22 @@ def delay_cube(facts: DataFrame) -> DataFrame:
             F.count_if("is_delayed").alias("delayed_count"),
             *delay_profile(),
         )
-        .cube(*dimensions)
+        .select(*dimensions, "truck_id", *totals)
+    )
+    tasks = 1 + 2 * cells.count() // cells_per_task
+    dealt = with_subtotal(cells, "origin").repartitionByRange(tasks, "origin", "truck_id")
+    return (
+        with_subtotal(with_subtotal(dealt, "month_start"), "risk_bucket")
+        .groupBy(*group, "truck_id")
+        .agg(*[F.sum(name).alias(name) for name in totals])
+        .groupBy(*group)
         .agg(
             F.sum("fact_count").alias("fact_count"),
-            F.count_distinct("truck_id").alias("truck_count"),
+            F.count("truck_id").alias("truck_count"),
             F.sum("delayed_count").alias("delayed_count"),
             profile_mean().alias("avg_delay_mins"),
         )
+        .drop(*group[len(dimensions) :])
     )
 
 
