@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulcast.frames import empty_frame
+from haulcast.operators.hot_keys import HotGroups
 from haulcast.session import setting
 from haulcast.sources.files import FileSystem
 from haulcast.sources.journal import Journal
+from haulcast.sources.parquet import DENSE_CODEC
+from haulcast.workspace import ScratchFolder
 
 KEY_BUCKETS = 2
 KEPT_VERSIONS = 3
@@ -57,6 +60,7 @@ class MergedTable:
         self._recent_folders: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
         configured = int(setting(spark, "keyBuckets") or KEY_BUCKETS) if keys else 1
         self._buckets = self._current().get("buckets", configured)
+        self._identity = [day, *keys] if keys and isinstance(day, str) else None
         day = (F.col(day) if isinstance(day, str) else day).cast("date")
         bucket = F.pmod(F.xxhash64(*keys), F.lit(self._buckets)) if keys else F.lit(0)
         self._part = F.concat_ws("_", day, bucket).alias("part")
@@ -88,10 +92,15 @@ class MergedTable:
         self, rows: DataFrame, parts: Collection[Part] | None = None, batch_id: int | None = None
     ) -> None:
         """Put ``rows`` in place of some or all parts."""
+        self._write(self._with_part(rows).hint("rebalance", "part"), parts, batch_id)
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._part)
+
+    def _write(self, rows: DataFrame, parts: Collection[Part] | None, batch_id: int | None) -> None:
         current = self._current()
         data = f"data/{uuid.uuid4().hex}"
-        by_part = rows.select(*self.schema.names, self._part).hint("rebalance", "part")
-        by_part.write.partitionBy("part").parquet(f"{self._path}/{data}")
+        rows.write.partitionBy("part").parquet(f"{self._path}/{data}", compression=DENSE_CODEC)
         written = {
             name.removeprefix("part="): f"{data}/{name}"
             for name in self._files.names_in(f"{self._path}/{data}")
@@ -122,12 +131,24 @@ class MergedTable:
         """Replace the parts that ``changes`` touch by ``combine`` of their old and new rows.
 
         A ``batch_id`` that was merged before is skipped, which makes it safe to add up counts.
+
+        A table with keys is dealt out in ranges of its day column and keys. If ``combine`` groups
+        by those, that one shuffle serves both it and the write. Changes that share a key in great
+        numbers are combined beforehand, so that no task gets them all.
         """
         if batch_id is not None and self.has_batch(batch_id):
             return
-        if parts := self.parts_of(changes):
-            together = self.read(parts).unionByName(changes.select(*self.schema.names))
-            self.replace(combine(together), parts, batch_id)
+        if not (parts := self.parts_of(changes)):
+            return
+        stored, changes = self.read(parts), changes.select(*self.schema.names)
+        if not self._identity:
+            self.replace(combine(stored.unionByName(changes)), parts, batch_id)
+            return
+        with ScratchFolder(self._spark, "table") as folder:
+            ordinary, crowded = HotGroups(changes, self._identity, folder).split(changes)
+            together = stored.union(ordinary).union(combine(crowded).select(*self.schema.names))
+            merged = combine(together.repartitionByRange(*self._identity))
+            self._write(self._with_part(merged), parts, batch_id)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for a retention job to remove between runs."""

@@ -232,3 +232,21 @@ def test_a_cluster_must_name_its_shared_folder_and_warehouse():
         shared_root(cluster)
     with pytest.raises(RuntimeError, match="warehouse.url"):
         Lake(cluster, "/lake").read_gold()
+
+
+def test_a_merge_shuffles_its_rows_once(spark, lake, configure, written_plans):
+    stored = MergedTable(spark, lake.silver, SHIPMENTS, "event_timestamp", keys=["shipment_id"])
+    first = table(spark, SHIPMENTS, [shipment(0), shipment(1), shipment(1, shipment_id="other")])
+    repeated = [shipment(1, delay_minutes=delay) for delay in range(30)]
+    second = table(spark, SHIPMENTS, [*repeated, shipment(2)])
+    expected = rows_of(latest_reports(first.union(second)))
+    stored.merge(first, latest_reports)
+    stored.merge(second, latest_reports)
+    assert written_plans[-1].count("Exchange") == 1
+    assert_same_rows(stored.read(), expected)
+
+    configure({"spark.haulcast.hotGroupRows": "8"})
+    stored.replace(first)
+    stored.merge(second, latest_reports)
+    assert "partial_max" in written_plans[-1].split("Exchange rangepartitioning")[1]
+    assert_same_rows(stored.read(), expected)
