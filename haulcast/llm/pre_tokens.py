@@ -23,11 +23,13 @@ def character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode version that the tokenizers library knows."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
     points[_SURROGATES] = 0
-    everything = points.tobytes().decode("utf-32-le")
+    planes = [plane.tobytes().decode("utf-32-le") for plane in points.reshape(-1, 1 << 16)]
     classes = np.full(len(points), _OTHER, np.uint8)
     for label, outside in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
         only_members = tokenizers.decoders.Replace(tokenizers.Regex(outside), "")
-        classes[_code_points(only_members.decode([everything]))] = label
+        # The library takes some tens of bytes for each character, so it gets a plane at a time.
+        for plane in planes:
+            classes[_code_points(only_members.decode([plane]))] = label
     return classes
 
 

@@ -10,6 +10,7 @@ filters would learn rare words by heart before they met the telling ones. Two di
 embedding are therefore counted, not learnt: the evidence for label 1 of the word and of its stem.
 """
 
+import mmap
 from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -64,7 +65,10 @@ class TextCnn:
         """Train by the log loss: Adam for the filters, and plain steps for the rows that recur."""
         if not texts:
             return
-        word_rows, targets = [self._word_rows([text])[0] for text in texts], np.array(labels)
+        lengths = [len(Words([text], BY_PUNCTUATION).lengths) for text in texts]
+        word_rows, targets = _in_one_block(lengths, 4, np.uint32), np.array(labels)
+        for text, rows in zip(texts, word_rows):
+            rows[:] = self._word_rows([text])[0]
         weights = _copy_weights(word_rows)
         usual = (weights @ targets + 0.5) / (weights.sum() + 1)
         examples, learnt = self._count_evidence(word_rows, targets, weights, usual)
@@ -95,13 +99,14 @@ class TextCnn:
             present, votes = _votes(rows)
             counts[label, present] += weight * votes
         self._evidence[:] = _sure_excess(counts, usual)
-        examples = []
-        for rows, label, weight in zip(word_rows, targets, weights):
+        evidences = _in_one_block(list(map(len, word_rows)), 2, np.float16)
+        examples = list(map(_Text, word_rows, evidences))
+        for (rows, of_words), label, weight in zip(examples, targets, weights):
             present, votes = _votes(rows)
             of_others = counts[:, present]
             of_others[label] -= weight * votes
             evidence = _sure_excess(of_others, usual).astype(np.float16)
-            examples.append(_with_evidence(rows, evidence[present.searchsorted(rows)]))
+            of_words[:] = _with_evidence(rows, evidence[present.searchsorted(rows)]).evidence
         return examples, counts.sum(axis=0) >= _MIN_VOTES_OF_A_ROW
 
     def _forward(self, texts: list[_Text]) -> tuple[np.ndarray, np.ndarray, _Text]:
@@ -165,6 +170,16 @@ class _Adam:
         self._weights -= rate * mean / (np.sqrt(square) + 1e-6)
 
 
+def _in_one_block(lengths: Sequence[int], width: int, kind: type) -> list[np.ndarray]:
+    """Arrays of these ``lengths`` in one memory map, which goes back to the system after use.
+
+    Thousands of separate arrays would leave the process as large as the fit has made it.
+    """
+    offsets = offsets_of(lengths)
+    block = mmap.mmap(-1, max(1, int(offsets[-1]) * width * np.dtype(kind).itemsize))
+    return np.split(np.ndarray((offsets[-1], width), kind, block), offsets[1:-1])
+
+
 def _with_evidence(rows: np.ndarray, of_rows: np.ndarray) -> _Text:
     return _Text(rows, np.minimum(*of_rows.reshape(-1, 2).T).reshape(-1, 2))
 

@@ -44,9 +44,10 @@ def fit_toxicity_model(
                 room -= size
                 fitting.append((doc_id,))
         wanted = frame_of(docs.sparkSession, fitting, texts.select("doc_id").schema)
-        sample = texts.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
+        sample = texts.join(F.broadcast(wanted), "doc_id").collect()
+    sample.sort(key=lambda row: row.doc_id)
     model = TextCnn()
-    model.fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    model.fit([bytes(row.text) for row in sample], [row.toxic for row in sample])
     return model
 
 

@@ -1,9 +1,10 @@
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
-from haulcast.llm import jobs, toxicity
+from haulcast.llm import jobs, text_cnn, toxicity
 from haulcast.llm.text_cnn import TextCnn, _votes
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, frame, prose, stored_rows, stored_texts, write_corpus
@@ -46,6 +47,18 @@ def fitted_to(phrases: list[str], epochs: int) -> tuple[TextCnn, np.ndarray]:
     return model, model.scores(texts[600:])
 
 
+def test_a_fit_keeps_the_words_of_its_sample_off_the_heap(monkeypatch):
+    monkeypatch.setattr(text_cnn, "_MIN_STEPS", 0)
+    texts, model = [prose(at, 1000).encode() for at in range(300)], TextCnn(buckets=1 << 10)
+    tracemalloc.start()
+    try:
+        model.fit(texts, [at % 2 for at in range(300)], epochs=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * 300 * 1000
+
+
 def test_wide_filters_learn_that_the_order_of_words_matters():
     _, scores = fitted_to(["florp grak", "grak florp"], epochs=40)
     assert scores[::2].max() < 0.3 and scores[1::2].min() > 0.7
