@@ -1,7 +1,7 @@
 """A Parquet table with a folder per day, which loads append to and compaction tidies up."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from math import ceil
 
@@ -66,7 +66,11 @@ class DailyTable:
         days = due.select(self._day, "rows").collect()
         if days:
             own_copy = f"{self._path}/_compaction/copy-{uuid.uuid4().hex}"
-            self._pack(self._scan(), days, own_copy, rows_per_file)
+
+            def copy(packed: DataFrame) -> None:
+                packed.write.mode("append").parquet(own_copy, partitionBy=self._day)
+
+            self._pack(self._scan(), days, rows_per_file, copy)
             self._note(copy=own_copy, rows_per_file=rows_per_file)
             self._finish_compaction()
             self._files.remove(own_copy)
@@ -76,25 +80,29 @@ class DailyTable:
         begun = self._journal.latest()
         if not begun or "copy" not in begun:
             return
-        rows = scan_parquet(self._spark, begun["copy"], self._schema)
+        rows, limit = scan_parquet(self._spark, begun["copy"], self._schema), begun["rows_per_file"]
         days = rows.groupBy(self._day).count().collect()
-        self._pack(rows, days, self._path, begun["rows_per_file"])
+
+        def replace(packed: DataFrame) -> None:
+            replace_partitions(packed, self._path, [self._day], limit)
+
+        self._pack(rows, days, limit, replace)
         self._note()
 
-    def _pack(self, rows: DataFrame, days: Sequence[Row], path: str, rows_per_file: int) -> None:
-        """Replace ``days``, each a date and its row count, at ``path`` without a shuffle.
+    def _pack(self, rows: DataFrame, days: Sequence[Row], limit: int, write: Callable) -> None:
+        """Hand ``days``, each a date and its row count, to ``write`` without a shuffle.
 
         A day's files are read by as many tasks as it needs files. Each task fills all its files
         but the last, so there are less than twice that many.
         """
         packed = [
-            rows.where(F.col(self._day).eqNullSafe(day)).coalesce(ceil(size / rows_per_file))
+            rows.where(F.col(self._day).eqNullSafe(day)).coalesce(ceil(size / limit))
             for day, size in days
         ]
         with overriding(self._spark, _SEPARATE_TASKS):
             for first in range(0, len(packed), _DAYS_PER_WRITE):
                 together = reduce(DataFrame.union, packed[first : first + _DAYS_PER_WRITE])
-                replace_partitions(together, path, [self._day], rows_per_file)
+                write(together)
 
     def _note(self, **details: object) -> None:
         number = (self._journal.latest() or {"number": 0})["number"] + 1
