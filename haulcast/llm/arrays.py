@@ -47,6 +47,21 @@ def changes(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def lengthen_hashes(hashes: np.ndarray, seen: int, size: int) -> np.ndarray:
+    """Turn hashes of the ``seen`` items from each position on into signed ones of ``size``."""
+    while step := min(seen, size - seen):
+        hashes, seen = hashes[:-step] * GOLDEN + hashes[step:], seen + step
+    return mix(hashes).view(np.int64)
+
+
+def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of the ``size`` values from each position on."""
+    seen = 1
+    while step := min(seen, size - seen):
+        values, seen = np.minimum(values[:-step], values[step:]), seen + step
+    return values
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in ascending order. On hashes, a plain sort beats ``np.unique``."""
     ordered = np.sort(values)

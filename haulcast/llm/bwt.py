@@ -2,8 +2,8 @@
 
 Each shard's suffixes are sorted once, alone. Merging finds the interleave: which shard's next row
 takes each place in the joint order (Holt and McMillan, Bioinformatics 2014). It starts out right to
-one symbol and is refined until it is right to the wanted length. Here each refinement doubles that
-length and skips the blocks that are settled. Rows still in one block share that long a prefix.
+a few symbols and is refined until it is right to the wanted length. Here each refinement doubles
+that length and skips the blocks that are settled. Rows still in one block share that long a prefix.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,13 +12,19 @@ import numpy as np
 
 from haulcast.llm.arrays import changes, offsets_of
 
+Strings = Sequence[bytes] | Sequence[np.ndarray]
+
 SHARDS = 4
 
 _END = 0
 
 
-def as_symbols(strings: Sequence[bytes]) -> np.ndarray:
-    """The strings' bytes as the symbols 1 to 256, with an end mark after each string."""
+def as_symbols(strings: Strings) -> np.ndarray:
+    """The strings' bytes or numbers as symbols from 1 on, with an end mark after each string."""
+    if isinstance(strings[0], np.ndarray):
+        ends = offsets_of([len(string) for string in strings])[1:]
+        symbols = np.insert(np.concatenate(strings) + 1, ends, _END)
+        return symbols.astype(np.min_scalar_type(symbols.max()))
     symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8) + np.uint16(1)
     symbols[offsets_of([len(string) + 1 for string in strings])[1:] - 1] = _END
     return symbols
@@ -49,11 +55,21 @@ def merge(transforms: Sequence[np.ndarray], length: int) -> tuple[np.ndarray, np
     firsts = offsets_of([len(shard) for shard in transforms])
     # The k-th row to start with a symbol goes on in the row that has its k-th occurrence.
     onward = np.concatenate([np.argsort(t, stable=True) + at for t, at in zip(transforms, firsts)])
-    interleave = _Blocks(_with_distinct_ends(np.concatenate(transforms)[onward]), stable=True)
-    common = np.zeros(len(onward), np.int32)
-    common[interleave.joined] = depth = 1
+    heads, depth = _with_distinct_ends(np.concatenate(transforms)[onward]), 1
+    bits = max(int(heads.max()).bit_length(), 1)
     # ``onward`` skips ``depth`` symbols, and ``last_skip`` gathers what is left after the doubling.
     remainder, last_skip = length - (1 << length.bit_length() - 1), np.arange(len(onward))
+    # While a row's first symbols fit into one number, their doublings share one sort.
+    while 2 * depth <= min(length, 62 // bits):
+        heads = (heads << depth * bits) | heads[onward]
+        if remainder & depth:
+            last_skip = onward[last_skip]
+        onward, depth = onward[onward], 2 * depth
+    interleave, common = _Blocks(heads, stable=True), np.zeros(len(onward), np.int32)
+    ordered = heads[interleave.rows]
+    differing = ordered[1:] ^ ordered[:-1]
+    for shared in (1 << power for power in range(depth.bit_length())):
+        common[1:][differing < 1 << (depth - shared) * bits] = shared
     while depth < length and len(interleave.unsettled):
         skip = onward if 2 * depth <= length else last_skip
         interleave.refine(skip[interleave.rows[interleave.unsettled]])
@@ -65,9 +81,9 @@ def merge(transforms: Sequence[np.ndarray], length: int) -> tuple[np.ndarray, np
 
 
 def repeated_spans(
-    strings: Sequence[bytes], copies: Sequence[int], length: int
+    strings: Strings, copies: Sequence[int], length: int
 ) -> Iterator[tuple[int, int, int]]:
-    """The string number, start and end of spans whose ``length``-byte windows all occur twice.
+    """The string number, start and end of spans whose ``length``-symbol windows all occur twice.
 
     A string counts as often as ``copies`` says. Neighbouring strings are dealt to different shards:
     if similar ones are listed together, each shard has few long repeats and is quick to sort.

@@ -15,7 +15,7 @@ from haulcast.llm.decontamination import find_leaks
 from haulcast.llm.language_model import fit_language_model, score_texts
 from haulcast.llm.near_duplicates import duplicate_groups
 from haulcast.llm.quality import LINE_FAULTS, clean_lines
-from haulcast.llm.repeats import remove_repeats
+from haulcast.llm.repeats import PASSAGE_WORDS, remove_repeats
 from haulcast.llm.scratch import keep
 from haulcast.llm.secret_scan import find_secrets
 from haulcast.llm.shingles import Similarity
@@ -90,13 +90,19 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    Repeated passages of over 50 words are reported too, even those too short to be removed.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeats(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         _length("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_passage_words",
+        (F.col("n_passage_words") > 0).alias("has_repeated_passage"),
     )
 
 

@@ -9,19 +9,30 @@ stretch, their anchor, so the suffixes can be divided by anchor without parting
 3. Tasks merge the shard transforms of some anchors' pieces and read off the repeated intervals.
 4. The pieces of an anchor too common for one task, as in a stock phrase, go through these steps
    again with a longer anchor. In the end it is the window itself, whose copies collapse in step 2.
+
+Passages of a number of words are found by the same steps, with words in place of bytes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.llm import bwt
-from haulcast.llm.arrays import changes, eight_byte_view, merge_spans, mix, replace_spans
+from haulcast.llm import bwt, passages
+from haulcast.llm.arrays import (
+    changes,
+    eight_byte_view,
+    lengthen_hashes,
+    merge_spans,
+    replace_spans,
+    sliding_minimum,
+)
 from haulcast.llm.batches import (
     Columns,
     each_text,
@@ -35,17 +46,31 @@ from haulcast.llm.scratch import Scratch, keep
 from haulcast.operators.hot_keys import join_splittable
 
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 51
 ANCHOR_GROUP_BYTES = 1 << 18
 
 _ANCHOR_PERCENTS = (8, 64, 96, 100)
+_WORD_ANCHOR_PERCENTS = (16, 64, 96, 100)
 _MERGED_BYTES = 1 << 16
 _FIELDS = "n_bytes long, n_removed long, removed array<array<long>>, kept binary"
+_PASSAGE_FIELDS = "passages array<array<long>>, n_passage_words long"
 _PIECE_FIELDS = """source binary, start int, size int, digest binary, anchor long, copies long,
     anchor_count long"""
 
 
+class _Windows(NamedTuple):
+    """Windows of ``length`` bytes or words, with the ways to ``cut`` and ``search`` pieces."""
+
+    length: int
+    cut: Callable[[Sequence[bytes], int, int], np.ndarray]
+    search: Callable[[Sequence[bytes], Sequence[int], int], Iterable[tuple[int, int, int]]]
+
+
 def remove_repeats(
-    docs: DataFrame, length: int = REPEAT_BYTES, group_bytes: int = ANCHOR_GROUP_BYTES
+    docs: DataFrame,
+    length: int = REPEAT_BYTES,
+    group_bytes: int = ANCHOR_GROUP_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id`` and the UTF-8 bytes that are ``kept`` of its ``n_bytes``.
 
@@ -54,52 +79,78 @@ def remove_repeats(
     and end, and ``n_removed`` their bytes. A cut may split a character, so ``kept`` is binary.
     ``group_bytes`` bounds the pieces of one anchor that a task takes, and changes no result.
 
+    With ``passage_words``, windows of that many words that also start anywhere else are found too,
+    however few their bytes and whatever their spacing or case of A-Z. That removes nothing more:
+    ``passages`` has their runs as bytes of the input, and ``n_passage_words`` their words.
+
     A null text is empty. Repeated rows are copies of each other, and ids need not be unique.
     """
     rows = docs.select("doc_id", text_digest(), utf8())
-    anchor_sizes = sorted({max(1, length * percent // 100) for percent in _ANCHOR_PERCENTS})
-    with Scratch() as scratch:
-        texts = rows.select("digest", "text", F.lit(1).cast("long").alias("copies"))
-        by_text = keep(_repeated_spans(texts, length, anchor_sizes, group_bytes, scratch))
+    texts = rows.select("digest", "text", F.lit(1).cast("long").alias("copies"))
+
+    def spans_of(windows: _Windows, percents: Sequence[int]) -> DataFrame:
+        anchor_sizes = sorted({max(1, windows.length * percent // 100) for percent in percents})
+        with Scratch() as scratch:
+            return keep(_repeated_spans(texts, windows, anchor_sizes, group_bytes, scratch))
+
+    by_text = spans_of(_Windows(length, _cut_each, bwt.repeated_spans), _ANCHOR_PERCENTS)
+    fields, describe = _FIELDS, _without_spans
+    if passage_words:
+        windows = _Windows(passage_words, passages.cut_pieces, passages.repeated_spans)
+        found = spans_of(windows, _WORD_ANCHOR_PERCENTS).toDF("digest", "passages")
+        by_text = by_text.join(found, "digest", "full")
+        fields, describe = f"{_FIELDS}, {_PASSAGE_FIELDS}", _with_passages
     # Spans grow with the corpus, so one plan serves all sizes: no broadcast, and no sort of texts.
     marked = join_splittable(rows, by_text.hint("shuffle_hash"), ["digest"], "left")
-    cut = with_text_fields(marked, _FIELDS, each_text(_without_spans), also=["spans"])
+    cut = with_text_fields(marked, fields, each_text(describe), also=by_text.columns[1:])
     return cut.withColumn("kept", F.coalesce("kept", "text")).drop("digest", "text", "spans")
 
 
 def cut_pieces(text: bytes, length: int, anchor_size: int) -> Iterator[tuple[int, int, int, int]]:
-    """The start and size of each piece, its anchor's hash, and how often the piece holds that."""
+    """The start and size of each piece, its anchor's hash, and how often the text holds that."""
     if len(text) < length:
         return
     hashes, choices = _stretch_hashes(text, anchor_size), length - anchor_size + 1
-    least, seen = hashes, 1
-    while step := min(seen, choices - seen):
-        least, seen = np.minimum(least[:-step], least[step:]), seen + step
-    for first, end in pairwise([*np.flatnonzero(changes(least)).tolist(), len(least)]):
+    least = sliding_minimum(hashes, choices)
+    firsts = np.flatnonzero(changes(least))
+    anchors = least[firsts].tolist()
+    held = Counter(hashes[hashes <= max(anchors)].tolist())
+    for anchor, (first, end) in zip(anchors, pairwise([*firsts.tolist(), len(least)])):
         # In periodic text one anchor goes on and on, so a piece takes ``length`` windows at most.
         for start in range(first, end, length):
-            windows = min(length, end - start)
-            held = np.count_nonzero(hashes[start : start + windows + choices - 1] == least[first])
-            yield start, windows + length - 1, int(least[first]), int(held)
+            yield start, min(length, end - start) + length - 1, anchor, held[anchor]
+
+
+def _cut_each(texts: Sequence[bytes], length: int, anchor_size: int) -> np.ndarray:
+    pieces = [
+        (number, *piece)
+        for number, text in enumerate(texts)
+        for piece in cut_pieces(text, length, anchor_size)
+    ]
+    return np.array(pieces, np.int64).reshape(-1, 5)
 
 
 def _repeated_spans(
-    texts: DataFrame, length: int, anchor_sizes: Sequence[int], group_bytes: int, scratch: Scratch
+    texts: DataFrame,
+    windows: _Windows,
+    anchor_sizes: Sequence[int],
+    group_bytes: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """The ``digest`` and ``spans`` of the ``texts`` with repeats. Each counts as its ``copies``."""
     with Scratch() as briefly:
-        pieces = briefly.store(_pieces(texts, length, anchor_sizes[0]))
+        pieces = briefly.store(_pieces(texts, windows, anchor_sizes[0]))
         anchors = pieces.groupBy("anchor").agg(F.sum("anchor_count").alias("total"))
         recurring = anchors.where(F.col("total") > 1).select("anchor")
         pieces = scratch.store(join_splittable(pieces, recurring, ["anchor"]))
     different = scratch.store(_with_bytes(pieces, texts))
 
     crowded = (F.col("anchor_bytes") > group_bytes) & F.lit(len(anchor_sizes) > 1)
-    found = _merge_transforms(different.where(~crowded), length)
+    found = _merge_transforms(different.where(~crowded), windows)
     left_over = different.where(crowded).select("digest", "text", "copies")
     if not left_over.isEmpty():
         found = found.union(
-            _repeated_spans(left_over, length, anchor_sizes[1:], group_bytes, scratch)
+            _repeated_spans(left_over, windows, anchor_sizes[1:], group_bytes, scratch)
         )
     return _spans_of_sources(join_splittable(pieces, scratch.store(found), ["digest"]))
 
@@ -115,15 +166,19 @@ def _spans_of_sources(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("source").agg(gathered).select("source", merged).toDF("digest", "spans")
 
 
-def _pieces(texts: DataFrame, length: int, anchor_size: int) -> DataFrame:
-    def describe(text: bytes, source: bytes, copies: int) -> Iterator[tuple]:
-        for start, size, anchor, held in cut_pieces(text, length, anchor_size):
-            digest = xxhash.xxh3_128_digest(text[start : start + size])
-            yield source, start, size, digest, anchor, copies, copies * held
+def _pieces(texts: DataFrame, windows: _Windows, anchor_size: int) -> DataFrame:
+    def describe(batch: list[bytes], sources: list[bytes], copies: list[int]) -> Columns:
+        numbers, starts, sizes, anchors, held = windows.cut(batch, windows.length, anchor_size).T
+        owners, counts = numbers.tolist(), np.array(copies)[numbers]
+        digests = [
+            xxhash.xxh3_128_digest(batch[owner][start : start + size])
+            for owner, start, size in zip(owners, starts.tolist(), sizes.tolist())
+        ]
+        own_sources = [sources[owner] for owner in owners]
+        return own_sources, starts, sizes, digests, anchors, counts, counts * held
 
     def cut(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for batch in batches:
-            yield list(zip(*(piece for row in zip(*batch) for piece in describe(*row))))
+        return (describe(*batch) for batch in batches)
 
     return map_texts(texts, _PIECE_FIELDS, cut, also=["digest", "copies"])
 
@@ -141,10 +196,11 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     return sources.join(wanted, "source").select("anchor", "anchor_bytes", "digest", "copies", text)
 
 
-def _merge_transforms(pieces: DataFrame, length: int) -> DataFrame:
+def _merge_transforms(pieces: DataFrame, windows: _Windows) -> DataFrame:
     def search(anchors: list[list[tuple]]) -> Iterator[tuple]:
         strings, digests, copies = zip(*(piece for group in anchors for piece in group))
-        for number, spans in groupby(bwt.repeated_spans(strings, copies, length), itemgetter(0)):
+        found = windows.search(strings, copies, windows.length)
+        for number, spans in groupby(found, itemgetter(0)):
             yield digests[number], [span[1:] for span in spans]
 
     fields, also = "digest binary, spans array<array<long>>", ["digest", "copies"]
@@ -155,12 +211,18 @@ def _stretch_hashes(text: bytes, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each position on."""
     seen = 8 if size >= 8 else 1
     hashes = (eight_byte_view(text) if size >= 8 else np.frombuffer(text, np.uint8)).astype("u8")
-    while step := min(seen, size - seen):
-        hashes, seen = mix(hashes[:-step]) + hashes[step:], seen + step
-    return mix(hashes).view(np.int64)
+    return lengthen_hashes(hashes, seen, size)
 
 
 def _without_spans(text: bytes, spans: list[list[int]] | None) -> tuple:
     runs = merge_spans(spans or [])
     kept = replace_spans(text, runs, b"") if runs else None
     return len(text), sum(end - start for start, end in runs), runs, kept
+
+
+def _with_passages(
+    text: bytes, spans: list[list[int]] | None, found: list[list[int]] | None
+) -> tuple:
+    runs = found or []
+    n_words = sum(len(text[start:end].split()) for start, end in runs)
+    return *_without_spans(text, spans), runs, n_words

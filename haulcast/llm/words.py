@@ -27,7 +27,8 @@ class Words:
         self._eights = eight_byte_view(data)
         self._starts = edges[::2].copy()
         self.lengths = edges[1::2] - self._starts
-        self.offsets = np.searchsorted(self._starts, offsets_of([len(text) + 1 for text in texts]))
+        self._origins = offsets_of([len(text) + 1 for text in texts]) + 1
+        self.offsets = np.searchsorted(self._starts, self._origins)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
@@ -49,5 +50,11 @@ class Words:
         taken = np.minimum(self.lengths, size)
         return mix(self._read(self._starts + self.lengths - taken, taken))
 
+    def span(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of their own text at which runs of the words ``first`` to ``end`` lie."""
+        origins = self._origins[self.offsets.searchsorted(first, side="right") - 1]
+        ends = self._starts[end - 1] + self.lengths[end - 1]
+        return self._starts[first] - origins, ends - origins
+
     def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return self._eights[starts] & _LOW_BYTES.take(lengths, mode="clip")

@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from haulcast.llm import bwt, jobs, repeats
+from haulcast.llm import bwt, jobs, passages, repeats
 from haulcast.llm.arrays import merge_spans
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, prose, sha256, stored_texts
+from tests.llm.corpora import documents, prose, sha256, stored_texts, write_corpus
 
 few_letters = st.lists(st.sampled_from(b"\0a\xff"), max_size=40).map(bytes)
+few_words = st.lists(st.sampled_from([b"a ", b"A\n", b"b ", b" ", b"\xff"])).map(b"".join)
 
 
 def removed_runs(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
@@ -27,6 +28,23 @@ def removed_runs(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]
     return runs
 
 
+def passage_words(texts: list[bytes], length: int) -> list[set[int]]:
+    """For each text, the numbers of its words that lie in a repeated window."""
+    split = [tuple(text.lower().split()) for text in texts]
+    windows = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in split]
+    counts = Counter(window for own in windows for window in own)
+    repeated = [[at for at, window in enumerate(own) if counts[window] > 1] for own in windows]
+    return [{word for at in own for word in range(at, at + length)} for own in repeated]
+
+
+def words_within(text: bytes, spans: list) -> set[int]:
+    return {
+        number
+        for number, word in enumerate(re.finditer(rb"\S+", text))
+        if any(start <= word.start() and word.end() <= end for start, end in spans)
+    }
+
+
 def test_job_matches_a_count_of_all_windows(spark, corpus):
     rows = [(doc_id, text.encode()) for doc_id, text in stored_texts(corpus)]
     expected = []
@@ -34,9 +52,36 @@ def test_job_matches_a_count_of_all_windows(spark, corpus):
         gone = {at for run in runs for at in range(*run)}
         kept = bytes(byte for at, byte in enumerate(text) if at not in gone)
         expected.append((doc_id, len(text), len(gone), len(runs), sha256(kept)))
+    in_passages = passage_words([text for _, text in rows], 51)
+    expected = [(*row, len(words), bool(words)) for row, words in zip(expected, in_passages)]
     assert_same_rows(jobs.repeated_passages(spark, corpus), expected)
 
 
+def test_a_passage_of_over_50_short_words_is_reported_but_not_removed(spark, tmp_path):
+    long, short = (" ".join(f"w{at}" for at in range(*ends)) for ends in [(0, 51), (100, 150)])
+    texts = [f"a {long} b", f"é {long.upper()}".replace(" ", "\r\n"), f"c {short} d", short, None]
+    corpus = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    found = jobs.repeated_passages(spark, corpus)
+    assert_same_rows(
+        found.select("doc_id", "n_removed", "n_passage_words", "has_repeated_passage"),
+        [(0, 0, 51, True), (1, 0, 51, True), (2, 0, 0, False), (3, 0, 0, False), (4, 0, 0, False)],
+    )
+
+
+def test_passages_with_a_crowded_anchor_or_a_short_period_are_all_found(spark):
+    phrase = prose("stock", 40).split()
+    texts = [
+        " ".join([prose(at, 20), *phrase[: 10 + at % 3 * 15], prose(-at - 0.5, 20)])
+        for at in range(60)
+    ]
+    texts += ["la " * 20, "lo " * 21, "tick tock " * 90, *[prose("copied", 20)] * 2]
+    found = repeats.remove_repeats(documents(spark, texts), group_bytes=1_000, passage_words=20)
+    rows, encoded = found.orderBy("doc_id").collect(), [text.encode() for text in texts]
+    expected = passage_words(encoded, 20)
+    assert [words_within(text, row.passages) for text, row in zip(encoded, rows)] == expected
+    assert [row.n_passage_words for row in rows] == [len(words) for words in expected]
+
+
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     passage = "".join(random.Random(0).choices("abcdefgh", k=1200))
     texts = [f"1{passage[:400]}2", f"3{passage[:400]}4", f"5{passage[400:799]}6", passage[400:799]]
@@ -72,6 +117,15 @@ def test_merged_shards_give_the_repeated_windows(strings, length, first_has_a_co
         assert merge_spans(span[1:] for span in found if span[0] == number) == expected[number]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(few_words, min_size=1, max_size=7), st.integers(1, 6))
+def test_merged_shards_give_the_repeated_windows_of_words(texts, length):
+    found = list(passages.repeated_spans(texts, [1] * len(texts), length))
+    for number, expected in enumerate(passage_words(texts, length)):
+        spans = [span[1:] for span in found if span[0] == number]
+        assert words_within(texts[number], spans) == expected
+
+
 def test_the_interleave_keeps_each_shards_order_and_gives_the_joint_transform():
     shards = [[b"banana", b"bandana"], [b"ananas", b"banana"]]
     transforms = [bwt.transform(bwt.as_symbols(strings))[0] for strings in shards]
