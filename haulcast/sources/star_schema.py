@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haulcast.frames import empty_frame
@@ -23,6 +23,10 @@ FACT_KEYS = {
     "truck_key": ("truck", ("truck_id",)),
 }
 
+# The key by which each dimension's facts are counted.
+_COUNTED_KEYS = {"city": "origin_key", "route": "route_key", "truck": "truck_key"}
+# A power of two, so that a mask picks the slice. ``pmod`` is nullable, and the null check that
+# Spark would add to one of the numbering's two branches keeps them from sharing a scan.
 _NUMBERING_SLICES = 4096
 
 
@@ -41,16 +45,18 @@ class StarSchema:
         A load counts once it is finished. One that was stopped is redone by the next call.
         """
         with ScratchFolder(self._lake.spark, "table") as scratch:
-            roads = scratch.store(facts.select(*ROUTE).distinct())
-            self._load(facts.select(*FACT.names), roads, _catalog_members(cities, routes))
+            roads, trucks = _roads_and_trucks(facts, scratch)
+            self._load(facts.select(*FACT.names), roads, trucks, _catalog_members(cities, routes))
 
-    def _load(self, facts: DataFrame, roads: DataFrame, listed: dict[str, DataFrame]) -> None:
+    def _load(
+        self, facts: DataFrame, roads: DataFrame, trucks: DataFrame, listed: dict[str, DataFrame]
+    ) -> None:
         """Cities and routes are looked up for the facts' distinct ``roads``, not for each fact."""
         last = self._last_load()
         load = last["load"] + 1
 
         def extend(kind: str) -> int:
-            names, source = DIMENSIONS[kind], facts if kind == "truck" else roads
+            names, source = DIMENSIONS[kind], trucks if kind == "truck" else roads
             used = [source.select(*columns) for of, columns in FACT_KEYS.values() if of == kind]
             members = reduce(DataFrame.union, used, listed[kind]).dropna().distinct()
             numbered = sliced_running_total(
@@ -58,12 +64,14 @@ class StarSchema:
                 "place",
                 F.lit(1),
                 keys=[],
-                slices=F.pmod(F.xxhash64(*names), _NUMBERING_SLICES),
+                slices=F.xxhash64(*names).bitwiseAND(_NUMBERING_SLICES - 1),
                 order=names,
             )
             new = numbered.select(*names, (F.col("place") + last[kind]).alias("member_key"))
-            stored = write_parquet(new, self._path(f"dim_{kind}/first_load={load}"), DENSE_CODEC)
-            return last[kind] + stored.count()
+            written = Observation()
+            new = new.observe(written, F.max("member_key").alias("last_key"))
+            write_parquet(new, self._path(f"dim_{kind}/first_load={load}"), DENSE_CODEC)
+            return written.get["last_key"] or last[kind]
 
         def with_key(rows: DataFrame, key: str) -> DataFrame:
             kind, columns = FACT_KEYS[key]
@@ -98,15 +106,12 @@ class StarSchema:
         """Every member, whether a catalog has it ``listed``, and its facts (a city's as origin)."""
         listed = _catalog_members(cities, routes)
 
-        def usage(key: str) -> DataFrame:
-            kind = FACT_KEYS[key][0]
+        def members(kind: str) -> DataFrame:
             names = DIMENSIONS[kind]
             catalog = cities.select("city") if kind == "city" else listed[kind]
-            counts = self.fact().groupBy(F.col(key).alias("member_key")).count()
             return (
                 self.dimension(kind)
                 .join(catalog.distinct().withColumn("listed", F.lit(True)), list(names), "left")
-                .join(counts, "member_key", "left")
                 .select(
                     F.lit(kind).alias("kind"),
                     F.col(names[0]).alias("member_name"),
@@ -114,11 +119,16 @@ class StarSchema:
                     "member_key",
                     F.isnotnull("listed").alias("listed"),
                     "first_load",
-                    F.zeroifnull("count").alias("fact_count"),
                 )
             )
 
-        return reduce(DataFrame.union, map(usage, ["origin_key", "route_key", "truck_key"]))
+        keys = self.fact().select(*[F.col(key).alias(kind) for kind, key in _COUNTED_KEYS.items()])
+        member = ["kind", "member_key"]
+        counts = keys.unpivot([], keys.columns, *member).groupBy(*member).count()
+        all_members = reduce(DataFrame.union, map(members, DIMENSIONS))
+        return all_members.join(counts, member, "left").select(
+            *all_members.columns, F.zeroifnull("count").alias("fact_count")
+        )
 
     def _members(self, kind: str, load: int) -> DataFrame:
         schema = schema_of(**dict.fromkeys(DIMENSIONS[kind], TEXT), member_key=LONG, first_load=INT)
@@ -134,6 +144,14 @@ class StarSchema:
         return self._lake.path(f"gold/star/{table}")
 
 
+def _roads_and_trucks(facts: DataFrame, folder: ScratchFolder) -> tuple[DataFrame, DataFrame]:
+    """The distinct roads and trucks of ``facts``, nulls included, stored in one pass over them."""
+    distinct = facts.groupingSets([ROUTE, ["truck_id"]], *ROUTE, "truck_id")
+    is_road = F.grouping("truck_id") == 1
+    stored = folder.store(distinct.agg(is_road.alias("is_road")), partition_by="is_road")
+    return stored.where("is_road").select(*ROUTE), stored.where("NOT is_road").select("truck_id")
+
+
 def _by_road(rows: DataFrame) -> DataFrame:
     """Both ends as one ``road``, which equals itself even if an end is null."""
     return rows.withColumn("road", F.struct(*ROUTE)).drop(*ROUTE)

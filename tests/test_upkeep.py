@@ -7,7 +7,7 @@ import pytest
 from haulcast.cli import main
 from haulcast.operators.facts import build_fact, fact_changes, score_shipments
 from haulcast.plans.publishing import daily_silver, publish_silver, publish_star
-from haulcast.schemas import CITIES, ROUTES, SHIPMENTS, WEATHER
+from haulcast.schemas import CITIES, FACT, ROUTES, SHIPMENTS, WEATHER
 from haulcast.sources import daily_table, star_schema
 from haulcast.sources.daily_table import DailyTable
 from haulcast.sources.journal import Journal
@@ -92,6 +92,45 @@ def test_star_facts_pass_one_join_for_their_road_and_one_for_their_truck(spark,
     assert joins_above_facts == [2]
 
 
+def test_a_star_load_scans_the_facts_for_members_once(spark, lake, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    shipments, days = table(spark, SHIPMENTS, [shipment()]), table(spark, WEATHER, [weather()])
+    publish_star(lake, shipments, days, table(spark, CITIES, []), table(spark, ROUTES, []))
+    *for_members, for_fact = [plan.count(lake.silver) for plan in written_plans]
+    assert (sum(for_members), for_fact) == (1, 1)
+
+
+def test_star_members_of_all_kinds_are_counted_in_one_scan(spark, lake, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    shipments, days = table(spark, SHIPMENTS, [shipment()]), table(spark, WEATHER, [weather()])
+    catalogs = table(spark, CITIES, []), table(spark, ROUTES, [])
+    usage = publish_star(lake, shipments, days, *catalogs).member_usage(*catalogs)
+    assert usage._jdf.queryExecution().executedPlan().toString().count("gold/star/fact") == 1
+
+
+def test_star_counts_repeats_and_takes_no_null_for_a_member(spark, lake):
+    days = table(spark, WEATHER, [weather()])
+    catalogs = table(spark, CITIES, []), table(spark, ROUTES, [])
+    sent = [shipment(), shipment(), shipment(destination=None), shipment(truck_id="Alder")]
+    facts = build_fact(table(spark, SHIPMENTS, sent), days).union(table(spark, FACT, [{}]))
+    star = StarSchema(lake)
+    for load in (facts.limit(0), facts.where("truck_id = 'Alder'"), facts.limit(0), facts):
+        star.publish(load, *catalogs)
+
+    assert_same_rows(star.named_fact(), facts)
+    assert_same_rows(star.dimension("truck"), [("Alder", 1, 2), ("TRK-100", 2, 4)])
+    assert_same_rows(
+        star.member_usage(*catalogs).select("kind", "member_name", "destination", "fact_count"),
+        [
+            ("city", "Alder", None, 4),
+            ("city", "Birch", None, 0),
+            ("route", "Alder", "Birch", 3),
+            ("truck", "Alder", None, 1),
+            ("truck", "TRK-100", None, 3),
+        ],
+    )
+
+
 def test_both_have_a_command(spark, lasting_lake, empty_dir):
     shipments, days = table(spark, SHIPMENTS, [shipment()]), table(spark, WEATHER, [weather()])
     publish_silver(lasting_lake, shipments, days)
