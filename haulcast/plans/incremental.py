Stop shuffling overruled readings in silver_rescore_revised_weather

Symptom: silver_rescore_revised_weather shuffled 695 MB for 0.09 GB of input.
Evidence: Responses were shuffled to remove copies (27 MB), which scattered each city's overlapping fetches, so 1.8 million readings were shuffled again (55 MB) to keep 0.55 million. Nearly all the rest is the joins of facts to weather and the layout of the stored table, which stay.
Fix: Deal the responses out by city, in a number of tasks that grows with them, so that one shuffle serves both the removal of copies and the pick of each day's last rain and wind. Cities above hotGroupRows stay spread over the tasks.
Effect: at 1 GB of input CPU 1074 -> 1077 s, shuffle 7.06 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.63 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 371 -> 252 MB; at 6 GB of input CPU 4098 -> 3158 s, shuffle 42.66 -> 37.38 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 9.65 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 847 -> 604 MB; with hot keys, at 1 GB of input CPU 973 -> 635 s, shuffle 7.06 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.62 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 371 -> 252 MB.

@@ -18,7 +18,7 @@ from haulcast.operators.facts import (
     score_shipments,
     with_risk_score,
 )
-from haulcast.operators.hot_keys import join_splittable, latest_per_key
+from haulcast.operators.hot_keys import HotGroups, join_splittable, latest_per_key
 from haulcast.operators.shipment_quality import is_identified, latest_reports
 from haulcast.operators.weather_history import revision_history
 from haulcast.schemas import (
@@ -49,6 +49,9 @@ __all__ = [
 
 DATED_FACT = schema_of(FACT, event_date=DATE)
 
+# Tasks are sized by this count, as readings take far more room than their compressed responses.
+_RESPONSES_PER_TASK = 5_000
+
 
 class DailySilver:
     """Silver divided by ``event_date``, to which shipments are added in the order they landed.
@@ -116,6 +119,22 @@ class DailySilver:
         return self._lake.path(f"silver/newest_landed/{span['load']:09d}")
 
 
+def latest_rain_and_wind(responses: DataFrame, folder: ScratchFolder) -> DataFrame:
+    """Each city-day's last reading in the raw ``responses``, with the measures that grade it.
+
+    A city's responses mostly cover the same days. Once they are dealt out by city, their copies and
+    overruled readings go without a further shuffle. Hot cities stay spread over the tasks.
+    """
+    ordinary, crowded = HotGroups(responses, ["city"], folder).split(responses)
+    by_city = ordinary.repartition(1 + responses.count() // _RESPONSES_PER_TASK, "city")
+
+    def latest(answers: DataFrame) -> DataFrame:
+        fetched = readings.weather_readings(answers).drop("max_temp_c", "filled_values")
+        return readings.latest_readings(fetched)
+
+    return latest(by_city).union(latest(crowded))
+
+
 def apply_revised_weather(table: MergedTable, shipments: DataFrame, newest: DataFrame) -> DataFrame:
     """Rescore a table of facts where the ``newest`` readings grade a day anew; return the changes.
 
@@ -202,8 +221,9 @@ def silver_rescore_revised_weather(spark: SparkSession, data_dir: str) -> DataFr
     if not table.parts():
         graded = join_origin_weather(tables.shipments, city_day_severity(tables.weather))
         table.replace(with_risk_score(graded))
-    newest = readings.latest_readings(readings.weather_readings(tables.responses))
-    return apply_revised_weather(table, tables.shipments, newest)
+    with ScratchFolder(spark, "table") as scratch:
+        newest = latest_rain_and_wind(tables.responses, scratch)
+        return apply_revised_weather(table, tables.shipments, newest)
 
 
 def weather_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Merges and increments may be repeated, reordered and stopped without changing their result."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from haulcast.operators import readings
@@ -7,10 +8,11 @@ from haulcast.operators.facts import build_fact, project_fact
 from haulcast.operators.shipment_quality import is_identified, latest_reports
 from haulcast.plans import incremental
 from haulcast.plans.incremental import DATED_FACT, DailySilver
-from haulcast.schemas import SHIPMENTS, WEATHER, WEATHER_HISTORY
+from haulcast.schemas import RESPONSES, SHIPMENTS, WEATHER, WEATHER_HISTORY
 from haulcast.sources.journal import Journal
 from haulcast.sources.merged_table import MergedTable
 from haulcast.sources.tables import Tables
+from haulcast.workspace import ScratchFolder
 from tests.building import at, body, day, response, shipment, table, weather, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -109,3 +111,46 @@ def test_revised_weather_is_applied_once(spark, tmp_path, lasting_lake):
         stored.read().select("event_date", "weather_severity_score"),
         [(day(-9), 1), (day(0), 1), (day(1), 5), (day(1), 5), (day(2), 3)],
     )
+
+
+def test_rescoring_shuffles_responses_once_and_not_their_readings(spark, tmp_path, monkeypatch):
+    apply, plans = incremental.apply_revised_weather, []
+
+    def noting(stored, shipments, newest):
+        plans.append(newest._jdf.queryExecution().executedPlan().toString())
+        return apply(stored, shipments, newest)
+
+    monkeypatch.setattr(incremental, "apply_revised_weather", noting)
+    answers = [response(1, body([30])), response(2, body([6]), run=1)]
+    data_dir = write_tables(tmp_path, shipments=[shipment()], weather_responses=answers)
+    changes = incremental.silver_rescore_revised_weather(spark, data_dir)
+    assert rows_of(changes.select("new_severity")) == [(3,)]
+    _, *shuffled = plans[0].split("FileScan")[0].split("Exchange")
+    assert len(shuffled) == 1 and "Generate" not in shuffled[0]
+
+
+@pytest.mark.parametrize("hot_rows", [4, 100])
+def test_the_last_rain_and_wind_survive_copies_ties_and_nulls(spark, configure, hot_rows):
+    configure({"spark.haulcast.hotGroupRows": str(hot_rows)})
+    # The cut-off body and the clashing ids are made up for the test.
+    answers = [
+        *[response(1, body([30, 30, 30]))] * 2,
+        response(2, body([None, 6]), run=1),
+        response(2, body([1, 0], wind_speed_10m_max=[0, 70]), run=1),
+        response(3, "{", run=2),
+        response(4, None, run=2, status_code=None),
+        response(5, body([12]), city=""),
+        response(6, body([2]), city=None),
+    ]
+    with ScratchFolder(spark, "table") as folder:
+        newest = incremental.latest_rain_and_wind(table(spark, RESPONSES, answers), folder)
+        assert_same_rows(
+            newest.select("city", "weather_date", "precipitation_mm", "max_wind_kmh"),
+            [
+                ("Alder", day(0), 1.0, 0.0),
+                ("Alder", day(1), 6.0, 0.0),
+                ("Alder", day(2), 30.0, 0.0),
+                ("", day(0), 12.0, 0.0),
+                (None, day(0), 2.0, 0.0),
+            ],
+        )
