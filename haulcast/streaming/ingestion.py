@@ -114,7 +114,9 @@ class ReportDeduplication(StreamJob):
         return shipments.select(*BRONZE_SHIPMENTS.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.reports.read(days_of(batch), range(batch_id))
+        earlier = range(batch_id)
+        # Finding the days takes a pass over the batch. The first, often a backlog, needs none.
+        seen = self.reports.read(days_of(batch) if earlier else [], earlier)
         same_report = [batch[name].eqNullSafe(seen[name]) for name in BRONZE_SHIPMENTS.names]
         fresh = batch.distinct().join(seen, same_report, "left_anti")
         self.reports.write(fresh, batch_id)

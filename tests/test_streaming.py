@@ -57,6 +57,25 @@ def test_a_report_appears_with_its_first_copy(lake):
     assert [len(rows) for rows in outputs] == [1, 2]
 
 
+def test_a_first_backlog_of_reports_is_read_once(spark, lake):
+    backlog = feed(spark, SHIPMENTS, [shipment(0), shipment(0), shipment(1)])
+    backlog.deliver(*backlog.batches)
+    query = ReportDeduplication(lake).start(backlog.open_stream())
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+@pytest.mark.parametrize("first_size", [0, 4])
+def test_null_and_repeated_reports_pass_once_when_batches_are_redone(spark, lake, first_size):
+    reports = [{"landed_at": at(0)}, shipment(event_date=None), shipment(truck_id=None)]
+    reports += [shipment(), shipment(truck_id="")]
+    job = ReportDeduplication(lake)
+    for batch_id, rows in enumerate([reports[:first_size], reports]):
+        for _ in range(2):
+            job.write_batch(job.transform(table(spark, SHIPMENTS, rows * 2)), batch_id)
+        assert_same_rows(job.result(), job.transform(table(spark, SHIPMENTS, rows)))
+
+
 def test_an_alert_comes_with_the_fifth_report_and_once_per_streak(lake):
     delays = [[20, 20, 20], [20], [30, 40], [50] * 5 + [15] + [16] * 5]
     batches = [
